@@ -16,8 +16,13 @@ def round_to(c: Column, precision: int, scale: int) -> Column:
 
 
 def ratio(num: Column, den: Column) -> Column:
-    """``num / den`` as an exact decimal, NULL on a zero or NULL denominator."""
-    return F.try_divide(num.cast("decimal(38,10)"), F.nullif(den, F.lit(0)).cast("decimal(38,10)"))
+    """``num / den`` as a decimal with 10 places, NULL on a zero or NULL denominator."""
+    return F.try_divide(num.cast("decimal(28,10)"), F.nullif(den, F.lit(0)).cast("decimal(28,10)"))
+
+
+def exact_avg(c: Column) -> Column:
+    """Mean of the non-NULL values as a decimal (Spark's ``avg`` of integers is a double)."""
+    return ratio(F.sum(c), F.count(c))
 
 
 def round_half_even(c: Column, scale: int) -> Column:

@@ -20,11 +20,11 @@ def _num_partitions(df: DataFrame) -> int:
 
 
 def row_positions(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
-                  out: str = "position") -> DataFrame:
+                  out: str = "position", size_out: str | None = None) -> DataFrame:
     """Add ``out``: the 1-based position of each row in its group under ``order``.
 
-    ``order`` must be a total order inside each group for the result to be
-    deterministic.
+    With ``size_out``, also add the row count of each row's group. ``order``
+    must be a total order inside each group for the result to be deterministic.
     """
     n = _num_partitions(df)
     ranged = df.repartitionByRange(n, *[F.col(g) for g in groups], *order).withColumn(
@@ -32,19 +32,16 @@ def row_positions(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", *groups).orderBy(*order)))
     counts = ranged.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"))
+    by_group = Window.partitionBy(*groups)
     offsets = counts.withColumn(
         "_offset",
-        F.coalesce(F.sum("_n").over(Window.partitionBy(*groups).orderBy("_part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0))).drop("_n")
+        F.coalesce(F.sum("_n").over(by_group.orderBy("_part").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0))).withColumn("_gsize", F.sum("_n").over(by_group)).drop("_n")
     joined = local.join(F.broadcast(offsets), on=["_part", *groups], how="inner")
-    return joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("long")).drop(
-        "_part", "_local", "_offset")
-
-
-def group_sizes(df: DataFrame, groups: Sequence[str], out: str = "group_size") -> DataFrame:
-    """Add ``out``: the row count of each row's group, via an aggregate and a join."""
-    sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias(out))
-    return df.join(sizes, on=list(groups), how="inner")
+    joined = joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
+    if size_out:
+        joined = joined.withColumn(size_out, F.col("_gsize").cast("long"))
+    return joined.drop("_part", "_local", "_offset", "_gsize")
 
 
 def tile(position: Column, size: Column, buckets: int) -> Column:
@@ -62,9 +59,8 @@ def tile(position: Column, size: Column, buckets: int) -> Column:
 
 def quintiles(df: DataFrame, groups: Sequence[str], order: Sequence[Column], out: str) -> DataFrame:
     """Add ``out``: the ntile(5) bucket of each row within its group under ``order``."""
-    pos = row_positions(df, groups, order, out="_pos")
-    sized = group_sizes(pos, groups, out="_size")
-    return sized.withColumn(out, tile(F.col("_pos"), F.col("_size"), 5)).drop("_pos", "_size")
+    pos = row_positions(df, groups, order, out="_pos", size_out="_size")
+    return pos.withColumn(out, tile(F.col("_pos"), F.col("_size"), 5)).drop("_pos", "_size")
 
 
 def new_keys(df: DataFrame, order: Sequence[Column], start: Column | int, out: str) -> DataFrame:

@@ -1,20 +1,21 @@
 """Shared, lazily built layers of one data folder: confirmed feed and staged tables.
 
 Many jobs start from the same staged batches. A ``FeedLayers`` object builds
-each layer once per session and data folder and persists it (memory, spilling
-to disk), the way a team materialises its staging schema once and queries it
-many times. Persisted data is recomputed from lineage if an executor is lost.
+each layer once per session and data folder and checkpoints it to the shared
+checkpoint folder, the way a team materialises its staging schema once and
+queries it many times. Checkpoints cut the lineage, so plans stacked on top
+stay shallow and survive lost executors without recomputing the feed.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.plans import staging
+from orderlake.session import materialize
 from orderlake.sources import ledger as ledger_src
 from orderlake.sources.tables import read_table
 
@@ -22,7 +23,7 @@ _LAYERS: dict[tuple[str, str], "FeedLayers"] = {}
 
 
 def _keep(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return materialize(df)
 
 
 class FeedLayers:
@@ -44,6 +45,7 @@ class FeedLayers:
         """Confirmed batches with ledger position and effective date."""
         return _keep(ledger_src.confirmed_batches(self.ledger))
 
+
     @cached_property
     def lines(self) -> DataFrame:
         """Confirmed raw lines (text)."""
@@ -51,11 +53,17 @@ class FeedLayers:
 
     @cached_property
     def typed(self) -> DataFrame:
-        return _keep(staging.typed_lines(self.lines))
+        """Typed confirmed lines; not stored, so each staged table scans only its columns."""
+        return staging.typed_lines(self.lines)
 
     @cached_property
     def items_latest(self) -> DataFrame:
-        return staging.latest_items(self.typed)
+        """Latest copy of each line per batch, shared by line and supplier staging."""
+        return _keep(staging.latest_items(self.typed).select(
+            "load_batch_id", "order_item_id", "order_id", "product_card_id", "department_id",
+            "order_item_quantity", "order_item_product_price", "order_item_discount",
+            "order_item_discount_rate", "order_item_total", "order_item_profit_ratio", "department_name",
+            "market", "late_delivery_risk", "order_profit_per_order", "sales"))
 
     @cached_property
     def stg_orders(self) -> DataFrame:

@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +23,7 @@ from orderlake.operators import scd2
 from orderlake.operators.dedup import keep_one
 from orderlake.operators.ranking import new_keys
 from orderlake.plans.layers import FeedLayers
+from orderlake.session import materialize
 
 CUSTOMER_ATTRS = ["customer_fname", "customer_lname", "customer_email", "customer_segment",
                   "customer_city", "customer_state", "customer_country", "customer_zipcode",
@@ -54,7 +54,7 @@ WAREHOUSE_TABLES = ["dim_date", "dim_shipping_mode", "dim_geography", "dim_produ
 
 
 def _keep(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return materialize(df)
 
 
 # --- calendar and seeds ---------------------------------------------------------------

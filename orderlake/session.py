@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library relies on: UTC wall-clock semantics for business times,
 # adaptive execution for runtime join choice, partition coalescing and skew
@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -35,23 +36,39 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Shared folder for materialised intermediates and job outputs.
+    """Shared folder for checkpoints, materialised layers and job outputs.
 
-    Uses the cluster's ``spark.checkpoint.dir``. A session without one (a test
-    or a laptop) gets a fresh folder under the system temporary directory,
-    which is then registered as its checkpoint folder.
+    Uses the cluster's checkpoint folder (``spark.checkpoint.dir`` or one set on
+    the context). Only a session without one (a test or a laptop) gets a fresh
+    folder under the system temporary directory, registered as its
+    checkpoint folder.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
+        sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     import tempfile
 
     path = tempfile.mkdtemp(prefix="orderlake-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+    sc.setCheckpointDir(path)
     return path
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Cuts the lineage at a layer boundary: later plans start from the stored
+    rows, so planning stays cheap however many layers are stacked, and a lost
+    executor recomputes nothing upstream of the checkpoint.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder below the shared folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
@@ -70,4 +87,5 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["DEFAULT_CONF", "build_session", "shared_dir", "new_work_dir", "path_exists", "local_path"]
+__all__ = ["DEFAULT_CONF", "build_session", "shared_dir", "materialize", "new_work_dir", "path_exists",
+           "local_path"]
