@@ -481,6 +481,26 @@ def retrain_decision(spark: SparkSession, data_dir: str, model_exists: bool = Tr
     return audit.retrain_decision(read_table(spark, data_dir, "task_runs"), rows, model_exists)
 
 
+# --- jobs ----------------------------------------------------------------------------------
+
+def daily_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the daily load job into ``out_dir`` (default: a fresh folder in the shared folder); its audit rows."""
+    from orderlake.plans.jobs import daily_run as run
+
+    return run(spark, data_dir, out_dir or _job_dir(spark, "daily-run"))
+
+
+def late_model_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the late-delivery model job into ``out_dir``; its audit rows."""
+    from orderlake.plans.jobs import late_model_job as run
+
+    return run(spark, data_dir, out_dir or _job_dir(spark, "late-model-job"))
+
+
+def _job_dir(spark: SparkSession, name: str) -> str:
+    return f"{shared_dir(spark)}/{name}-{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
+
+
 # --- run audit -----------------------------------------------------------------------------
 
 def run_health_report(spark: SparkSession, data_dir: str, k: int = 20, dag_id: str | None = None) -> DataFrame:

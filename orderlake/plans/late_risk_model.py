@@ -118,7 +118,7 @@ def build_pipeline(train: DataFrame, num_trees: int = 200, max_depth: int = 12,
         VectorAssembler(inputCols=encoded + [f"{c}_scaled" for c in NUMERIC], outputCol="features"),
         RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="class_weight",
                                numTrees=num_trees, maxDepth=max_depth, minInstancesPerNode=min_rows_per_leaf,
-                               featureSubsetStrategy="sqrt", seed=seed),
+                               featureSubsetStrategy="sqrt", seed=seed, cacheNodeIds=True, maxMemoryInMB=1024),
     ])
 
 

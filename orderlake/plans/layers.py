@@ -29,16 +29,23 @@ def _keep(df: DataFrame) -> DataFrame:
 class FeedLayers:
     """Confirmed feed of a data folder and its five staged tables, built lazily."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, raw: DataFrame | None = None,
+                 ledger: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
+        self._raw = raw
+        self._ledger = ledger
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return self.table("load_ledger")
+        return self._ledger if self._ledger is not None else self.table("load_ledger")
+
+    @cached_property
+    def raw(self) -> DataFrame:
+        return self._raw if self._raw is not None else self.table("order_lines_raw")
 
     @cached_property
     def batches(self) -> DataFrame:
@@ -49,7 +56,7 @@ class FeedLayers:
     @cached_property
     def lines(self) -> DataFrame:
         """Confirmed raw lines (text)."""
-        return ledger_src.confirmed_raw_lines(self.table("order_lines_raw"), self.ledger)
+        return ledger_src.confirmed_raw_lines(self.raw, self.ledger)
 
     @cached_property
     def typed(self) -> DataFrame:

@@ -58,15 +58,18 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+def materialize(df: DataFrame, name: str = "layer") -> DataFrame:
+    """Write ``df`` as Parquet into the shared folder and continue from the written table.
 
-    Cuts the lineage at a layer boundary: later plans start from the stored
-    rows, so planning stays cheap however many layers are stacked, and a lost
-    executor recomputes nothing upstream of the checkpoint.
+    Cuts the lineage at a layer boundary with one job: later plans start from a
+    Parquet scan (with column pruning and filter pushdown), planning stays cheap
+    however many layers are stacked, and a lost executor recomputes nothing
+    upstream of the written table.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

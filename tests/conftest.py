@@ -1,5 +1,9 @@
 import os
 import tempfile
+import time
+
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 import pytest
 
