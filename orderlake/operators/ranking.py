@@ -2,8 +2,8 @@
 
 A window with no partition (or one partition per month) sorts everything in
 one task. Instead rows are range-partitioned on the grouping and ordering
-columns, numbered inside each range partition, and shifted by the row counts
-of earlier partitions. The per-partition count table has one row per range
+columns (the partition id stored with each row), numbered inside each range
+partition, and shifted by the row counts of earlier partitions. The per-partition count table has one row per range
 partition and group, so it is small by construction and broadcast safely.
 """
 
@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.session import materialize
+
 
 def _num_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -27,8 +29,11 @@ def row_positions(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
     must be a total order inside each group for the result to be deterministic.
     """
     n = _num_partitions(df)
-    ranged = df.repartitionByRange(n, *[F.col(g) for g in groups], *order).withColumn(
-        "_part", F.spark_partition_id())
+    # The partition id is stamped once and stored: numbering and counting must
+    # see the same assignment, which two evaluations of the exchange (each
+    # coalesced on its own by adaptive execution) would not guarantee.
+    ranged = materialize(df.repartitionByRange(n, *[F.col(g) for g in groups], *order).withColumn(
+        "_part", F.spark_partition_id()), "ranged")
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", *groups).orderBy(*order)))
     counts = ranged.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"))

@@ -118,10 +118,14 @@ def key_after(versions: DataFrame, wanted: DataFrame, nk: str, key: str, seq: st
     """For each distinct ``(nk, seq)`` in ``wanted``: the key of the version current after ``seq``.
 
     That is the version created last by an incoming row at or before ``seq``,
-    else the version that was current before the replay.
+    else the version that was current before the replay. Versions and wanted
+    positions are merged into one ordered list per key and the last version
+    seen is carried forward, so the work is linear in versions plus positions.
     """
-    pairs = wanted.select(nk, seq).distinct()
-    cand = versions.where((F.col("first_seq") > 0) | F.col("was_current")).select(
-        nk, F.col("first_seq"), F.col(key).alias("_key"))
-    joined = pairs.join(cand, nk).where(F.col("first_seq") <= F.col(seq))
-    return joined.groupBy(nk, seq).agg(F.max_by("_key", F.struct("first_seq", "_key")).alias(key))
+    pairs = wanted.select(nk, seq).distinct().select(
+        nk, F.col(seq).alias("_pos"), F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("_key"))
+    created = versions.where((F.col("first_seq") > 0) | F.col("was_current")).select(
+        nk, F.col("first_seq").alias("_pos"), F.lit(0).alias("_kind"), F.col(key).cast("long").alias("_key"))
+    w = Window.partitionBy(nk).orderBy("_pos", "_kind", "_key").rowsBetween(Window.unboundedPreceding, 0)
+    merged = created.unionByName(pairs).withColumn("_carried", F.last("_key", ignorenulls=True).over(w))
+    return merged.where(F.col("_kind") == 1).select(nk, F.col("_pos").alias(seq), F.col("_carried").alias(key))

@@ -44,17 +44,23 @@ def customer_dimension_integrity(versions: DataFrame) -> DataFrame:
 
 
 def as_of_customer_lookup(orders_with_seq: DataFrame, versions: DataFrame) -> DataFrame:
-    """Each order with the customer version in effect on its order date (latest start if several)."""
+    """Each order with the customer version in effect on its order date (latest start if several).
+
+    The range condition is evaluated on distinct (customer, order day) pairs,
+    not on orders: a bulk customer with many orders and many versions costs
+    days x versions, and the orders then join back on an equality.
+    """
     o = orders_with_seq.where(F.col("order_date").isNotNull() & F.col("order_customer_id").isNotNull())
     first = keep_one(o, ["order_id"], [F.col("batch_seq")]).select(
-        "order_id", F.col("order_customer_id").alias("customer_id"), "order_date")
-    v = versions.select("customer_id", F.col("effective_from").alias("version_from"), "effective_to",
-                        "customer_segment", "customer_city", "customer_key")
-    day = F.to_date(F.col("order_date"))
-    cond = ((first["customer_id"] == v["customer_id"]) & (v["version_from"] <= day)
-            & (v["effective_to"].isNull() | (day <= v["effective_to"])))
-    joined = first.join(v, cond, "left").drop(v["customer_id"])
-    best = keep_one(joined, ["order_id"], [F.col("version_from").desc_nulls_last(),
-                                           F.col("customer_key").desc_nulls_last()])
-    return best.select("order_id", "customer_id", "order_date", "version_from", "customer_segment",
-                       "customer_city")
+        "order_id", F.col("order_customer_id").alias("customer_id"), "order_date",
+        F.to_date("order_date").alias("_day"))
+    days = first.select("customer_id", "_day").distinct()
+    v = versions.select(F.col("customer_id").alias("_cid"), F.col("effective_from").alias("version_from"),
+                        "effective_to", "customer_segment", "customer_city", "customer_key")
+    cond = ((days["customer_id"] == v["_cid"]) & (v["version_from"] <= days["_day"])
+            & (v["effective_to"].isNull() | (days["_day"] <= v["effective_to"])))
+    matched = days.join(v, cond, "inner")
+    best = keep_one(matched, ["customer_id", "_day"], [F.col("version_from").desc(), F.col("customer_key").desc()])
+    best = best.select("customer_id", "_day", "version_from", "customer_segment", "customer_city")
+    return first.join(best, ["customer_id", "_day"], "left").select(
+        "order_id", "customer_id", "order_date", "version_from", "customer_segment", "customer_city")

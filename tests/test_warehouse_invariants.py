@@ -80,3 +80,17 @@ def test_backfill_counts_match_the_marts(spark, small_dir, wh):
     assert got == direct
     with pytest.raises(ValueError):
         marts.backfill_counts(wh, end, start)
+
+
+def test_rfm_scores_are_digits_one_to_five(wh):
+    mart = marts.mart_customer_segment_value(wh)
+    bad = mart.where(~F.col("rfm_score").rlike("^[1-5]{3}$") | ~F.col("r_score").between(1, 5)
+                     | ~F.col("f_score").between(1, 5) | ~F.col("m_score").between(1, 5))
+    assert bad.count() == 0
+
+
+def test_surrogate_keys_are_distinct(wh):
+    for name, key in (("dim_customer", "customer_key"), ("dim_supplier", "supplier_key"),
+                      ("dim_product", "product_key"), ("dim_geography", "geography_key")):
+        df = wh.table(name)
+        assert df.select(key).distinct().count() == df.count(), name
