@@ -246,6 +246,11 @@ def publishable_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """Warehouse over the batches the quality gate lets through."""
     def build():
         ok = publishable_batches(spark, data_dir).where("publish").select(F.col("batch_id").alias("load_batch_id"))
+        # The gate's verdict is one row per batch; when it passes every confirmed
+        # batch the gated warehouse is the full one, already built.
+        blocked = publishable_batches(spark, data_dir).where(~F.col("publish")).limit(1).count()
+        if blocked == 0:
+            return warehouse(spark, data_dir)
         return Warehouse(_layers(spark, data_dir), ok)
     return _cached(spark, ("publishable", data_dir), build)
 
@@ -494,7 +499,8 @@ def late_model_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Run the late-delivery model job into ``out_dir``; its audit rows."""
     from orderlake.plans.jobs import late_model_job as run
 
-    return run(spark, data_dir, out_dir or _job_dir(spark, "late-model-job"))
+    return run(spark, data_dir, out_dir or _job_dir(spark, "late-model-job"),
+               risk_mart=mart_late_delivery_risk(spark, data_dir))
 
 
 def _job_dir(spark: SparkSession, name: str) -> str:

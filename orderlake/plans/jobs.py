@@ -195,17 +195,21 @@ def daily_run(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.dat
 
 
 def late_model_job(spark: SparkSession, data_dir: str, out_dir: str, retrain_threshold: int = 500,
-                   num_trees: int = 200, max_depth: int = 12) -> DataFrame:
-    """Check the risk mart, retrain or load the model, score every order, audit each step."""
+                   num_trees: int = 200, max_depth: int = 12, risk_mart: DataFrame | None = None) -> DataFrame:
+    """Check the risk mart, retrain or load the model, score every order, audit each step.
+
+    ``risk_mart`` is the current late-delivery risk mart; by default it is built
+    from the data folder.
+    """
     from orderlake.plans.audit import retrain_decision
 
     run_id = dt.datetime.now().strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:6]
     log = StepLog("late_delivery_model", f"manual__{run_id}", dt.date.today())
-    layers = FeedLayers(spark, data_dir)
     state: dict = {}
 
     def check():
-        mart = materialize(marts.mart_late_delivery_risk(Warehouse(layers)))
+        mart = risk_mart if risk_mart is not None else materialize(
+            marts.mart_late_delivery_risk(Warehouse(FeedLayers(spark, data_dir))))
         n = mart.count()
         if n == 0:
             raise ValueError("the late-delivery risk mart is empty")

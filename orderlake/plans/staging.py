@@ -139,9 +139,9 @@ def stage_suppliers(typed: DataFrame, items: DataFrame | None = None) -> DataFra
         "composite_score": round_to(score_raw, 5, 2),
         "performance_tier": performance_tier(round_to(score_raw, 8, 4)),
     })
+    # Stored decimals print with exactly their scale: 2 places for the score, 4 for the rate.
     out = out.withColumn("row_hash", row_hash(
-        F.col("performance_tier"), F.format_number(F.col("composite_score"), 2),
-        F.format_number(F.col("on_time_rate"), 4)))
+        F.col("performance_tier"), F.col("composite_score").cast("string"), F.col("on_time_rate").cast("string")))
     return out.select(
         "load_batch_id", "supplier_id", "supplier_name", "supplier_market",
         F.col("total_orders").cast("long").alias("total_orders"), "on_time_rate",

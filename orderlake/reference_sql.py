@@ -17,6 +17,9 @@ REFERENCE_SQL_FILES = {
     "load_ledger_summary": _ROOT / "sources" / "sql" / "load_ledger_summary.sql",
     "stage_orders": _ROOT / "plans" / "sql" / "stage_orders.sql",
     "stage_order_items": _ROOT / "plans" / "sql" / "stage_order_items.sql",
+    "stage_customers": _ROOT / "plans" / "sql" / "stage_customers.sql",
+    "stage_products": _ROOT / "plans" / "sql" / "stage_products.sql",
+    "customer_dimension_integrity": _ROOT / "plans" / "sql" / "customer_dimension_integrity.sql",
     "run_health_report": _ROOT / "plans" / "sql" / "run_health_report.sql",
     "task_duration_stats": _ROOT / "plans" / "sql" / "task_duration_stats.sql",
     "sla_breaches": _ROOT / "plans" / "sql" / "sla_breaches.sql",

@@ -30,23 +30,31 @@ def _rows(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
-@pytest.fixture(scope="module")
-def mid_dir(data_root):
-    return os.path.join(data_root, "sf0.01")
+# The mid-size tables, and the small copy with NULLs, repeated rows and repeated keys when present.
+FOLDERS = ["sf0.01", "odd"]
 
 
-@pytest.fixture(scope="module")
-def duck(mid_dir):
+def _folder(data_root, folder):
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables")
+    return path
+
+
+def _duck(path):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in INPUT_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{mid_dir}/{name}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/{name}.parquet')")
     return con
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_reference_sql(spark, duck, mid_dir, name):
-    got = getattr(q, name)(spark, mid_dir)
+def test_query_matches_reference_sql(spark, data_root, folder, name):
+    path = _folder(data_root, folder)
+    duck = _duck(path)
+    got = getattr(q, name)(spark, path)
     expected = duck.execute(SQL[name]).fetchall()
     columns = [d[0] for d in duck.description]
     assert columns == got.columns
