@@ -78,7 +78,8 @@ class LandingStream:
 
     def run_available(self) -> None:
         """Consume every file currently in the landing folder, then stop."""
-        reader = self.spark.readStream.schema(LANDING_SCHEMA).option("pathGlobFilter", self.glob)
+        reader = (self.spark.readStream.schema(LANDING_SCHEMA).option("pathGlobFilter", self.glob)
+                  .option("recursiveFileLookup", "true"))
         if self.files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.files_per_trigger)
         stream = reader.parquet(self.source_dir)
