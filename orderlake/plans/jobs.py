@@ -22,6 +22,7 @@ from orderlake.plans.layers import FeedLayers
 from orderlake.plans.warehouse import WAREHOUSE_TABLES, Warehouse
 from orderlake.session import materialize, path_exists
 from orderlake.sources import landing
+from orderlake.sources.sinks import insert_if_absent, latest_snapshot, replace_partitions, write_snapshot
 from orderlake.sources.tables import read_table
 from orderlake.schemas import RAW_FIELDS
 
@@ -75,13 +76,6 @@ def _snapshot(path: str, run_id: str) -> str:
     return f"{path}/run={run_id}"
 
 
-def _latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col("run") == F.lit(spark.read.parquet(path).agg(
-        F.max("run")).first()[0])).drop("run")
-
-
 def daily_run(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.date | None = None,
               force: bool = False) -> DataFrame:
     """Land new files, stage, check quality, gate, load the warehouse, rebuild touched months, audit."""
@@ -90,6 +84,10 @@ def daily_run(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.dat
     log = StepLog("orders_daily", f"manual__{run_id}", run_date)
     landed_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
     raw0, ledger0 = read_table(spark, data_dir, "order_lines_raw"), read_table(spark, data_dir, "load_ledger")
+    # Lines and ledger rows landed by earlier runs into this output folder count as landed.
+    if path_exists(spark, f"{out_dir}/raw"):
+        raw0 = raw0.unionByName(spark.read.parquet(f"{out_dir}/raw").select(*RAW_FIELDS))
+        ledger0 = ledger0.unionByName(spark.read.parquet(f"{out_dir}/load_ledger").select(*ledger0.columns))
     first_id = raw0.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     state: dict = {}
 
@@ -103,15 +101,14 @@ def daily_run(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.dat
         quarantine.write.mode("overwrite").parquet(_snapshot(f"{out_dir}/quarantine", run_id))
         state["new_batches"] = [r[0] for r in ledger_new.where(F.col("status") == "SUCCESS").select(
             "batch_id").collect()]
+        state["raw_new"], state["ledger_new"] = raw_new, ledger_new
         written = raw_new.count()
         return None, (0, written, quarantine.count(), None)
 
     log.step("load_raw", land_step)
-    raw_new = spark.read.parquet(_snapshot(f"{out_dir}/raw", run_id)) if not log.failed else None
-    if raw_new is not None:
-        raw = raw0.unionByName(raw_new.select(*RAW_FIELDS))
-        led = ledger0.unionByName(spark.read.parquet(_snapshot(f"{out_dir}/load_ledger", run_id)).select(
-            *ledger0.columns))
+    if "raw_new" in state:
+        raw = raw0.unionByName(state["raw_new"].select(*RAW_FIELDS))
+        led = ledger0.unionByName(state["ledger_new"].select(*ledger0.columns))
     else:
         raw, led = raw0, ledger0
     layers = FeedLayers(spark, data_dir, raw=raw, ledger=led)
@@ -119,8 +116,9 @@ def daily_run(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.dat
     def stage_step():
         staged = layers.staged()
         for name, df in staged.items():
-            df.withColumn("staged_at", F.lit(landed_at).cast("timestamp")).write.mode("overwrite").partitionBy(
-                "load_batch_id").parquet(_snapshot(f"{out_dir}/staging/{name}", run_id))
+            # Re-staging a batch replaces exactly that batch's partition.
+            replace_partitions(df.withColumn("staged_at", F.lit(landed_at).cast("timestamp")),
+                               f"{out_dir}/staging/{name}", ["load_batch_id"])
         counts = staging.staged_counts(staged, layers.batch_ids()).agg(F.sum("rows")).first()[0] or 0
         return None, (layers.lines.count(), counts, 0, None)
 
@@ -145,13 +143,16 @@ def daily_run(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.dat
         ok = state["gate"].where("publish").select(F.col("batch_id").alias("load_batch_id"))
         wh = Warehouse(layers, ok)
         written = 0
+        fact_keys = {"fct_orders": "order_id", "fct_order_items": "order_item_id", "fct_shipments": "order_id"}
         for name in WAREHOUSE_TABLES:
             df = wh.table(name)
-            writer = df.write.mode("overwrite")
-            if name.startswith("fct_"):
-                writer = writer.partitionBy("order_year")
-            writer.parquet(_snapshot(f"{out_dir}/warehouse/{name}", run_id))
-            written += df.count()
+            if name in fact_keys:
+                # Facts are insert-if-absent, stored by order year: a re-run appends nothing.
+                written += insert_if_absent(df, f"{out_dir}/warehouse/{name}", [fact_keys[name]],
+                                            partition_cols=["order_year"])
+            else:
+                write_snapshot(df, f"{out_dir}/warehouse/{name}", run_id)
+                written += df.count()
         state["warehouse"] = wh
         rejected = wh.fact_load_rejects().where(~F.col("outcome").isin("written", "already_loaded")).agg(
             F.sum("rows")).first()[0] or 0
@@ -166,7 +167,7 @@ def daily_run(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.dat
         written = 0
         for name in marts.MART_NAMES:
             built = marts.build_mart(wh, name, months) if months else None
-            previous = _latest_snapshot(spark, f"{out_dir}/marts/{name}")
+            previous = latest_snapshot(spark, f"{out_dir}/marts/{name}")
             parts = []
             if previous is not None:
                 parts.append(previous.where(~F.col("report_month").isin(months)) if months else previous)
