@@ -379,6 +379,11 @@ def top_supplier_trend(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     return reports.top_supplier_trend(supplier_scorecard(spark, data_dir), k)
 
 
+def supplier_score_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier x month composite scores, one column per month."""
+    return reports.supplier_score_matrix(supplier_scorecard(spark, data_dir))
+
+
 def top_score_movers(spark: SparkSession, data_dir: str, month: dt.date | None = None, k: int = 10) -> DataFrame:
     return reports.top_score_movers(supplier_scorecard(spark, data_dir), month, k)
 

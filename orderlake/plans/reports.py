@@ -234,3 +234,17 @@ def risk_score_summary(scored: DataFrame) -> DataFrame:
         F.count_if(F.col("actual_is_late") == 1).cast("long").alias("actual_late"),
         F.count_distinct("model_version").cast("long").alias("model_versions"),
         F.max("prediction_ts").alias("latest_prediction"))
+
+
+def supplier_score_matrix(scorecard: DataFrame) -> DataFrame:
+    """Supplier x month matrix of composite scores: one row per supplier, one column per month.
+
+    The month columns are the scorecard's distinct report months (``yyyy-MM``),
+    listed explicitly so the pivot needs no extra pass to discover them; the
+    list is bounded by the calendar, not by the data volume.
+    """
+    labelled = scorecard.withColumn("_month", F.date_format("report_month", "yyyy-MM"))
+    months = [r[0] for r in labelled.select("_month").distinct().orderBy("_month").collect()]
+    names = scorecard.groupBy("supplier_id").agg(F.max_by("supplier_name", "report_month").alias("supplier_name"))
+    matrix = labelled.groupBy("supplier_id").pivot("_month", months).agg(F.first("composite_score"))
+    return names.join(matrix, "supplier_id")

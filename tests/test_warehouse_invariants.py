@@ -94,3 +94,11 @@ def test_surrogate_keys_are_distinct(wh):
                       ("dim_product", "product_key"), ("dim_geography", "geography_key")):
         df = wh.table(name)
         assert df.select(key).distinct().count() == df.count(), name
+
+
+def test_score_matrix_has_one_column_per_month(spark, small_dir):
+    card = q.supplier_scorecard(spark, small_dir)
+    matrix = q.supplier_score_matrix(spark, small_dir)
+    months = card.select("report_month").distinct().count()
+    assert len(matrix.columns) == months + 2
+    assert matrix.count() == card.select("supplier_id").distinct().count()
