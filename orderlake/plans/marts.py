@@ -100,7 +100,7 @@ def mart_supplier_performance(wh: Warehouse, months: Sequence[dt.date] | None =
 
 
 def mart_supplier_performance_literal(wh: Warehouse, months: Sequence[dt.date] | None = None) -> DataFrame:
-    """The supplier mart as the original SQL computes it, for parity checks.
+    """Literal supplier mart, kept for parity with earlier monthly reports.
 
     Lines join their order on id and date key and a supplier version only if it
     is still current; on-time and late lines are counted against distinct
@@ -222,7 +222,7 @@ def mart_customer_segment_value(wh: Warehouse, months: Sequence[dt.date] | None
 
 
 def mart_customer_segment_value_literal(wh: Warehouse, months: Sequence[dt.date] | None = None) -> DataFrame:
-    """The RFM mart as the original SQL computes it: per customer version, lifetime over all months."""
+    """Literal RFM mart, kept for parity with earlier reports: per customer version, lifetime over all months."""
     orders = wh.fct_orders
     monthly = _customer_month(orders, "customer_key")
     lifetime = orders.groupBy(F.col("customer_key").alias("_life_key")).agg(
@@ -314,7 +314,7 @@ def mart_late_delivery_risk(wh: Warehouse, months: Sequence[dt.date] | None = No
 
 
 def mart_late_delivery_risk_literal(wh: Warehouse, months: Sequence[dt.date] | None = None) -> DataFrame:
-    """The risk mart's feature columns as the original SQL fills them (mode column = delivery status)."""
+    """Literal risk-mart features, kept for parity with earlier reports (mode column = delivery status)."""
     o = in_months(_month(wh.fct_orders), months)
     return o.join(_order_lines_summary(wh), "order_id", "left").select(
         "order_id", F.col("delivery_status").alias("shipping_mode"), "product_category", "order_item_quantity")

@@ -153,7 +153,7 @@ def _four_places(c: Column) -> Column:
 
 
 def stage_suppliers_literal(typed: DataFrame) -> DataFrame:
-    """Supplier staging reproducing the original computation exactly, for parity checks.
+    """Literal supplier staging, kept for parity with earlier supplier reports.
 
     Groups all typed lines (no de-duplication) by department, name and market,
     divides summed late lines by distinct orders, uses mean order profit in
