@@ -73,13 +73,13 @@ def load_ledger_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.load_ledger_summary(read_table(spark, data_dir, "load_ledger"))
 
 
-def land_feed_files(spark: SparkSession, data_dir: str, force: bool = False,
-                    landed_at: dt.datetime | None = None) -> DataFrame:
+def land_feed_files(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
     """Records that landing the waiting CSV files adds to the raw table."""
     files = read_table(spark, data_dir, "landing_files")
     led = read_table(spark, data_dir, "load_ledger")
-    raw, _, _ = landing.land(files, led, landed_at or dt.datetime(2000, 1, 1), force=force)
-    return raw.select("source_file", F.col("row_number").cast("long"), *landing.FEED_FIELDS)
+    todo = landing.files_to_land(files, led, force)
+    return landing.landed_records(landing.parse_files(todo)).select(
+        "source_file", F.col("row_number").cast("long"), *landing.FEED_FIELDS)
 
 
 def stream_land_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -448,13 +448,18 @@ def model_data_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def _model_home(spark: SparkSession, data_dir: str) -> str:
+    """The model store of a data folder: the saved model and the model job's outputs."""
+    return f"{shared_dir(spark)}/late-model-{hashlib.md5(data_dir.encode()).hexdigest()[:10]}"
+
+
 def _trained(spark: SparkSession, data_dir: str):
     def build():
         features = materialize(late_model_features(spark, data_dir))
         split = materialize(late_risk_model.stratified_holdout_split(features))
         version = model_data_fingerprint(spark, data_dir).first()["model_version"]
         model, metrics = late_risk_model.train(features, split, version)
-        path = f"{shared_dir(spark)}/late-model-{hashlib.md5(data_dir.encode()).hexdigest()[:10]}"
+        path = f"{_model_home(spark, data_dir)}/model"
         model.save(path)
         return model, metrics, path, features, split
     return _cached(spark, ("model", data_dir), build)
@@ -504,7 +509,7 @@ def late_model_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Run the late-delivery model job into ``out_dir``; its audit rows."""
     from orderlake.plans.jobs import late_model_job as run
 
-    return run(spark, data_dir, out_dir or _job_dir(spark, "late-model-job"),
+    return run(spark, data_dir, out_dir or _model_home(spark, data_dir),
                risk_mart=mart_late_delivery_risk(spark, data_dir))
 
 

@@ -78,7 +78,8 @@ class FeedLayers:
 
     @cached_property
     def stg_order_items(self) -> DataFrame:
-        return _keep(staging.stage_order_items(self.typed, self.items_latest))
+        """A projection of the stored latest lines (plus line profit), not stored again."""
+        return staging.stage_order_items(self.typed, self.items_latest)
 
     @cached_property
     def stg_customers(self) -> DataFrame:
