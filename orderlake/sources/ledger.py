@@ -9,7 +9,7 @@ time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.dedup import keep_one
@@ -20,6 +20,11 @@ SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 
 
+def utc_date(ts: Column) -> Column:
+    """Calendar date in UTC of an instant, whatever the session time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
+
+
 def confirmed_batches(ledger: DataFrame) -> DataFrame:
     """One row per confirmed batch: ``batch_id, first_success_ts, effective_date, batch_seq``.
 
@@ -31,7 +36,7 @@ def confirmed_batches(ledger: DataFrame) -> DataFrame:
     return ok.select(
         "batch_id",
         "first_success_ts",
-        F.to_date(F.col("first_success_ts")).alias("effective_date"),
+        utc_date(F.col("first_success_ts")).alias("effective_date"),
         F.row_number().over(Window.orderBy(F.col("first_success_ts").asc_nulls_first(),
                                            F.col("batch_id"))).alias("batch_seq"),
     )

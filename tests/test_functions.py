@@ -48,3 +48,17 @@ def test_folding_ignores_case_accents_trailing_space(spark):
     df = spark.createDataFrame([("São Paulo ",), ("sao paulo",), (" sao paulo",)], "c string")
     groups = df.groupBy(folded("c").alias("k")).count().collect()
     assert sorted(r["count"] for r in groups) == [1, 2]
+
+
+def test_effective_date_is_the_utc_date_in_any_session_zone(spark):
+    from orderlake.sources.ledger import utc_date
+
+    df = spark.createDataFrame([(dt.datetime(2016, 6, 16, 6, 26, 47),), (dt.datetime(2016, 6, 16, 23, 59, 59),)],
+                               "ts timestamp")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = [r[0] for r in df.select(utc_date(F.col("ts"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [dt.date(2016, 6, 16), dt.date(2016, 6, 16)]
