@@ -68,8 +68,15 @@ def replay(initial: DataFrame, incoming: DataFrame, nk: str, key: str, attrs: Se
     has_initial = F.col("_cur_key").isNotNull()
     # Back-dated rows are either unchanged or rejected: both leave the state as is.
     accepted = ev.where(~has_initial | (F.col("eff_date") >= F.col("_f0")))
-    prev = F.lag(HASH).over(Window.partitionBy(nk).orderBy("seq"))
-    changed = F.when(prev.isNull(), ~has_initial | F.col("_match").isNull()).otherwise(F.col(HASH) != prev)
+    # Until the first change the state is the set of current versions: a row is
+    # unchanged when it matches any of them. From the first change on, the state
+    # is the fingerprint of the previous accepted row.
+    by_key = Window.partitionBy(nk)
+    differs = ~has_initial | F.col("_match").isNull()
+    first_change = F.min(F.when(differs, F.col("seq"))).over(by_key)
+    prev = F.lag(HASH).over(by_key.orderBy("seq"))
+    changed = (F.when(first_change.isNull() | (F.col("seq") < first_change), F.lit(False))
+               .when(F.col("seq") == first_change, F.lit(True)).otherwise(F.col(HASH) != prev))
     points = accepted.withColumn("_changed", changed).where("_changed")
 
     # Several changes on one date amend the same version: the last one wins.

@@ -97,3 +97,34 @@ def test_classify_changes(spark):
     staged = spark.createDataFrame([(1, "A"), (2, "B"), (5, "Z")], "nk long, row_hash string")
     got = {r["nk"]: (r["change"], r["current_key"]) for r in classify_changes(staged, versions, "nk", "k").collect()}
     assert got == {1: ("unchanged", 1), 2: ("changed", 3), 5: ("new", None)}
+
+
+def _sequential_on_tables(spark, path):
+    from orderlake.plans.layers import FeedLayers
+    from orderlake.plans.warehouse import CUSTOMER_ATTRS, Warehouse
+
+    layers = FeedLayers(spark, path)
+    wh = Warehouse(layers)
+    batches = {r["batch_id"]: (r["batch_seq"], r["effective_date"]) for r in layers.batches.collect()}
+    initial = [dict(k=r["customer_key"], nk=r["customer_id"], attr=tuple(r[a] for a in CUSTOMER_ATTRS),
+                    effective_from=r["effective_from"], effective_to=r["effective_to"], is_current=r["is_current"],
+                    row_hash=r["row_hash"]) for r in layers.table("customer_versions").collect()]
+    events = [dict(nk=r["customer_id"], seq=batches[r["load_batch_id"]][0], eff_date=batches[r["load_batch_id"]][1],
+                   attr=tuple(r[a] for a in CUSTOMER_ATTRS), row_hash=r["row_hash"])
+              for r in layers.stg_customers.where("customer_id IS NOT NULL").collect()]
+    expected = sorted((v["nk"], v["effective_from"], v["effective_to"], v["is_current"], v["row_hash"], v["attr"])
+                      for v in sequential_merge(initial, events))
+    got = sorted((r["customer_id"], r["effective_from"], r["effective_to"], r["is_current"], r["row_hash"],
+                  tuple(r[a] for a in CUSTOMER_ATTRS)) for r in wh.dim_customer.collect())
+    return got, expected
+
+
+def test_replay_matches_brute_force_on_real_tables(spark, data_root):
+    import os
+
+    for folder in ("sf0.01", "odd"):
+        path = os.path.join(data_root, folder)
+        if not os.path.isdir(path):
+            continue
+        got, expected = _sequential_on_tables(spark, path)
+        assert got == expected, folder
