@@ -20,6 +20,10 @@ REFERENCE_SQL_FILES = {
     "stage_customers": _ROOT / "plans" / "sql" / "stage_customers.sql",
     "stage_products": _ROOT / "plans" / "sql" / "stage_products.sql",
     "customer_dimension_integrity": _ROOT / "plans" / "sql" / "customer_dimension_integrity.sql",
+    "feed_type_rejects": _ROOT / "plans" / "sql" / "feed_type_rejects.sql",
+    "duplicate_feed_lines": _ROOT / "plans" / "sql" / "duplicate_feed_lines.sql",
+    "late_arrival_months": _ROOT / "plans" / "sql" / "late_arrival_months.sql",
+    "build_dim_date": _ROOT / "plans" / "sql" / "build_dim_date.sql",
     "run_health_report": _ROOT / "plans" / "sql" / "run_health_report.sql",
     "task_duration_stats": _ROOT / "plans" / "sql" / "task_duration_stats.sql",
     "sla_breaches": _ROOT / "plans" / "sql" / "sla_breaches.sql",
