@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.plans import late_risk_model, marts, quality, staging
-from orderlake.plans.layers import FeedLayers
+from orderlake.plans.layers import FeedLayers, StagedBatches
 from orderlake.plans.warehouse import WAREHOUSE_TABLES, Warehouse
 from orderlake.session import materialize, path_exists
 from orderlake.sources import landing
@@ -77,8 +77,16 @@ def _snapshot(path: str, run_id: str) -> str:
 
 
 def daily_run(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.date | None = None,
-              force: bool = False) -> DataFrame:
-    """Land new files, stage, check quality, gate, load the warehouse, rebuild touched months, audit."""
+              force: bool = False, earlier: FeedLayers | None = None,
+              earlier_results: DataFrame | None = None) -> DataFrame:
+    """Land new files, stage and check the new batches, gate, load the warehouse, rebuild touched months, audit.
+
+    Only newly landed batches are typed, staged and checked; ``earlier`` (the
+    staged layers of the data folder) and ``earlier_results`` (their rule
+    results) are reused when given. Dimensions are rebuilt over every
+    publishable batch, facts are appended insert-if-absent, and only the months
+    the new batches touch are rebuilt in the marts.
+    """
     run_date = run_date or dt.date.today()
     run_id = dt.datetime.now().strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:6]
     log = StepLog("orders_daily", f"manual__{run_id}", run_date)
@@ -88,6 +96,7 @@ def daily_run(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.dat
     if path_exists(spark, f"{out_dir}/raw"):
         raw0 = raw0.unionByName(spark.read.parquet(f"{out_dir}/raw").select(*RAW_FIELDS))
         ledger0 = ledger0.unionByName(spark.read.parquet(f"{out_dir}/load_ledger").select(*ledger0.columns))
+        earlier, earlier_results = None, None
     first_id = raw0.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     state: dict = {}
 
@@ -102,40 +111,57 @@ def daily_run(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.dat
         state["new_batches"] = [r[0] for r in ledger_new.where(F.col("status") == "SUCCESS").select(
             "batch_id").collect()]
         state["raw_new"], state["ledger_new"] = raw_new, ledger_new
-        written = raw_new.count()
-        return None, (0, written, quarantine.count(), None)
+        return None, (0, raw_new.count(), quarantine.count(), None)
 
     log.step("load_raw", land_step)
+    old = earlier if earlier is not None else FeedLayers(spark, data_dir, raw=raw0, ledger=ledger0)
     if "raw_new" in state:
-        raw = raw0.unionByName(state["raw_new"].select(*RAW_FIELDS))
-        led = ledger0.unionByName(state["ledger_new"].select(*ledger0.columns))
+        new = FeedLayers(spark, data_dir, raw=state["raw_new"].select(*RAW_FIELDS), ledger=state["ledger_new"])
+        layers = StagedBatches(spark, data_dir, [old, new],
+                               ledger0.unionByName(state["ledger_new"].select(*ledger0.columns)))
     else:
-        raw, led = raw0, ledger0
-    layers = FeedLayers(spark, data_dir, raw=raw, ledger=led)
+        new, layers = None, StagedBatches(spark, data_dir, [old], ledger0)
 
     def stage_step():
-        staged = layers.staged()
+        if new is None:
+            return None, (0, 0, 0, None)
+        staged = new.staged()
         for name, df in staged.items():
             # Re-staging a batch replaces exactly that batch's partition.
             replace_partitions(df.withColumn("staged_at", F.lit(landed_at).cast("timestamp")),
                                f"{out_dir}/staging/{name}", ["load_batch_id"])
-        counts = staging.staged_counts(staged, layers.batch_ids()).agg(F.sum("rows")).first()[0] or 0
-        return None, (layers.lines.count(), counts, 0, None)
+        counts = staging.staged_counts(staged, new.batch_ids()).agg(F.sum("rows")).first()[0] or 0
+        return None, (new.lines.count(), counts, 0, None)
 
     log.step("run_staging", stage_step)
 
     def dq_step():
         rules = quality.load_rules(layers.table("quality_rules"))
-        targets = {"stg_orders": layers.stg_orders, "stg_order_items": layers.stg_order_items,
-                   "stg_customers": layers.stg_customers}
-        results = materialize(quality.evaluate_rules(rules, targets, layers.batch_ids()))
-        results.withColumns({"run_id": F.lit(run_id), "checked_at": F.lit(landed_at).cast("timestamp")}).write.mode(
-            "overwrite").parquet(_snapshot(f"{out_dir}/dq_results", run_id))
+        parts = []
+        if new is not None:
+            targets = {"stg_orders": new.stg_orders, "stg_order_items": new.stg_order_items,
+                       "stg_customers": new.stg_customers}
+            parts.append(materialize(quality.evaluate_rules(rules, targets, new.batch_ids())))
+        if earlier_results is not None:
+            parts.append(earlier_results)
+        else:
+            targets = {"stg_orders": old.stg_orders, "stg_order_items": old.stg_order_items,
+                       "stg_customers": old.stg_customers}
+            parts.append(materialize(quality.evaluate_rules(rules, targets, old.batch_ids())))
+        results = parts[0]
+        for p in parts[1:]:
+            results = results.unionByName(p)
+        fresh = parts[0] if new is not None else None
+        if fresh is not None:
+            fresh.withColumns({"run_id": F.lit(run_id), "checked_at": F.lit(landed_at).cast("timestamp")}).write.mode(
+                "overwrite").parquet(_snapshot(f"{out_dir}/dq_results", run_id))
         summary = quality.quality_summary(results, layers.batch_ids())
-        gate = materialize(quality.publishable_batches(summary))
-        state["gate"] = gate
-        rate = summary.agg(F.avg("overall_pass_rate")).first()[0]
-        return None, (results.count(), results.count(), 0, rate)
+        state["gate"] = materialize(quality.publishable_batches(summary))
+        checked = fresh if fresh is not None else results
+        rate = quality.quality_summary(checked, checked.select(F.col("batch_id").alias("load_batch_id"))).agg(
+            F.avg("overall_pass_rate")).first()[0]
+        n = checked.count()
+        return None, (n, n, 0, rate)
 
     log.step("run_dq_checks", dq_step)
 
@@ -158,7 +184,6 @@ def daily_run(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.dat
             F.sum("rows")).first()[0] or 0
         return None, (wh.orders.count(), written, rejected, None)
 
-
     def marts_step():
         wh = state["warehouse"]
         touched = staging.late_arrival_months(wh.orders, wh.batches).where(

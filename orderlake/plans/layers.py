@@ -108,3 +108,60 @@ def feed_layers(spark: SparkSession, data_dir: str) -> FeedLayers:
     if key not in _LAYERS:
         _LAYERS[key] = FeedLayers(spark, data_dir)
     return _LAYERS[key]
+
+
+class StagedBatches:
+    """Staged tables of earlier batches plus newly landed ones, as one set of layers.
+
+    A daily load stages and checks only its new batches; the staged tables of
+    earlier batches are reused as they are. Batch order and effective dates
+    come from the combined ledger.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, parts: list[FeedLayers], ledger: DataFrame):
+        self.spark = spark
+        self.data_dir = data_dir.rstrip("/")
+        self.parts = parts
+        self.ledger = ledger
+
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name)
+
+    @cached_property
+    def batches(self) -> DataFrame:
+        return _keep(ledger_src.confirmed_batches(self.ledger))
+
+    def _union(self, name: str) -> DataFrame:
+        frames = [getattr(p, name) for p in self.parts]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    @cached_property
+    def stg_orders(self) -> DataFrame:
+        return self._union("stg_orders")
+
+    @cached_property
+    def stg_order_items(self) -> DataFrame:
+        return self._union("stg_order_items")
+
+    @cached_property
+    def stg_customers(self) -> DataFrame:
+        return self._union("stg_customers")
+
+    @cached_property
+    def stg_products(self) -> DataFrame:
+        return self._union("stg_products")
+
+    @cached_property
+    def stg_suppliers(self) -> DataFrame:
+        return self._union("stg_suppliers")
+
+    def staged(self) -> dict[str, DataFrame]:
+        return {"stg_orders": self.stg_orders, "stg_order_items": self.stg_order_items,
+                "stg_customers": self.stg_customers, "stg_products": self.stg_products,
+                "stg_suppliers": self.stg_suppliers}
+
+    def batch_ids(self) -> DataFrame:
+        return self.batches.select(F.col("batch_id").alias("load_batch_id"))
