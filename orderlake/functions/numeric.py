@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def exact(value: str) -> Column:
+    """A decimal constant, so arithmetic with decimal columns stays exact (a float would make it double)."""
+    return F.lit(Decimal(value))
+
+
 def round_to(c: Column, precision: int, scale: int) -> Column:
     """Round half away from zero to ``scale`` and store as ``decimal(precision, scale)``.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.functions.dates import key_to_date, month_of_key
-from orderlake.functions.numeric import exact_avg, ratio, round_to
+from orderlake.functions.numeric import exact, exact_avg, ratio, round_to
 from orderlake.operators.ranking import quintiles
 from orderlake.plans.warehouse import Warehouse
 from orderlake.session import materialize
@@ -83,7 +83,7 @@ def mart_supplier_performance(wh: Warehouse, months: Sequence[dt.date] | None =
         "_rate": ratio(F.col("on_time_orders"), F.col("total_orders")),
         "_volume": ratio(F.col("total_orders"), F.col("_max_orders")),
     })
-    score = 0.5 * F.col("_rate") + 0.3 * F.col("_margin") + 0.2 * F.col("_volume")
+    score = exact("0.5") * F.col("_rate") + exact("0.3") * F.col("_margin") + exact("0.2") * F.col("_volume")
     names = _current(wh.dim_supplier, "supplier_id", "supplier_key",
                      ["supplier_name", "supplier_market", "performance_tier"])
     return sup.join(names, "supplier_id", "left").select(
@@ -125,7 +125,7 @@ def mart_supplier_performance_literal(wh: Warehouse, months: Sequence[dt.date] |
     month_max = sup.groupBy("report_month").agg(F.max("total_orders").alias("_max_orders"))
     sup = sup.join(month_max, "report_month").withColumn(
         "_rate", ratio(F.col("on_time_orders"), F.col("total_orders")))
-    score = 0.5 * F.col("_rate") + 0.3 * F.col("_margin") + 0.2 * ratio(F.col("total_orders"),
+    score = exact("0.5") * F.col("_rate") + exact("0.3") * F.col("_margin") + exact("0.2") * ratio(F.col("total_orders"),
                                                                         F.col("_max_orders"))
     return sup.select(
         "supplier_key", "report_month", "supplier_id", F.col("total_orders").cast("long"),
@@ -254,7 +254,7 @@ def mart_inventory_velocity(wh: Warehouse, months: Sequence[dt.date] | None = No
         F.sum("units_sold").alias("_cat_units"), F.count(F.lit(1)).alias("_cat_products"))
     p = p.join(cat, ["category_id", "report_month"])
     units, cat_units = F.col("units_sold"), F.col("_cat_units")
-    tier = (F.when(units >= 0.20 * cat_units, "fast").when(units >= 0.10 * cat_units, "medium")
+    tier = (F.when(units >= exact("0.20") * cat_units, "fast").when(units >= exact("0.10") * cat_units, "medium")
             .when(units > 0, "slow").otherwise("dead"))
     names = products.drop("category_id")
     return p.join(names, "product_card_id").select(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.hashing import row_hash
-from orderlake.functions.numeric import ratio, round_to
+from orderlake.functions.numeric import exact, ratio, round_to
 from orderlake.functions.parse import to_business_time, to_decimal, to_int, to_long
 from orderlake.operators.dedup import earliest_first, keep_one, latest_first
 from orderlake.schemas import (DECIMAL_FIELDS, FEED_FIELDS, INT_FIELDS, LONG_FIELDS, RAW_FIELDS,
@@ -132,7 +132,7 @@ def stage_suppliers(typed: DataFrame, items: DataFrame | None = None) -> DataFra
         "margin0": F.coalesce(F.col("margin_raw"), F.lit(0)),
         "volume": F.coalesce(ratio(F.col("total_orders"), F.col("max_orders")), F.lit(0)),
     })
-    score_raw = 0.5 * F.col("rate_raw") + 0.3 * F.col("margin0") + 0.2 * F.col("volume")
+    score_raw = exact("0.5") * F.col("rate_raw") + exact("0.3") * F.col("margin0") + exact("0.2") * F.col("volume")
     out = scored.withColumns({
         "on_time_rate": round_to(F.col("rate_raw"), 8, 4),
         "avg_profit_margin": round_to(F.col("margin0"), 8, 4),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.numeric import exact_avg, ratio, round_to
+from orderlake.functions.numeric import exact, exact_avg, ratio, round_to
 from orderlake.plans.marts import _month
 from orderlake.plans.warehouse import Warehouse
 
@@ -40,8 +40,8 @@ def supplier_scorecard(mart: DataFrame) -> DataFrame:
     history = Window.partitionBy("supplier_id").orderBy("report_month")
     score = F.col("composite_score")
     prev = F.col("prev_score")
-    trend = (F.when(prev.isNull(), "new").when(score > prev + 0.02, "improving")
-             .when(score < prev - 0.02, "declining").otherwise("stable"))
+    trend = (F.when(prev.isNull(), "new").when(score > prev + exact("0.02"), "improving")
+             .when(score < prev - exact("0.02"), "declining").otherwise("stable"))
     out = mart.withColumns({
         "tier_rank": F.rank().over(by_month).cast("int"),
         "prev_score": F.lag("composite_score").over(history),

@@ -84,6 +84,47 @@ FROM prod p JOIN cat c USING (category_id, report_month) JOIN dim_product d USIN
 """
 
 
+CUSTOMER_SQL = f"""
+WITH o AS (
+  SELECT *, {MONTH} AS report_month,
+         make_date(CAST(order_date_key // 10000 AS INTEGER), CAST((order_date_key // 100) % 100 AS INTEGER),
+                   CAST(order_date_key % 100 AS INTEGER)) AS order_day
+  FROM fct_orders),
+m AS (
+  SELECT customer_id, report_month, count(*) AS total_orders, sum(sales_amount) AS rev, sum(order_profit) AS prof,
+         avg(sales_amount) AS aov, sum(is_late_flag) AS late, max(order_day) AS last_day
+  FROM o GROUP BY ALL),
+c AS (
+  SELECT *, sum(total_orders) OVER w AS frequency_count, round(sum(rev) OVER w, 2) AS monetary_value,
+         CAST(last_day(report_month) - last_day AS INTEGER) AS recency_days
+  FROM m WINDOW w AS (PARTITION BY customer_id ORDER BY report_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+q AS (
+  SELECT *, 6 - ntile(5) OVER (PARTITION BY report_month ORDER BY recency_days NULLS FIRST, customer_id) AS r,
+         ntile(5) OVER (PARTITION BY report_month ORDER BY frequency_count NULLS FIRST, customer_id) AS f,
+         ntile(5) OVER (PARTITION BY report_month ORDER BY monetary_value NULLS FIRST, customer_id) AS mm
+  FROM c),
+seg AS (SELECT customer_id, arg_max(customer_segment, customer_key) AS customer_segment
+        FROM dim_customer WHERE is_current = 1 GROUP BY customer_id)
+SELECT q.customer_id, q.report_month, seg.customer_segment, q.total_orders, round(q.rev, 2), round(q.prof, 2),
+       round(q.aov, 2), q.late, round(q.late / q.total_orders, 4), q.recency_days, q.frequency_count,
+       q.monetary_value, q.r, q.f, q.mm, CAST(q.r AS VARCHAR) || CAST(q.f AS VARCHAR) || CAST(q.mm AS VARCHAR)
+FROM q LEFT JOIN seg USING (customer_id)
+"""
+
+RISK_SQL = f"""
+WITH lines AS (
+  SELECT i.order_id, min(p.category_name) AS product_category, sum(i.order_item_quantity) AS qty
+  FROM fct_order_items i LEFT JOIN dim_product p USING (product_card_id) GROUP BY i.order_id)
+SELECT o.order_id, {MONTH.replace('order_date_key', 'o.order_date_key')} AS report_month, o.customer_id,
+       o.order_date_key, o.days_for_shipment_scheduled, m.shipping_mode_name, o.order_region, c.customer_segment,
+       l.product_category, l.qty, o.is_late_flag, o.delivery_delay_days, NULL, NULL, NULL, NULL
+FROM fct_orders o
+LEFT JOIN dim_shipping_mode m USING (shipping_mode_key)
+LEFT JOIN dim_customer c USING (customer_key)
+LEFT JOIN lines l USING (order_id)
+"""
+
+
 def _close(a, b):
     if a is None or b is None:
         return a is None and b is None
@@ -111,6 +152,8 @@ def duck_warehouse(spark, data_root, tmp_path_factory):
     (marts.mart_supplier_performance, SUPPLIER_SQL, 2),
     (lambda w: marts.mart_route_efficiency(w).select(*marts.ROUTE_COLUMNS), ROUTE_SQL, 7),
     (marts.mart_inventory_velocity, INVENTORY_SQL, 2),
+    (marts.mart_customer_segment_value, CUSTOMER_SQL, 2),
+    (marts.mart_late_delivery_risk, RISK_SQL, 1),
 ])
 def test_mart_matches_formula(duck_warehouse, builder, sql, keys):
     wh, con = duck_warehouse
@@ -120,3 +163,29 @@ def test_mart_matches_formula(duck_warehouse, builder, sql, keys):
     for k, row in got.items():
         other = expected[k]
         assert all(_close(a, b) for a, b in zip(row, other)), (k, row, other)
+
+
+def test_scorecard_view_matches_formula(duck_warehouse, tmp_path):
+    from orderlake.plans import views
+
+    wh, con = duck_warehouse
+    mart = marts.mart_supplier_performance(wh)
+    mart.write.parquet(str(tmp_path / "mart"))
+    con.execute(f"CREATE OR REPLACE VIEW mart AS SELECT * FROM read_parquet('{tmp_path / 'mart'}/*.parquet')")
+    sql = """
+    SELECT supplier_id, report_month, rank() OVER (PARTITION BY report_month ORDER BY composite_score DESC NULLS LAST),
+           lag(composite_score) OVER (PARTITION BY supplier_id ORDER BY report_month) AS prev
+    FROM mart"""
+    expected = {(r[0], r[1]): (r[2], r[3]) for r in con.execute(sql).fetchall()}
+    got = {(r["supplier_id"], r["report_month"]): (r["tier_rank"], r["prev_score"], r["score_delta"], r["trend"],
+                                                   r["composite_score"])
+           for r in views.supplier_scorecard(mart).collect()}
+    assert set(got) == set(expected)
+    for k, (rank, prev, delta, trend, score) in got.items():
+        assert (rank, prev) == expected[k]
+        if prev is None:
+            assert trend == "new" and delta == 0
+        else:
+            assert delta == score - prev
+            assert trend == ("improving" if score > prev + Decimal("0.02") else
+                             "declining" if score < prev - Decimal("0.02") else "stable")
