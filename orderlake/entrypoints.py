@@ -384,6 +384,11 @@ def supplier_score_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.supplier_score_matrix(supplier_scorecard(spark, data_dir))
 
 
+def supplier_tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each supplier version change with previous and new tier, score and rate."""
+    return reports.supplier_tier_changes(warehouse(spark, data_dir).dim_supplier)
+
+
 def top_score_movers(spark: SparkSession, data_dir: str, month: dt.date | None = None, k: int = 10) -> DataFrame:
     return reports.top_score_movers(supplier_scorecard(spark, data_dir), month, k)
 

@@ -248,3 +248,35 @@ def supplier_score_matrix(scorecard: DataFrame) -> DataFrame:
     names = scorecard.groupBy("supplier_id").agg(F.max_by("supplier_name", "report_month").alias("supplier_name"))
     matrix = labelled.groupBy("supplier_id").pivot("_month", months).agg(F.first("composite_score"))
     return names.join(matrix, "supplier_id")
+
+
+TIER_LEVEL = {"bronze": 1, "silver": 2, "gold": 3, "platinum": 4}
+
+
+def supplier_tier_changes(suppliers: DataFrame) -> DataFrame:
+    """Every new version of a supplier after its first: previous and new tier, score and on-time rate.
+
+    ``direction`` is ``up`` or ``down`` when the tier level moves, else
+    ``same`` (a score or rate change within the tier). Reads the versioned
+    supplier dimension, one window per supplier over its versions.
+    """
+    level = None
+    for tier, n in TIER_LEVEL.items():
+        c = F.col("performance_tier") == tier
+        level = F.when(c, n) if level is None else level.when(c, n)
+    w = Window.partitionBy("supplier_id").orderBy("effective_from", "supplier_key")
+    v = suppliers.withColumn("_level", level).select(
+        "supplier_id", "supplier_key", "supplier_name", "effective_from", "performance_tier", "composite_score",
+        "on_time_rate", "_level",
+        F.lag("performance_tier").over(w).alias("previous_tier"),
+        F.lag("composite_score").over(w).alias("previous_score"),
+        F.lag("on_time_rate").over(w).alias("previous_on_time_rate"),
+        F.lag("_level").over(w).alias("_previous_level"),
+        F.row_number().over(w).alias("_version"))
+    direction = (F.when(F.col("_level") > F.col("_previous_level"), "up")
+                 .when(F.col("_level") < F.col("_previous_level"), "down").otherwise("same"))
+    return v.where(F.col("_version") > 1).select(
+        "supplier_id", "supplier_key", "supplier_name", F.col("effective_from").alias("changed_on"),
+        "previous_tier", F.col("performance_tier").alias("new_tier"), "previous_score",
+        F.col("composite_score").alias("new_score"), "previous_on_time_rate",
+        F.col("on_time_rate").alias("new_on_time_rate"), direction.alias("direction"))

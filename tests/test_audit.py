@@ -33,3 +33,23 @@ def test_retrain_decision(spark):
     assert got == {"model": (400, False), "other": (1400, True)}
     forced = {r["dag_id"]: r["retrain"] for r in retrain_decision(runs, 1400, model_exists=False).collect()}
     assert forced == {"model": True, "other": True}
+
+
+def test_supplier_tier_changes(spark):
+    from decimal import Decimal
+
+    from orderlake.plans.reports import supplier_tier_changes
+
+    d = dt.date
+    rows = [(1, 7, "A", d(2020, 1, 1), "bronze", Decimal("0.40"), Decimal("0.5000")),
+            (2, 7, "A", d(2020, 2, 1), "gold", Decimal("0.70"), Decimal("0.8000")),
+            (3, 7, "A", d(2020, 3, 1), "gold", Decimal("0.72"), Decimal("0.8100")),
+            (4, 7, "A", d(2020, 4, 1), "silver", Decimal("0.55"), Decimal("0.6000")),
+            (5, 8, "B", d(2020, 1, 1), None, None, None)]
+    dim = spark.createDataFrame(rows, "supplier_key long, supplier_id long, supplier_name string, "
+                                      "effective_from date, performance_tier string, composite_score decimal(5,2), "
+                                      "on_time_rate decimal(8,4)")
+    got = [(r["changed_on"], r["previous_tier"], r["new_tier"], r["direction"])
+           for r in supplier_tier_changes(dim).orderBy("changed_on").collect()]
+    assert got == [(d(2020, 2, 1), "bronze", "gold", "up"), (d(2020, 3, 1), "gold", "gold", "same"),
+                   (d(2020, 4, 1), "gold", "silver", "down")]
