@@ -72,10 +72,51 @@ class StepLog:
         return spark.createDataFrame(self.rows, AUDIT_SCHEMA)
 
 
+def _new_run_id() -> str:
+    """Run ids sort in start order (microseconds), with a random suffix against collisions."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:6]
+
+
 def _snapshot(path: str, run_id: str) -> str:
     return f"{path}/run={run_id}"
 
 
+def replace_months(wh: Warehouse, mart_name: str, months: list[dt.date], path: str, run_id: str) -> int:
+    """Write the next snapshot of a stored mart with ``months`` rebuilt; returns the rows rebuilt.
+
+    Requested months are replaced by their recomputation, so a month that comes
+    out empty is cleared; every other month is carried over unchanged. The new
+    snapshot goes to its own folder, never over the one being read.
+    """
+    spark = wh.spark
+    built = materialize(marts.build_mart(wh, mart_name, months))
+    previous = latest_snapshot(spark, path)
+    out = built
+    if previous is not None:
+        out = previous.where(~F.col("report_month").isin(months)).unionByName(built)
+    write_snapshot(out, path, run_id, ["report_month"])
+    return built.count()
+
+
+def backfill_marts_job(spark: SparkSession, data_dir: str, out_dir: str, start_date: dt.date, end_date: dt.date,
+                       wh: Warehouse | None = None) -> DataFrame:
+    """Rebuild all five marts for the months of a range; one audit row per mart.
+
+    ``wh`` is the warehouse to read (default: every confirmed batch of the data
+    folder). Months outside the range keep their stored rows.
+    """
+    months = marts.months_in_range(start_date, end_date)
+    run_id = _new_run_id()
+    log = StepLog("orders_backfill", f"backfill__{start_date}__{end_date}__{run_id}", end_date)
+    wh = wh or Warehouse(FeedLayers(spark, data_dir))
+    for name in marts.MART_NAMES:
+        log.step(name, lambda n=name: (None, (0, replace_months(wh, n, months, f"{out_dir}/marts/{n}", run_id), 0,
+                                                None)))
+    audit = log.frame(spark)
+    write_snapshot(audit, f"{out_dir}/task_runs", run_id)
+    return audit
+
+
 def daily_run(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.date | None = None,
               force: bool = False, earlier: FeedLayers | None = None,
               earlier_results: DataFrame | None = None) -> DataFrame:
@@ -88,7 +129,7 @@ def daily_run(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.dat
     the new batches touch are rebuilt in the marts.
     """
     run_date = run_date or dt.date.today()
-    run_id = dt.datetime.now().strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:6]
+    run_id = _new_run_id()
     log = StepLog("orders_daily", f"manual__{run_id}", run_date)
     landed_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
     raw0, ledger0 = read_table(spark, data_dir, "order_lines_raw"), read_table(spark, data_dir, "load_ledger")
@@ -189,22 +230,8 @@ def daily_run(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.dat
         touched = staging.late_arrival_months(wh.orders, wh.batches).where(
             F.col("load_batch_id").isin(state.get("new_batches") or [""]))
         months = [r[0] for r in touched.select("report_month").distinct().collect()]
-        written = 0
-        for name in marts.MART_NAMES:
-            built = marts.build_mart(wh, name, months) if months else None
-            previous = latest_snapshot(spark, f"{out_dir}/marts/{name}")
-            parts = []
-            if previous is not None:
-                parts.append(previous.where(~F.col("report_month").isin(months)) if months else previous)
-            if built is not None:
-                parts.append(built)
-                written += built.count()
-            if parts:
-                out = parts[0]
-                for p in parts[1:]:
-                    out = out.unionByName(p)
-                out.write.mode("overwrite").partitionBy("report_month").parquet(
-                    _snapshot(f"{out_dir}/marts/{name}", run_id))
+        written = sum(replace_months(wh, name, months, f"{out_dir}/marts/{name}", run_id)
+                      for name in marts.MART_NAMES) if months else 0
         return None, (0, written, 0, None)
 
     gate_blocked = not log.failed and "gate" in state and state["gate"].where("publish").limit(1).count() == 0
@@ -229,7 +256,7 @@ def late_model_job(spark: SparkSession, data_dir: str, out_dir: str, retrain_thr
     """
     from orderlake.plans.audit import retrain_decision
 
-    run_id = dt.datetime.now().strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:6]
+    run_id = _new_run_id()
     log = StepLog("late_delivery_model", f"manual__{run_id}", dt.date.today())
     state: dict = {}
 

@@ -38,3 +38,25 @@ def test_daily_run_twice_adds_nothing_the_second_time(spark, data_root, tmp_path
     assert second["load_raw"]["rows_written"] == 0
     assert spark.read.parquet(os.path.join(out, "warehouse", "fct_orders")).count() == orders
     assert all(r["status"] in ("success", "skipped") for r in second.values())
+
+
+def test_backfill_replaces_requested_months_only(spark, small_dir, tmp_path):
+    import datetime as dt
+
+    from orderlake import entrypoints as q
+    from orderlake.plans import marts
+    from orderlake.plans.jobs import backfill_marts_job
+    from orderlake.sources.sinks import latest_snapshot
+
+    wh = q.warehouse(spark, small_dir)
+    out = str(tmp_path / "backfill")
+    first = backfill_marts_job(spark, small_dir, out, dt.date(2015, 1, 1), dt.date(2017, 12, 31), wh)
+    assert first.count() == 5 and first.where("status != 'success'").count() == 0
+    stored = latest_snapshot(spark, f"{out}/marts/mart_supplier_performance")
+    assert stored.count() == marts.mart_supplier_performance(wh).count()
+    # A second backfill of one month leaves the other months as they were.
+    backfill_marts_job(spark, small_dir, out, dt.date(2016, 3, 1), dt.date(2016, 3, 31), wh)
+    again = latest_snapshot(spark, f"{out}/marts/mart_supplier_performance")
+    cols = stored.columns
+    assert again.select(*cols).exceptAll(stored.select(*cols)).count() == 0
+    assert stored.select(*cols).exceptAll(again.select(*cols)).count() == 0
