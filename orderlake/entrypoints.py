@@ -329,9 +329,24 @@ def mart_late_delivery_risk_literal(spark: SparkSession, data_dir: str) -> DataF
 def backfill_marts(spark: SparkSession, data_dir: str, start_date: dt.date | None = None,
                    end_date: dt.date | None = None) -> DataFrame:
     """Rows per mart and month of the range after rebuilding those months."""
+    from orderlake.plans.jobs import backfill_marts_job
+    from orderlake.sources.sinks import latest_snapshot
+
     wh = warehouse(spark, data_dir)
     start_date, end_date = _default_range(wh.layers, start_date, end_date)
-    return marts.backfill_counts(wh, start_date, end_date)
+    store = f"{shared_dir(spark)}/marts-{hashlib.md5(data_dir.encode()).hexdigest()[:10]}"
+    backfill_marts_job(spark, data_dir, store, start_date, end_date, wh)
+    months = marts.months_in_range(start_date, end_date)
+    counts = None
+    for name in marts.MART_NAMES:
+        stored = latest_snapshot(spark, f"{store}/marts/{name}")
+        c = stored.where(F.col("report_month").isin(months)).groupBy("report_month").agg(
+            F.count(F.lit(1)).alias("rows")).withColumn("mart_name", F.lit(name))
+        counts = c if counts is None else counts.unionByName(c)
+    grid = spark.createDataFrame([(n, m) for n in marts.MART_NAMES for m in months],
+                                 "mart_name string, report_month date")
+    return grid.join(counts, ["mart_name", "report_month"], "left").select(
+        "mart_name", "report_month", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
 
 
 # --- views ---------------------------------------------------------------------------------
