@@ -523,7 +523,8 @@ def daily_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     from orderlake.plans.jobs import daily_run as run
 
     return run(spark, data_dir, out_dir or _job_dir(spark, "daily-run"), earlier=_layers(spark, data_dir),
-               earlier_results=_rule_results(spark, data_dir))
+               earlier_results=_rule_results(spark, data_dir),
+               earlier_warehouse=publishable_warehouse(spark, data_dir))
 
 
 def late_model_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from orderlake.plans import late_risk_model, marts, quality, staging
 from orderlake.plans.layers import FeedLayers, StagedBatches
-from orderlake.plans.warehouse import WAREHOUSE_TABLES, Warehouse
+from orderlake.plans.warehouse import WAREHOUSE_TABLES, StoredWarehouse, Warehouse
 from orderlake.session import materialize, path_exists
 from orderlake.sources import landing
 from orderlake.sources.sinks import insert_if_absent, latest_snapshot, replace_partitions, write_snapshot
@@ -119,14 +119,17 @@ def backfill_marts_job(spark: SparkSession, data_dir: str, out_dir: str, start_d
 
 def daily_run(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.date | None = None,
               force: bool = False, earlier: FeedLayers | None = None,
-              earlier_results: DataFrame | None = None) -> DataFrame:
+              earlier_results: DataFrame | None = None, earlier_warehouse: Warehouse | None = None) -> DataFrame:
     """Land new files, stage and check the new batches, gate, load the warehouse, rebuild touched months, audit.
 
-    Only newly landed batches are typed, staged and checked; ``earlier`` (the
-    staged layers of the data folder) and ``earlier_results`` (their rule
-    results) are reused when given. Dimensions are rebuilt over every
-    publishable batch, facts are appended insert-if-absent, and only the months
-    the new batches touch are rebuilt in the marts.
+    Only newly landed batches are typed, staged, checked and loaded.
+    ``earlier`` (the staged layers of the data folder), ``earlier_results``
+    (their rule results) and ``earlier_warehouse`` (the warehouse after the
+    publishable earlier batches) are reused when given; a re-run into the same
+    output folder continues from the tables stored there. New batches extend
+    the dimensions (new keys after existing ones, type 2 replays starting from
+    the stored versions), facts are appended insert-if-absent, and only the
+    months the new batches touch are rebuilt in the marts.
     """
     run_date = run_date or dt.date.today()
     run_id = _new_run_id()
@@ -137,7 +140,9 @@ def daily_run(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.dat
     if path_exists(spark, f"{out_dir}/raw"):
         raw0 = raw0.unionByName(spark.read.parquet(f"{out_dir}/raw").select(*RAW_FIELDS))
         ledger0 = ledger0.unionByName(spark.read.parquet(f"{out_dir}/load_ledger").select(*ledger0.columns))
-        earlier, earlier_results = None, None
+        earlier, earlier_results, earlier_warehouse = None, None, None
+    if earlier_warehouse is None and StoredWarehouse.exists(spark, f"{out_dir}/warehouse"):
+        earlier_warehouse = StoredWarehouse(spark, f"{out_dir}/warehouse")
     first_id = raw0.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     state: dict = {}
 
@@ -208,7 +213,13 @@ def daily_run(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.dat
 
     def warehouse_step():
         ok = state["gate"].where("publish").select(F.col("batch_id").alias("load_batch_id"))
-        wh = Warehouse(layers, ok)
+        if earlier_warehouse is not None:
+            # Apply only the new publishable batches on top of the earlier state.
+            if new is None:
+                return None, (0, 0, 0, None)
+            wh = Warehouse(new, ok, previous=earlier_warehouse)
+        else:
+            wh = Warehouse(layers, ok)
         written = 0
         fact_keys = {"fct_orders": "order_id", "fct_order_items": "order_item_id", "fct_shipments": "order_id"}
         for name in WAREHOUSE_TABLES:
@@ -218,6 +229,8 @@ def daily_run(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.dat
                 written += insert_if_absent(df, f"{out_dir}/warehouse/{name}", [fact_keys[name]],
                                             partition_cols=["order_year"])
             else:
+                if name == "dim_product":
+                    df = wh.dim_product_full
                 write_snapshot(df, f"{out_dir}/warehouse/{name}", run_id)
                 written += df.count()
         state["warehouse"] = wh
@@ -226,6 +239,8 @@ def daily_run(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.dat
         return None, (wh.orders.count(), written, rejected, None)
 
     def marts_step():
+        if "warehouse" not in state:
+            return None, (0, 0, 0, None)
         wh = state["warehouse"]
         touched = staging.late_arrival_months(wh.orders, wh.batches).where(
             F.col("load_batch_id").isin(state.get("new_batches") or [""]))

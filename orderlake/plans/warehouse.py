@@ -119,22 +119,31 @@ def _geo_fold(prefix: str = "") -> list[Column]:
     return [folded(F.col(p)).alias(f"{prefix}{p}") for p in GEO_PARTS]
 
 
-def load_dim_geography(orders_with_seq: DataFrame) -> DataFrame:
-    """One row per folded (country, state, city) with mean coordinates and a stable key."""
+def _geography_groups(orders_with_seq: DataFrame) -> DataFrame:
+    """One row per folded place, named and ordered by its spelling in the first batch that has it.
+
+    Later batches with other spellings therefore never rename a place or move its key.
+    """
     src = orders_with_seq.where(F.col("order_country").isNotNull() & F.col("order_city").isNotNull())
-    grouped = src.groupBy(*_geo_fold("_k_")).agg(
-        *[F.min(p).alias(p) for p in GEO_PARTS],
+    return src.groupBy(*_geo_fold("_k_")).agg(
+        F.min(F.struct("batch_seq", *GEO_PARTS)).alias("_first"),
         F.min(F.struct("market", "order_region")).alias("_mr"),
         F.avg("latitude").alias("_lat"), F.avg("longitude").alias("_lon"),
-        F.min("batch_seq").alias("_first_seq"),
     )
-    keyed = new_keys(grouped, [F.col("_first_seq"), *[F.col(p) for p in GEO_PARTS]], 0, "geography_key")
+
+
+def _geography_rows(keyed: DataFrame) -> DataFrame:
     return keyed.select(
         "geography_key", F.col("_mr.market").alias("market"), F.col("_mr.order_region").alias("order_region"),
-        *GEO_PARTS, round_to(F.col("_lat"), 10, 6).alias("latitude"),
+        *[F.col(f"_first.{p}").alias(p) for p in GEO_PARTS], round_to(F.col("_lat"), 10, 6).alias("latitude"),
         round_to(F.col("_lon"), 10, 6).alias("longitude"))
 
 
+def load_dim_geography(orders_with_seq: DataFrame) -> DataFrame:
+    """One row per folded (country, state, city) with mean coordinates and a stable key."""
+    return _geography_rows(new_keys(_geography_groups(orders_with_seq), [F.col("_first")], 0, "geography_key"))
+
+
 def geography_match(orders: DataFrame, geo: DataFrame) -> DataFrame:
     """Orders with the ``geography_key`` of their folded destination; NULL state never matches."""
     g = geo.select("geography_key", *[folded(F.col(p)).alias(f"_g_{p}") for p in GEO_PARTS])
@@ -163,6 +172,42 @@ def load_dim_product(products_with_seq: DataFrame) -> DataFrame:
         "_first.product_image", "created_at", "updated_at")
 
 
+def extend_dim_geography(previous: DataFrame, orders_with_seq: DataFrame) -> DataFrame:
+    """Previous geography rows unchanged, plus new places keyed after the largest existing key."""
+    groups = _geography_groups(orders_with_seq)
+    known = previous.select(*[folded(F.col(p)).alias(f"_p_{p}") for p in GEO_PARTS])
+    cond = None
+    for p in GEO_PARTS:
+        c = F.col(f"_k_{p}").eqNullSafe(F.col(f"_p_{p}"))
+        cond = c if cond is None else cond & c
+    fresh = groups.join(known, cond, "left_anti")
+    start = previous.agg(F.coalesce(F.max("geography_key"), F.lit(0)).cast("long")).scalar()
+    keyed = _geography_rows(new_keys(fresh, [F.col("_first")], start, "geography_key"))
+    return previous.unionByName(keyed.select(*previous.columns))
+
+
+def extend_dim_product(previous: DataFrame, products_with_seq: DataFrame) -> DataFrame:
+    """Type 1 update of a previous product dimension with later batches; new products get new keys."""
+    latest = load_dim_product(products_with_seq).drop("product_key")
+    upd = latest.select("product_card_id", *[F.col(c).alias(f"_n_{c}") for c in TYPE1_COLUMNS],
+                        F.col("updated_at").alias("_n_updated_at"))
+    merged = previous.join(upd, "product_card_id", "left")
+    hit = F.col("_n_updated_at").isNotNull()
+    kept = merged.select(
+        *[F.when(hit, F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c) if c in TYPE1_COLUMNS else F.col(c)
+          for c in previous.columns if c != "updated_at"],
+        F.when(hit, F.col("_n_updated_at")).otherwise(F.col("updated_at")).alias("updated_at"))
+    fresh = latest.join(previous.select("product_card_id"), "product_card_id", "left_anti")
+    first = products_with_seq.groupBy("product_card_id").agg(F.min("batch_seq").alias("_first_seq"))
+    start = previous.agg(F.coalesce(F.max("product_key"), F.lit(0)).cast("long")).scalar()
+    keyed = new_keys(fresh.join(first, "product_card_id"), [F.col("_first_seq"), F.col("product_card_id")], start,
+                     "product_key")
+    return kept.select(*previous.columns).unionByName(keyed.select(*previous.columns))
+
+
+# Product attributes overwritten in place by later batches (type 1).
+TYPE1_COLUMNS = ["product_name", "product_price", "product_status", "category_name", "department_name"]
+
 DIM_PRODUCT_COLUMNS = ["product_key", "product_card_id", "product_name", "product_price", "product_status",
                        "category_id", "category_name", "department_id", "department_name", "product_image"]
 
@@ -175,12 +220,15 @@ class Warehouse:
     """
 
     def __init__(self, layers: FeedLayers, batch_ids: DataFrame | None = None,
-                 effective_date: dt.date | None = None, customer_versions: DataFrame | None = None):
+                 effective_date: dt.date | None = None, customer_versions: DataFrame | None = None,
+                 previous: "Warehouse | StoredWarehouse | None" = None):
         self.layers = layers
         self.spark = layers.spark
         self._batch_ids = batch_ids
         self.effective_date = effective_date
         self._initial_customers = customer_versions
+        # State after earlier batches: only this warehouse's batches are applied on top of it.
+        self.previous = previous
 
     # -- inputs -----------------------------------------------------------------------
     @cached_property
@@ -210,12 +258,19 @@ class Warehouse:
     def initial_customers(self) -> DataFrame:
         if self._initial_customers is not None:
             return self._initial_customers
+        if self.previous is not None:
+            return self.previous.dim_customer
         return self.layers.table("customer_versions")
 
     # -- dimensions ------------------------------------------------------------------
     @cached_property
     def dim_date(self) -> DataFrame:
-        return build_dim_date(self.orders)
+        days = build_dim_date(self.orders)
+        if self.previous is None:
+            return days
+        # Existing days are kept; only missing ones are added.
+        return self.previous.dim_date.unionByName(days.join(self.previous.dim_date.select("date_key"), "date_key",
+                                                            "left_anti"))
 
     @cached_property
     def dim_shipping_mode(self) -> DataFrame:
@@ -223,11 +278,16 @@ class Warehouse:
 
     @cached_property
     def dim_geography(self) -> DataFrame:
-        return _keep(load_dim_geography(self.orders))
+        if self.previous is None:
+            return _keep(load_dim_geography(self.orders))
+        return _keep(extend_dim_geography(self.previous.dim_geography, self.orders))
 
     @cached_property
     def dim_product_full(self) -> DataFrame:
-        return _keep(load_dim_product(self._with_seq(self.layers.stg_products)))
+        products = self._with_seq(self.layers.stg_products)
+        if self.previous is None:
+            return _keep(load_dim_product(products))
+        return _keep(extend_dim_product(self.previous.dim_product_full, products))
 
     @cached_property
     def dim_product(self) -> DataFrame:
@@ -251,7 +311,10 @@ class Warehouse:
         incoming = self._with_seq(self.layers.stg_suppliers).select(
             "supplier_id", F.col("batch_seq").alias("seq"), F.col("effective_date").alias("eff_date"),
             *SUPPLIER_ATTRS, "row_hash")
-        initial = self.spark.createDataFrame([], SUPPLIER_VERSION_SCHEMA)
+        if self.previous is not None:
+            initial = self.previous.dim_supplier.select(*DIM_SUPPLIER_COLUMNS)
+        else:
+            initial = self.spark.createDataFrame([], SUPPLIER_VERSION_SCHEMA)
         return _keep(scd2.replay(initial, incoming, "supplier_id", "supplier_key", SUPPLIER_ATTRS))
 
     @cached_property
@@ -272,10 +335,34 @@ class Warehouse:
             "has_geography": F.col("geography_key").isNotNull(),
         }).drop("_has_customer"))
 
+    def _new_only(self, first: DataFrame, fact: str, key: str) -> DataFrame:
+        """Drop keys an earlier batch already loaded (insert if absent)."""
+        if self.previous is None:
+            return first
+        loaded = getattr(self.previous, fact).select(F.col(key).alias("_loaded"))
+        return first.join(loaded, first[key].eqNullSafe(loaded["_loaded"]), "left_anti")
+
+    def _with_previous(self, fact: str, new: DataFrame) -> DataFrame:
+        if self.previous is None:
+            return new
+        return getattr(self.previous, fact).select(*new.columns).unionByName(new)
+
     @cached_property
     def fct_orders(self) -> DataFrame:
+        return self._with_previous("fct_orders", self.new_fct_orders)
+
+    @cached_property
+    def fct_order_items(self) -> DataFrame:
+        return self._with_previous("fct_order_items", self.new_fct_order_items)
+
+    @cached_property
+    def fct_shipments(self) -> DataFrame:
+        return self._with_previous("fct_shipments", self.new_fct_shipments)
+
+    @cached_property
+    def new_fct_orders(self) -> DataFrame:
         cand = self.order_checks.where("has_date AND has_customer AND has_geography")
-        first = keep_one(cand, ["order_id"], [F.col("batch_seq")])
+        first = self._new_only(keep_one(cand, ["order_id"], [F.col("batch_seq")]), "fct_orders", "order_id")
         first = mode_key_lookup(first, self.dim_shipping_mode)
         keys = scd2.key_after(self.customer_versions,
                               first.select(F.col("order_customer_id").alias("customer_id"),
@@ -308,9 +395,10 @@ class Warehouse:
         }).drop("_has_supplier"))
 
     @cached_property
-    def fct_order_items(self) -> DataFrame:
+    def new_fct_order_items(self) -> DataFrame:
         cand = self.item_checks.where("has_order AND has_product AND has_supplier")
-        first = keep_one(cand, ["order_item_id"], [F.col("batch_seq")])
+        first = self._new_only(keep_one(cand, ["order_item_id"], [F.col("batch_seq")]), "fct_order_items",
+                               "order_item_id")
         keys = scd2.key_after(self.supplier_versions,
                               first.select(F.col("department_id").alias("supplier_id"),
                                            F.col("batch_seq").alias("seq")), "supplier_id", "supplier_key")
@@ -325,9 +413,9 @@ class Warehouse:
             F.year("_order_date").alias("order_year")))
 
     @cached_property
-    def fct_shipments(self) -> DataFrame:
+    def new_fct_shipments(self) -> DataFrame:
         cand = self.order_checks.where("has_date AND has_geography")
-        first = keep_one(cand, ["order_id"], [F.col("batch_seq")])
+        first = self._new_only(keep_one(cand, ["order_id"], [F.col("batch_seq")]), "fct_shipments", "order_id")
         first = mode_key_lookup(first, self.dim_shipping_mode)
         return _keep(first.select(
             "order_id", "shipping_mode_key", date_key(F.col("shipping_date")).alias("shipping_date_key"),
@@ -341,8 +429,10 @@ class Warehouse:
         def outcomes(checks: DataFrame, fact: DataFrame, key: str, table: str, rules: list[tuple[str, str]]):
             loaded = fact.select(key, F.col("load_batch_id").alias("_fact_batch"))
             seq = self.batches.select(F.col("batch_id").alias("_fact_batch"), F.col("batch_seq").alias("_fact_seq"))
-            c = checks.join(loaded.join(seq, "_fact_batch"), checks[key].eqNullSafe(loaded[key]), "left").drop(
-                loaded[key])
+            # Facts from earlier batches (a previous state) precede every batch applied here.
+            loaded = loaded.join(seq, "_fact_batch", "left").withColumn(
+                "_fact_seq", F.coalesce(F.col("_fact_seq"), F.lit(0)))
+            c = checks.join(loaded, checks[key].eqNullSafe(loaded[key]), "left").drop(loaded[key])
             outcome = None
             for cond, name in rules:
                 outcome = F.when(~F.col(cond), name) if outcome is None else outcome.when(~F.col(cond), name)
@@ -371,3 +461,29 @@ class Warehouse:
                 F.lit(name).alias("table_name"), "rows")
             counts = c if counts is None else counts.unionByName(c)
         return counts
+
+
+class StoredWarehouse:
+    """A warehouse state read back from the tables a job wrote under ``path``.
+
+    Dimensions are the newest snapshots (``<table>/run=<id>``); facts are the
+    insert-if-absent tables partitioned by order year.
+    """
+
+    def __init__(self, spark, path: str):
+        from orderlake.sources.sinks import latest_snapshot
+
+        self.dim_date = latest_snapshot(spark, f"{path}/dim_date")
+        self.dim_geography = latest_snapshot(spark, f"{path}/dim_geography")
+        self.dim_product_full = latest_snapshot(spark, f"{path}/dim_product")
+        self.dim_customer = latest_snapshot(spark, f"{path}/dim_customer")
+        self.dim_supplier = latest_snapshot(spark, f"{path}/dim_supplier")
+        self.fct_orders = spark.read.parquet(f"{path}/fct_orders")
+        self.fct_order_items = spark.read.parquet(f"{path}/fct_order_items")
+        self.fct_shipments = spark.read.parquet(f"{path}/fct_shipments")
+
+    @staticmethod
+    def exists(spark, path: str) -> bool:
+        from orderlake.session import path_exists
+
+        return all(path_exists(spark, f"{path}/{t}") for t in WAREHOUSE_TABLES if t != "dim_shipping_mode")

@@ -102,3 +102,30 @@ def test_score_matrix_has_one_column_per_month(spark, small_dir):
     months = card.select("report_month").distinct().count()
     assert len(matrix.columns) == months + 2
     assert matrix.count() == card.select("supplier_id").distinct().count()
+
+
+def test_continuing_from_earlier_batches_equals_a_full_build(spark, data_root):
+    import os
+
+    from orderlake.plans.layers import FeedLayers
+    from orderlake.plans.warehouse import Warehouse
+
+    path = os.path.join(data_root, "sf0.01")
+    layers = FeedLayers(spark, path)
+    ordered = [r["batch_id"] for r in layers.batches.orderBy("batch_seq").collect()]
+    assert len(ordered) >= 2
+    head = spark.createDataFrame([(b,) for b in ordered[:-1]], "load_batch_id string")
+    tail = spark.createDataFrame([(ordered[-1],)], "load_batch_id string")
+    full = Warehouse(layers)
+    step = Warehouse(layers, tail, previous=Warehouse(layers, head))
+    for name in ("dim_date", "dim_product", "dim_customer", "dim_supplier", "fct_orders", "fct_order_items",
+                 "fct_shipments"):
+        a, b = full.table(name), step.table(name).select(*full.table(name).columns)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+    # Places keep the values of the batch that first inserted them, so only keys and names must agree.
+    keys = ["geography_key", "order_country", "order_state", "order_city"]
+    a, b = full.dim_geography.select(*keys), step.dim_geography.select(*keys)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    ra = full.fact_load_rejects().where(F.col("load_batch_id") == ordered[-1])
+    rb = step.fact_load_rejects()
+    assert ra.exceptAll(rb).count() == 0 and rb.exceptAll(ra).count() == 0
