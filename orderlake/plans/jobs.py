@@ -89,13 +89,13 @@ def replace_months(wh: Warehouse, mart_name: str, months: list[dt.date], path: s
     snapshot goes to its own folder, never over the one being read.
     """
     spark = wh.spark
-    built = materialize(marts.build_mart(wh, mart_name, months))
+    built = marts.build_mart(wh, mart_name, months)
     previous = latest_snapshot(spark, path)
     out = built
     if previous is not None:
         out = previous.where(~F.col("report_month").isin(months)).unionByName(built)
-    write_snapshot(out, path, run_id, ["report_month"])
-    return built.count()
+    written = write_snapshot(out, path, run_id, ["report_month"])
+    return spark.read.schema(out.schema).parquet(written).where(F.col("report_month").isin(months)).count()
 
 
 def backfill_marts_job(spark: SparkSession, data_dir: str, out_dir: str, start_date: dt.date, end_date: dt.date,
@@ -149,10 +149,12 @@ def daily_run(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.dat
     def land_step():
         raw_new, ledger_new, quarantine = landing.land(read_table(spark, data_dir, "landing_files"), ledger0,
                                                        landed_at, force=force, first_row_id=first_id)
-        raw_new = materialize(raw_new)
-        raw_new.write.mode("overwrite").partitionBy("load_batch_id").parquet(_snapshot(f"{out_dir}/raw", run_id))
-        ledger_new = materialize(ledger_new)
-        ledger_new.write.mode("overwrite").parquet(_snapshot(f"{out_dir}/load_ledger", run_id))
+        # The run's own folders are the stored copies later steps read.
+        raw_path, ledger_path = _snapshot(f"{out_dir}/raw", run_id), _snapshot(f"{out_dir}/load_ledger", run_id)
+        raw_new.write.mode("overwrite").partitionBy("load_batch_id").parquet(raw_path)
+        raw_new = spark.read.schema(raw_new.schema).parquet(raw_path).select(*raw_new.columns)
+        ledger_new.write.mode("overwrite").parquet(ledger_path)
+        ledger_new = spark.read.schema(ledger_new.schema).parquet(ledger_path)
         quarantine.write.mode("overwrite").parquet(_snapshot(f"{out_dir}/quarantine", run_id))
         state["new_batches"] = [r[0] for r in ledger_new.where(F.col("status") == "SUCCESS").select(
             "batch_id").collect()]
