@@ -125,6 +125,54 @@ LEFT JOIN lines l USING (order_id)
 """
 
 
+SUPPLIER_LITERAL_SQL = f"""
+WITH cur AS (SELECT supplier_key, supplier_id, performance_tier FROM dim_supplier WHERE is_current = 1),
+lines AS (
+  SELECT i.supplier_key, {MONTH.replace('order_date_key', 'i.order_date_key')} AS report_month, i.order_id,
+         i.order_item_total, i.order_item_profit, o.is_late_flag, o.delivery_delay_days, o.profit_margin_pct,
+         c.supplier_id, c.performance_tier
+  FROM fct_order_items i
+  JOIN fct_orders o ON o.order_id = i.order_id AND o.order_date_key = i.order_date_key
+  JOIN cur c ON c.supplier_key = i.supplier_key),
+s AS (
+  SELECT supplier_key, report_month, max(supplier_id) AS sid, max(performance_tier) AS tier,
+         count(DISTINCT order_id) AS total, count(*) FILTER (WHERE is_late_flag = 0) AS on_time,
+         count(*) FILTER (WHERE is_late_flag = 1) AS late, avg(delivery_delay_days) AS d,
+         sum(order_item_total) AS rev, sum(order_item_profit) AS prof, avg(profit_margin_pct) AS m
+  FROM lines GROUP BY ALL),
+mx AS (SELECT report_month, max(total) AS mx FROM s GROUP BY ALL)
+SELECT supplier_key, report_month, sid, total, on_time, late, round(on_time / total, 4), round(d, 2),
+       round(rev, 2), round(prof, 2), round(m, 4), round(0.5 * on_time / total + 0.3 * m + 0.2 * total / mx, 2), tier
+FROM s JOIN mx USING (report_month)
+"""
+
+CUSTOMER_LITERAL_SQL = f"""
+WITH o AS (
+  SELECT *, {MONTH} AS report_month,
+         make_date(CAST(order_date_key // 10000 AS INTEGER), CAST((order_date_key // 100) % 100 AS INTEGER),
+                   CAST(order_date_key % 100 AS INTEGER)) AS order_day
+  FROM fct_orders),
+m AS (SELECT customer_key, report_month, count(*) AS total_orders, max(order_day) AS last_order
+      FROM o GROUP BY ALL),
+life AS (SELECT customer_key, count(DISTINCT order_id) AS fc, round(sum(sales_amount), 2) AS mv,
+                max(customer_id) AS cid FROM o GROUP BY customer_key),
+j AS (SELECT m.*, l.fc, l.mv, l.cid, CAST(last_day(m.report_month) - m.last_order AS INTEGER) AS recency
+      FROM m LEFT JOIN life l ON m.customer_key IS NOT DISTINCT FROM l.customer_key),
+q AS (
+  SELECT *,
+         6 - ntile(5) OVER (PARTITION BY report_month ORDER BY recency NULLS FIRST, cid NULLS FIRST,
+                            customer_key NULLS FIRST) AS r,
+         ntile(5) OVER (PARTITION BY report_month ORDER BY fc NULLS FIRST, cid NULLS FIRST,
+                        customer_key NULLS FIRST) AS f,
+         ntile(5) OVER (PARTITION BY report_month ORDER BY mv NULLS FIRST, cid NULLS FIRST,
+                        customer_key NULLS FIRST) AS mm
+  FROM j)
+SELECT customer_key, report_month, cid, total_orders, recency, fc, mv,
+       CAST(r AS VARCHAR) || CAST(f AS VARCHAR) || CAST(mm AS VARCHAR)
+FROM q
+"""
+
+
 def _close(a, b):
     if a is None or b is None:
         return a is None and b is None
@@ -154,6 +202,8 @@ def duck_warehouse(spark, data_root, tmp_path_factory):
     (marts.mart_inventory_velocity, INVENTORY_SQL, 2),
     (marts.mart_customer_segment_value, CUSTOMER_SQL, 2),
     (marts.mart_late_delivery_risk, RISK_SQL, 1),
+    (marts.mart_supplier_performance_literal, SUPPLIER_LITERAL_SQL, 2),
+    (marts.mart_customer_segment_value_literal, CUSTOMER_LITERAL_SQL, 2),
 ])
 def test_mart_matches_formula(duck_warehouse, builder, sql, keys):
     wh, con = duck_warehouse
