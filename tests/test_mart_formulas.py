@@ -239,3 +239,82 @@ def test_scorecard_view_matches_formula(duck_warehouse, tmp_path):
             assert delta == score - prev
             assert trend == ("improving" if score > prev + Decimal("0.02") else
                              "declining" if score < prev - Decimal("0.02") else "stable")
+
+
+def test_inventory_view_matches_formula(duck_warehouse, tmp_path):
+    from orderlake.plans import views
+
+    wh, con = duck_warehouse
+    mart = marts.mart_inventory_velocity(wh)
+    mart.write.parquet(str(tmp_path / "inv"))
+    con.execute(f"CREATE OR REPLACE VIEW inv AS SELECT * FROM read_parquet('{tmp_path / 'inv'}/*.parquet')")
+    sql = """
+    SELECT product_card_id, report_month,
+           round(total_profit / nullif(total_revenue, 0), 4),
+           round(units_sold / nullif(sum(units_sold) OVER (PARTITION BY department_id, report_month), 0), 4),
+           rank() OVER (PARTITION BY department_id, report_month ORDER BY total_revenue DESC NULLS LAST),
+           rank() OVER (PARTITION BY category_id, report_month ORDER BY units_sold DESC NULLS LAST)
+    FROM inv"""
+    expected = {(r[0], r[1]): r[2:] for r in con.execute(sql).fetchall()}
+    got = {(r["product_card_id"], r["report_month"]): (r["profit_margin_pct"], r["dept_unit_share_pct"],
+                                                       r["revenue_rank_in_dept"], r["units_rank_in_category"])
+           for r in views.inventory_velocity_view(mart).collect()}
+    assert set(got) == set(expected)
+    for k, row in got.items():
+        assert all(_close(a, b) for a, b in zip(row, expected[k])), (k, row, expected[k])
+
+
+SUPPLIER_STAGING_SQL = """
+WITH confirmed AS (
+  SELECT * FROM order_lines_raw WHERE load_batch_id IN (SELECT batch_id FROM load_ledger WHERE status = 'SUCCESS')),
+typed AS (
+  SELECT id, load_batch_id, ingestion_ts, department_name, market,
+         try_cast(try_cast(trim(order_item_id) AS DECIMAL(38,18)) AS BIGINT) AS item,
+         try_cast(trim(order_item_id) AS DECIMAL(38,18)) AS item_w,
+         try_cast(trim(department_id) AS DECIMAL(38,18)) AS dept_w,
+         try_cast(trim(order_id) AS DECIMAL(38,18)) AS order_w,
+         try_cast(trim(late_delivery_risk) AS DECIMAL(38,18)) AS late_w,
+         try_cast(try_cast(trim(order_profit_per_order) AS DECIMAL(38,18)) AS DECIMAL(12,2)) AS profit,
+         try_cast(try_cast(trim(sales) AS DECIMAL(38,18)) AS DECIMAL(12,2)) AS sales
+  FROM confirmed),
+lines AS (
+  SELECT *, CASE WHEN dept_w = floor(dept_w) THEN CAST(dept_w AS BIGINT) END AS dept,
+         CASE WHEN order_w = floor(order_w) THEN CAST(order_w AS BIGINT) END AS order_id,
+         CASE WHEN late_w = floor(late_w) THEN CAST(late_w AS INTEGER) END AS late,
+         row_number() OVER (PARTITION BY load_batch_id, CASE WHEN item_w = floor(item_w) THEN item END
+                            ORDER BY ingestion_ts DESC NULLS FIRST, id DESC) AS rn
+  FROM typed),
+agg AS (
+  SELECT load_batch_id, dept, max(department_name) AS name, max(market) AS mkt, count(DISTINCT order_id) AS total,
+         count(DISTINCT CASE WHEN late = 1 THEN order_id END) AS late_orders,
+         coalesce(avg(CASE WHEN sales <> 0 THEN CAST(profit AS DOUBLE) / CAST(sales AS DOUBLE) END), 0) AS margin
+  FROM lines WHERE rn = 1 AND dept IS NOT NULL GROUP BY load_batch_id, dept),
+scored AS (
+  SELECT *, 1 - late_orders / greatest(total, 1) AS rate,
+         coalesce(total / nullif(max(total) OVER (PARTITION BY load_batch_id), 0), 0) AS vol
+  FROM agg)
+SELECT load_batch_id, dept, name, mkt, total, round(rate, 4), round(margin, 4),
+       round(0.5 * rate + 0.3 * margin + 0.2 * vol, 2),
+       CASE WHEN round(0.5 * rate + 0.3 * margin + 0.2 * vol, 4) >= 0.80 THEN 'platinum'
+            WHEN round(0.5 * rate + 0.3 * margin + 0.2 * vol, 4) >= 0.65 THEN 'gold'
+            WHEN round(0.5 * rate + 0.3 * margin + 0.2 * vol, 4) >= 0.50 THEN 'silver' ELSE 'bronze' END
+FROM scored
+"""
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_supplier_staging_matches_formula(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables")
+    con = duckdb.connect()
+    for name in ("order_lines_raw", "load_ledger"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/{name}.parquet')")
+    expected = {(r[0], r[1]): r for r in con.execute(SUPPLIER_STAGING_SQL).fetchall()}
+    got = {(r["load_batch_id"], r["supplier_id"]): r for r in q.stage_suppliers(spark, path).collect()}
+    assert set(got) == set(expected)
+    for k, row in got.items():
+        other = expected[k]
+        fields = (row["supplier_name"], row["supplier_market"], row["total_orders"], row["on_time_rate"],
+                  row["avg_profit_margin"], row["composite_score"], row["performance_tier"])
+        assert all(_close(a, b) for a, b in zip(fields, other[2:])), (k, fields, other)
