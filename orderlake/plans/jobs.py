@@ -43,6 +43,11 @@ class StepLog:
     failed: bool = False
 
     def step(self, task_id: str, fn, batch_id: str | None = None):
+        """Run ``fn`` (returning ``(result, (read, written, rejected, dq_rate))``) and log it.
+
+        ``batch_id`` may also be a callable evaluated after the step, for ids
+        known only then (a trained model's version).
+        """
         start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         t0 = time.perf_counter()
         if self.failed:
@@ -55,6 +60,8 @@ class StepLog:
             result, counts, status, error = None, (0, 0, 0, None), "failed", str(exc)[:500]
             self.failed = True
         end = start + dt.timedelta(seconds=time.perf_counter() - t0)
+        if callable(batch_id):
+            batch_id = batch_id() if status == "success" else None
         self._add(task_id, start, end, status, counts, batch_id, error)
         return result
 
@@ -306,7 +313,7 @@ def late_model_job(spark: SparkSession, data_dir: str, out_dir: str, retrain_thr
         state["model"], state["features"] = model, features
         return None, (state["rows"], n_train, 0, None)
 
-    log.step("train_model", train_or_load)
+    log.step("train_model", train_or_load, batch_id=lambda: state["model"].version)
 
     def score_step():
         scores = late_risk_model.score(state["model"], state["features"])
