@@ -24,6 +24,8 @@ REFERENCE_SQL_FILES = {
     "duplicate_feed_lines": _ROOT / "plans" / "sql" / "duplicate_feed_lines.sql",
     "late_arrival_months": _ROOT / "plans" / "sql" / "late_arrival_months.sql",
     "build_dim_date": _ROOT / "plans" / "sql" / "build_dim_date.sql",
+    "seed_dim_shipping_mode": _ROOT / "plans" / "sql" / "seed_dim_shipping_mode.sql",
+    "stage_batches": _ROOT / "plans" / "sql" / "stage_batches.sql",
     "run_health_report": _ROOT / "plans" / "sql" / "run_health_report.sql",
     "task_duration_stats": _ROOT / "plans" / "sql" / "task_duration_stats.sql",
     "sla_breaches": _ROOT / "plans" / "sql" / "sla_breaches.sql",
