@@ -29,17 +29,26 @@ LANDING_SCHEMA = T.StructType([
 ])
 
 
+# Columns of Spark's binary file source.
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType()),
+])
+
+
 class LandingStream:
     """A restartable stream from a landing folder into raw-line and ledger folders under ``out_dir``."""
 
     def __init__(self, spark: SparkSession, source_dir: str, ledger: DataFrame, out_dir: str,
-                 glob: str = "*.parquet", files_per_trigger: int | None = None):
+                 glob: str = "*.parquet", files_per_trigger: int | None = None, csv_folder: bool = False):
+        """``source_dir`` holds landing-table Parquet files, or with ``csv_folder`` the CSV files themselves."""
         self.spark = spark
         self.source_dir = source_dir
         self.ledger = ledger
         self.out_dir = out_dir.rstrip("/")
         self.glob = glob
         self.files_per_trigger = files_per_trigger
+        self.csv_folder = csv_folder
 
     @property
     def raw_dir(self) -> str:
@@ -78,11 +87,16 @@ class LandingStream:
 
     def run_available(self) -> None:
         """Consume every file currently in the landing folder, then stop."""
-        reader = (self.spark.readStream.schema(LANDING_SCHEMA).option("pathGlobFilter", self.glob)
-                  .option("recursiveFileLookup", "true"))
+        reader = self.spark.readStream.option("pathGlobFilter", self.glob).option("recursiveFileLookup", "true")
         if self.files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.files_per_trigger)
-        stream = reader.parquet(self.source_dir)
+        if self.csv_folder:
+            # Each arriving CSV file is one row: name, bytes, size and modification time as arrival.
+            stream = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(self.source_dir).select(
+                F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"), "content",
+                F.col("length").alias("size_bytes"), F.col("modificationTime").alias("arrived_at"))
+        else:
+            stream = reader.schema(LANDING_SCHEMA).parquet(self.source_dir)
         query = (stream.writeStream.foreachBatch(lambda df, epoch: self._land_epoch(df, epoch))
                  .option("checkpointLocation", self.checkpoint_dir).trigger(availableNow=True).start())
         query.awaitTermination()

@@ -49,3 +49,22 @@ def test_restart_lands_each_file_once(spark, tmp_path):
     assert got.select(*cols).exceptAll(expected.select(*cols)).count() == 0
     assert expected.select(*cols).exceptAll(got.select(*cols)).count() == 0
     assert got.where(F.col("source_file") == "done.csv").count() == 0
+
+
+def test_csv_folder_stream_lands_new_files_once(spark, tmp_path):
+    # Made-up landing folder of CSV files arriving in two waves.
+    folder = tmp_path / "incoming"
+    folder.mkdir()
+    (folder / "a.csv").write_bytes(_content([1, 2]))
+    (folder / "b.csv").write_bytes(_content([3]))
+    ledger = spark.createDataFrame([], "id long, batch_id string, source_file string, rows_loaded long, "
+                                       "start_ts timestamp, end_ts timestamp, duration_seconds int, status string, "
+                                       "error_message string, created_at timestamp")
+    out = str(tmp_path / "out")
+    stream = LandingStream(spark, str(folder), ledger, out, glob="*.csv", csv_folder=True)
+    stream.run_available()
+    assert stream.landed().count() == 3
+    (folder / "c.csv").write_bytes(_content([4, 5]))
+    stream.run_available()
+    got = sorted((r["source_file"], r["row_number"], r["order_id"]) for r in stream.landed().collect())
+    assert got == [("a.csv", 1, "1"), ("a.csv", 2, "2"), ("b.csv", 1, "3"), ("c.csv", 1, "4"), ("c.csv", 2, "5")]
