@@ -79,6 +79,17 @@ class StepLog:
         return spark.createDataFrame(self.rows, AUDIT_SCHEMA)
 
 
+def _store_audit(audit: DataFrame, path: str, run_id: str) -> DataFrame:
+    """Append the run's audit rows; a failure to store them never fails the job."""
+    try:
+        write_snapshot(audit, path, run_id)
+    except Exception as exc:
+        import logging
+
+        logging.getLogger(__name__).warning("could not store audit rows under %s: %s", path, exc)
+    return audit
+
+
 def _new_run_id() -> str:
     """Run ids sort in start order (microseconds), with a random suffix against collisions."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:6]
@@ -119,9 +130,7 @@ def backfill_marts_job(spark: SparkSession, data_dir: str, out_dir: str, start_d
     for name in marts.MART_NAMES:
         log.step(name, lambda n=name: (None, (0, replace_months(wh, n, months, f"{out_dir}/marts/{n}", run_id), 0,
                                                 None)))
-    audit = log.frame(spark)
-    write_snapshot(audit, f"{out_dir}/task_runs", run_id)
-    return audit
+    return _store_audit(log.frame(spark), f"{out_dir}/task_runs", run_id)
 
 
 def daily_run(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.date | None = None,
@@ -266,9 +275,7 @@ def daily_run(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.dat
         log.step("load_warehouse", warehouse_step)
         log.step("load_marts", marts_step)
     log.step("log_final_run", lambda: (None, (0, 0, 0, None)))
-    audit = log.frame(spark)
-    audit.write.mode("overwrite").parquet(_snapshot(f"{out_dir}/task_runs", run_id))
-    return audit
+    return _store_audit(log.frame(spark), f"{out_dir}/task_runs", run_id)
 
 
 def late_model_job(spark: SparkSession, data_dir: str, out_dir: str, retrain_threshold: int = 500,
@@ -323,6 +330,4 @@ def late_model_job(spark: SparkSession, data_dir: str, out_dir: str, retrain_thr
         return None, (state["rows"], scores.count(), 0, None)
 
     log.step("score_orders", score_step)
-    audit = log.frame(spark)
-    audit.write.mode("overwrite").parquet(_snapshot(f"{out_dir}/task_runs", run_id))
-    return audit
+    return _store_audit(log.frame(spark), f"{out_dir}/task_runs", run_id)
