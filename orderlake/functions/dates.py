@@ -19,7 +19,3 @@ def key_to_date(key: Column) -> Column:
 def month_of_key(key: Column) -> Column:
     """First day of the month of a ``yyyymmdd`` key."""
     return F.make_date((key / 10000).cast("int"), ((key / 100) % 100).cast("int"), F.lit(1))
-
-
-def month_start(d: Column) -> Column:
-    return F.trunc(d, "month")

@@ -30,7 +30,3 @@ def ratio(num: Column, den: Column) -> Column:
 def exact_avg(c: Column) -> Column:
     """Mean of the non-NULL values as a decimal (Spark's ``avg`` of integers is a double)."""
     return ratio(F.sum(c), F.count(c))
-
-
-def round_half_even(c: Column, scale: int) -> Column:
-    return F.bround(c, scale)

@@ -13,8 +13,3 @@ FOLDED = "UNICODE_CI_AI_RTRIM"
 def folded(c: Column | str) -> Column:
     """The column under the folding collation, for grouping and equality."""
     return F.collate(F.col(c) if isinstance(c, str) else c, FOLDED)
-
-
-def plain(c: Column) -> Column:
-    """Back to the default binary string type, for output."""
-    return c.cast("string")

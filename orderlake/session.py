@@ -72,16 +72,6 @@ def materialize(df: DataFrame, name: str = "layer") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder below the shared folder."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local folders can be listed in tests."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when a table folder exists on the session's file system."""
     jvm = spark.sparkContext._jvm
@@ -90,5 +80,4 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["DEFAULT_CONF", "build_session", "shared_dir", "materialize", "new_work_dir", "path_exists",
-           "local_path"]
+__all__ = ["DEFAULT_CONF", "build_session", "shared_dir", "materialize", "path_exists"]
