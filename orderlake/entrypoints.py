@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderlake.plans import audit, dimension_checks, late_risk_model, marts, quality, reports, staging, views
 from orderlake.plans.layers import FeedLayers, feed_layers
 from orderlake.plans.warehouse import Warehouse
-from orderlake.session import materialize, shared_dir
+from orderlake.session import is_directory, materialize, shared_dir
 from orderlake.sources import landing, ledger
 from orderlake.sources.tables import read_table
 from orderlake.streaming.landing_stream import LandingStream
@@ -86,8 +86,10 @@ def stream_land_feed(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Land the landing table as a file stream (restartable), then return every landed record."""
     target = out_dir or f"{shared_dir(spark)}/landing-stream-{hashlib.md5(data_dir.encode()).hexdigest()[:10]}-" \
                         f"{dt.datetime.now().strftime('%H%M%S%f')}"
-    stream = LandingStream(spark, data_dir, read_table(spark, data_dir, "load_ledger"), target,
-                           glob="landing_files.parquet")
+    table = f"{data_dir.rstrip('/')}/landing_files.parquet"
+    # The landing table is one Parquet file or a folder of part files.
+    source, glob = (table, "*.parquet") if is_directory(spark, table) else (data_dir, "landing_files.parquet")
+    stream = LandingStream(spark, source, read_table(spark, data_dir, "load_ledger"), target, glob=glob)
     stream.run_available()
     return stream.landed()
 

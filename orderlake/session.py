@@ -80,4 +80,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["DEFAULT_CONF", "build_session", "shared_dir", "materialize", "path_exists"]
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder (a table written by Spark) rather than a single file."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+__all__ = ["DEFAULT_CONF", "build_session", "shared_dir", "materialize", "path_exists", "is_directory"]
