@@ -215,18 +215,23 @@ def feed_type_rejects(lines: DataFrame) -> DataFrame:
 
 def duplicate_feed_lines(lines: DataFrame) -> DataFrame:
     """Order lines landed more than once across confirmed batches, and whether copies disagree."""
-    keyed = lines.withColumn("order_item_id", to_long(F.col("order_item_id").cast("string"))).where(
-        F.col("order_item_id").isNotNull())
-    # Compare the 53 feed fields as one fingerprint; the separator and the NULL
-    # marker cannot occur inside text values.
-    fingerprint = F.md5(F.to_json(F.struct(*[F.col(f) for f in FEED_FIELDS])))
+    # The typed id groups the copies; the fingerprint below compares the original text.
+    keyed = lines.withColumn("_item_key", to_long(F.col("order_item_id").cast("string"))).where(
+        F.col("_item_key").isNotNull())
+    # Copies differ when their fingerprints over the 53 feed fields differ. Each
+    # field enters as (is NULL, text), so NULL differs from empty text and a NULL
+    # cannot trade places with a value; min against max needs no distinct count.
+    parts = []
+    for f in FEED_FIELDS:
+        parts += [F.col(f).isNull(), F.coalesce(F.col(f), F.lit(""))]
+    fingerprint = F.xxhash64(*parts)
     order = F.struct(F.col("ingestion_ts").isNull(), F.col("ingestion_ts"), F.col("id"))
-    agg = keyed.groupBy("order_item_id").agg(
+    agg = keyed.groupBy(F.col("_item_key").alias("order_item_id")).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("load_batch_id").alias("batches"),
         F.min_by("load_batch_id", order).alias("first_batch_id"),
         F.max_by("load_batch_id", order).alias("last_batch_id"),
-        (F.count_distinct(fingerprint) > 1).alias("differs"),
+        (F.min(fingerprint) != F.max(fingerprint)).alias("differs"),
     )
     return agg.where(F.col("copies") >= 2).select(
         "order_item_id", F.col("copies").cast("long"), F.col("batches").cast("long"),
