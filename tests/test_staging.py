@@ -25,3 +25,51 @@ def test_duplicate_lines_detect_differences_field_by_field(spark):
            for r in duplicate_feed_lines(lines).collect()}
     assert got == {10: (2, 2, "b1", "b2", False), 11: (2, 2, "b1", "b2", True), 12: (2, 1, "b1", "b1", True),
                    14: (2, 2, "b1", "b2", True)}
+
+
+def test_order_delay_flag_and_margin(spark):
+    from decimal import Decimal
+
+    from orderlake.plans.staging import stage_orders, typed_lines
+
+    rows = [_line(1, "b", "1", 1, order_id="101", days_for_shipping_real="5", days_for_shipment_scheduled="4",
+                  sales="100", order_profit_per_order="20"),
+            _line(2, "b", "2", 1, order_id="102", days_for_shipping_real="3", days_for_shipment_scheduled="3",
+                  sales="200", order_profit_per_order="-10"),
+            _line(3, "b", "3", 1, order_id="103", days_for_shipping_real="7", days_for_shipment_scheduled="5",
+                  sales="0", order_profit_per_order="0"),
+            _line(4, "b", "4", 1, order_id="104", days_for_shipping_real=None, days_for_shipment_scheduled="3",
+                  sales="50", order_profit_per_order="5"),
+            _line(5, "b", "5", 2, order_id="101.0", days_for_shipping_real="9", days_for_shipment_scheduled="1",
+                  sales="1", order_profit_per_order="1")]
+    got = {r["order_id"]: (r["delivery_delay_days"], r["is_late_flag"], r["profit_margin_pct"])
+           for r in stage_orders(typed_lines(spark.createDataFrame(rows, SCHEMA))).collect()}
+    # Order 101 keeps its first line (earliest landing time); zero sales gives no margin.
+    assert got == {101: (1, 1, Decimal("0.2000")), 102: (0, 0, Decimal("-0.0500")), 103: (2, 1, None),
+                   104: (None, None, Decimal("0.1000"))}
+
+
+def test_typing_rejects_count_present_values_only(spark):
+    from orderlake.plans.staging import feed_type_rejects
+
+    rows = [_line(1, "b", "3.0", 1, order_item_quantity="3.0", sales="NaN", order_date="2/30/2016 10:00"),
+            _line(2, "b", "x", 1, order_item_quantity="3.5", sales="", order_date="1/5/2016 7:05"),
+            _line(3, "b", None, 1)]
+    got = {r["column_name"]: (r["values_present"], r["values_rejected"])
+           for r in feed_type_rejects(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got["order_item_id"] == (2, 1)
+    assert got["order_item_quantity"] == (2, 1)
+    assert got["sales"] == (2, 2)
+    assert got["order_date"] == (2, 1)
+    assert got["latitude"] == (0, 0)
+    assert len(got) == 27
+
+
+def test_supplier_tiers_at_their_boundaries(spark):
+    from pyspark.sql import functions as F
+
+    from orderlake.plans.staging import performance_tier
+
+    df = spark.createDataFrame([(0.4999,), (0.5,), (0.6499,), (0.65,), (0.7999,), (0.8,), (None,)], "s double")
+    got = [r[0] for r in df.select(performance_tier(F.col("s").cast("decimal(8,4)"))).collect()]
+    assert got == ["bronze", "silver", "silver", "gold", "gold", "platinum", None]
