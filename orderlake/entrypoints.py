@@ -406,6 +406,12 @@ def supplier_tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.supplier_tier_changes(warehouse(spark, data_dir).dim_supplier)
 
 
+def customer_churn_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active, retained and churned customers per month and segment."""
+    wh = warehouse(spark, data_dir)
+    return reports.customer_churn_months(wh.fct_orders, wh.dim_customer)
+
+
 def top_score_movers(spark: SparkSession, data_dir: str, month: dt.date | None = None, k: int = 10) -> DataFrame:
     return reports.top_score_movers(supplier_scorecard(spark, data_dir), month, k)
 

@@ -280,3 +280,30 @@ def supplier_tier_changes(suppliers: DataFrame) -> DataFrame:
         "previous_tier", F.col("performance_tier").alias("new_tier"), "previous_score",
         F.col("composite_score").alias("new_score"), "previous_on_time_rate",
         F.col("on_time_rate").alias("new_on_time_rate"), direction.alias("direction"))
+
+
+def customer_churn_months(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per month and customer segment: active customers, how many order again next month, how many not.
+
+    A customer is active in a month with at least one fact order; it is retained
+    when it also orders in the following month and churned otherwise. The data's
+    last month has no following month, so it reports no churn. Each customer's
+    active months are ordered in one window (bounded by the calendar).
+    """
+    months = _month(orders.where(F.col("customer_id").isNotNull())).select("customer_id", "report_month").distinct()
+    last = months.agg(F.max("report_month")).scalar()
+    w = Window.partitionBy("customer_id").orderBy("report_month")
+    flagged = months.withColumn("_next", F.lead("report_month").over(w)).withColumn(
+        "_retained", F.col("_next") == F.add_months(F.col("report_month"), 1))
+    segment = customers.where(F.col("is_current") == 1).groupBy("customer_id").agg(
+        F.max_by("customer_segment", "customer_key").alias("customer_segment"))
+    per = flagged.join(segment, "customer_id", "left").groupBy("report_month", "customer_segment").agg(
+        F.count(F.lit(1)).cast("long").alias("active_customers"),
+        F.count_if(F.col("_retained")).cast("long").alias("retained_customers"))
+    final = F.col("report_month") == last
+    churned = F.when(final, F.lit(None).cast("long")).otherwise(F.col("active_customers") - F.col("retained_customers"))
+    return per.select(
+        "report_month", "customer_segment", "active_customers",
+        F.when(final, F.lit(None).cast("long")).otherwise(F.col("retained_customers")).alias("retained_customers"),
+        churned.alias("churned_customers"),
+        round_to(ratio(churned, F.col("active_customers")), 8, 4).alias("churn_rate"))

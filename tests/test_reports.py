@@ -82,3 +82,29 @@ def test_risk_breakdown_shares(spark):
     assert all(r["high_share_of_month"] == 0.5 for r in rows)
     assert {(r["risk_band"], r["risk_driver"]): r["orders"] for r in rows} == {("High", "a"): 2, ("Low", "b"): 1,
                                                                                ("Low", "c"): 1}
+
+
+def test_customer_churn_months_matches_brute_force(spark):
+    import random
+
+    rng = random.Random(5)
+    rows, key = [], 0
+    for cust in range(1, 30):
+        for m in range(1, 13):
+            if rng.random() < 0.4:
+                key += 1
+                rows.append((key, cust, 20170000 + m * 100 + 1))
+    orders = spark.createDataFrame(rows, "order_id long, customer_id long, order_date_key int")
+    dims = spark.createDataFrame([(c, c, "Consumer" if c % 2 else "Corporate", 1) for c in range(1, 30)],
+                                 "customer_key long, customer_id long, customer_segment string, is_current int")
+    got = {(r["report_month"].month, r["customer_segment"]): (r["active_customers"], r["churned_customers"])
+           for r in reports.customer_churn_months(orders, dims).collect()}
+    active = {(c, k // 100 % 100) for _, c, k in rows}
+    last = max(m for _, m in active)
+    expected = {}
+    for c, m in active:
+        seg = "Consumer" if c % 2 else "Corporate"
+        a, ch = expected.get((m, seg), (0, 0))
+        expected[(m, seg)] = (a + 1, ch + (0 if (c, m + 1) in active else 1))
+    expected = {k: (a, None if k[0] == last else ch) for k, (a, ch) in expected.items()}
+    assert got == expected
