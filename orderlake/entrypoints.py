@@ -97,26 +97,32 @@ def stream_land_feed(spark: SparkSession, data_dir: str, out_dir: str | None = N
 # --- staging -------------------------------------------------------------------------------
 
 def stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged orders: one per batch and order id from its first line, with delay, late flag and margin."""
     return _layers(spark, data_dir).stg_orders
 
 
 def stage_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged order lines: the latest copy of each line per batch, typed, with line profit."""
     return _layers(spark, data_dir).stg_order_items
 
 
 def stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged customers: each customer's latest attributes per batch with a change fingerprint."""
     return _layers(spark, data_dir).stg_customers
 
 
 def stage_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged products: each product's latest catalogue attributes per batch."""
     return _layers(spark, data_dir).stg_products
 
 
 def stage_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged suppliers: departments scored per batch on on-time rate, margin and volume, with a tier."""
     return _layers(spark, data_dir).stg_suppliers
 
 
 def stage_suppliers_literal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier staging with the earlier formulas, kept for parity with earlier reports."""
     return staging.stage_suppliers_literal(_layers(spark, data_dir).typed)
 
 
@@ -132,14 +138,17 @@ def stage_batches(spark: SparkSession, data_dir: str, batches: list[str] | None
 
 
 def feed_type_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch and typed field: values present and values lost to typing."""
     return staging.feed_type_rejects(_layers(spark, data_dir).lines)
 
 
 def duplicate_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines landed more than once, with the batches holding them and whether copies differ."""
     return staging.duplicate_feed_lines(_layers(spark, data_dir).lines)
 
 
 def late_arrival_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report months each batch touches, flagging months no earlier batch had."""
     layers = _layers(spark, data_dir)
     return staging.late_arrival_months(layers.stg_orders, layers.batches)
 
@@ -157,14 +166,17 @@ def _rule_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result of every data-quality rule on every confirmed batch."""
     return _rule_results(spark, data_dir)
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch: rules passed and failed, failures by severity, share passed."""
     return quality.quality_summary(_rule_results(spark, data_dir), _layers(spark, data_dir).batch_ids())
 
 
 def publishable_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality gate: which batches may reach the warehouse and marts."""
     return quality.publishable_batches(quality_summary(spark, data_dir))
 
 
@@ -172,20 +184,24 @@ def publishable_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_dim_date(spark: SparkSession, data_dir: str, start_date: dt.date | None = None,
                    end_date: dt.date | None = None) -> DataFrame:
+    """The calendar dimension over the reporting range widened to every order and shipping date."""
     from orderlake.plans.warehouse import CALENDAR_END, CALENDAR_START, build_dim_date as build
 
     return build(_layers(spark, data_dir).stg_orders, start_date or CALENDAR_START, end_date or CALENDAR_END)
 
 
 def seed_dim_shipping_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shipping-mode dimension with stable keys."""
     return warehouse(spark, data_dir).dim_shipping_mode
 
 
 def load_dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Destination places (case-, accent- and trailing-space-insensitive) with mean coordinates."""
     return warehouse(spark, data_dir).dim_geography
 
 
 def load_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type 1 product dimension after every confirmed batch."""
     return warehouse(spark, data_dir).dim_product
 
 
@@ -212,35 +228,43 @@ def merge_dim_customer(spark: SparkSession, data_dir: str, batch_id: str | None
 
 
 def replay_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versioned customer dimension after merging every confirmed batch in ledger order."""
     return warehouse(spark, data_dir).dim_customer
 
 
 def merge_dim_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versioned supplier dimension built from every batch's supplier scores."""
     return warehouse(spark, data_dir).dim_supplier
 
 
 def customer_dimension_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose version history breaks the dimension's rules."""
     return dimension_checks.customer_dimension_integrity(read_table(spark, data_dir, "customer_versions"))
 
 
 def as_of_customer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order with the customer version in effect on its order date."""
     wh = warehouse(spark, data_dir)
     return dimension_checks.as_of_customer_lookup(wh.orders, wh.dim_customer)
 
 
 def load_fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order fact: first loadable row of each order, with dimension keys."""
     return warehouse(spark, data_dir).fct_orders
 
 
 def load_fct_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order-line fact: first loadable row of each line, with product and supplier keys."""
     return warehouse(spark, data_dir).fct_order_items
 
 
 def load_fct_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shipment fact: one per order with geography, mode and delivery outcome."""
     return warehouse(spark, data_dir).fct_shipments
 
 
 def fact_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch and fact table: staged rows written, already loaded, or rejected by reason."""
     return warehouse(spark, data_dir).fact_load_rejects()
 
 
@@ -297,34 +321,42 @@ def _mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def mart_supplier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly supplier performance mart over all months with fact orders."""
     return _mart(spark, data_dir, "mart_supplier_performance")
 
 
 def mart_route_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly route efficiency mart per mode and destination."""
     return _mart(spark, data_dir, "mart_route_efficiency_keys").select(*marts.ROUTE_COLUMNS)
 
 
 def mart_customer_segment_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly customer value mart with RFM quintile scores."""
     return _mart(spark, data_dir, "mart_customer_segment_value")
 
 
 def mart_inventory_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly product velocity mart with category turnover and tier."""
     return _mart(spark, data_dir, "mart_inventory_velocity")
 
 
 def mart_late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-order late-delivery features and outcome (predictions empty until scored)."""
     return _mart(spark, data_dir, "mart_late_delivery_risk")
 
 
 def mart_supplier_performance_literal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier mart with the earlier formulas, kept for parity with earlier reports."""
     return marts.mart_supplier_performance_literal(warehouse(spark, data_dir))
 
 
 def mart_customer_segment_value_literal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM mart per customer version with lifetime totals, kept for parity."""
     return marts.mart_customer_segment_value_literal(warehouse(spark, data_dir))
 
 
 def mart_late_delivery_risk_literal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk-mart features as earlier reports filled them (mode column = delivery status)."""
     return marts.mart_late_delivery_risk_literal(warehouse(spark, data_dir))
 
 
@@ -354,24 +386,29 @@ def backfill_marts(spark: SparkSession, data_dir: str, start_date: dt.date | Non
 # --- views ---------------------------------------------------------------------------------
 
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked monthly supplier scorecard with colour, previous score, change and trend."""
     return _cached(spark, ("scorecard", data_dir), lambda: materialize(
         views.supplier_scorecard(mart_supplier_performance(spark, data_dir))))
 
 
 def route_efficiency_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled monthly routes with late rate, its rank and profit per order."""
     return _cached(spark, ("routes", data_dir), lambda: materialize(views.route_efficiency_view(
         warehouse(spark, data_dir), _mart(spark, data_dir, "mart_route_efficiency_keys"))))
 
 
 def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named RFM segment, priority and lifetime-value band per customer-month."""
     return views.customer_rfm_segments(mart_customer_segment_value(spark, data_dir))
 
 
 def inventory_velocity_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product velocity with margin, share of department units, ranks and colour."""
     return views.inventory_velocity_view(mart_inventory_velocity(spark, data_dir))
 
 
 def late_delivery_risk_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operational risk list: band, driver, colour and days overdue per order."""
     return _cached(spark, ("live", data_dir), lambda: materialize(
         views.late_delivery_risk_live(mart_late_delivery_risk(spark, data_dir))))
 
@@ -379,20 +416,24 @@ def late_delivery_risk_live(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reports -------------------------------------------------------------------------------
 
 def executive_kpis(spark: SparkSession, data_dir: str, months: list[dt.date] | None = None) -> DataFrame:
+    """Headline supplier and risk numbers for the executive dashboard."""
     return reports.executive_kpis(supplier_scorecard(spark, data_dir), late_delivery_risk_live(spark, data_dir),
                                   months)
 
 
 def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly volume-weighted rates, high-risk orders and mean supplier score."""
     return reports.dashboard_measures(supplier_scorecard(spark, data_dir), route_efficiency_view(spark, data_dir),
                                       late_delivery_risk_live(spark, data_dir))
 
 
 def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suppliers and mean score per month and tier, platinum first."""
     return reports.tier_distribution(supplier_scorecard(spark, data_dir))
 
 
 def top_supplier_trend(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Score history of the latest month's best suppliers."""
     return reports.top_supplier_trend(supplier_scorecard(spark, data_dir), k)
 
 
@@ -413,63 +454,76 @@ def customer_churn_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_score_movers(spark: SparkSession, data_dir: str, month: dt.date | None = None, k: int = 10) -> DataFrame:
+    """Suppliers whose score changed most in a month."""
     return reports.top_score_movers(supplier_scorecard(spark, data_dir), month, k)
 
 
 def late_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly share of late shipments over all routes."""
     return reports.late_rate_trend(route_efficiency_view(spark, data_dir))
 
 
 def riskiest_routes(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The routes with the highest late rate in each month."""
     return reports.riskiest_routes(route_efficiency_view(spark, data_dir), k)
 
 
 def route_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mode x region x month delivery comparison with mean route efficiency."""
     return reports.route_comparison(warehouse(spark, data_dir), route_efficiency_view(spark, data_dir))
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, revenue, orders and late rate per RFM and customer segment."""
     return reports.segment_summary(customer_rfm_segments(spark, data_dir),
                                    mart_customer_segment_value(spark, data_dir))
 
 
 def risk_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean predicted risk by mode, region and month beside observed route late rates."""
     return reports.risk_heatmap(late_delivery_risk_live(spark, data_dir), mart_late_delivery_risk(spark, data_dir),
                                 route_efficiency_view(spark, data_dir))
 
 
 def risk_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per month, risk band and driver with shares of the month."""
     return reports.risk_breakdown(late_delivery_risk_live(spark, data_dir))
 
 
 def at_risk_orders(spark: SparkSession, data_dir: str, month: dt.date | None = None,
                    shipping_mode: str | None = None, order_region: str | None = None,
                    supplier_id: int | None = None) -> DataFrame:
+    """High-risk orders, optionally filtered by month, mode, region or supplier."""
     return reports.at_risk_orders(late_delivery_risk_live(spark, data_dir), mart_late_delivery_risk(spark, data_dir),
                                   warehouse(spark, data_dir).fct_order_items, month, shipping_mode, order_region,
                                   supplier_id)
 
 
 def risk_score_histogram(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Scored orders in equal-width score bins."""
     return reports.risk_score_histogram(scored_risk_mart(spark, data_dir), n)
 
 
 def risk_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row summary of the scored risk mart."""
     return reports.risk_score_summary(scored_risk_mart(spark, data_dir))
 
 
 # --- late-delivery model ---------------------------------------------------------------------
 
 def late_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model feature rows from the risk mart, shared by training and scoring."""
     return late_risk_model.late_model_features(mart_late_delivery_risk(spark, data_dir))
 
 
 def stratified_holdout_split(spark: SparkSession, data_dir: str, test_fraction: float = 0.20,
                              seed: int = 42) -> DataFrame:
+    """Exact seeded 80/20 split of trainable orders within each class."""
     return late_risk_model.stratified_holdout_split(late_model_features(spark, data_dir), test_fraction, seed)
 
 
 def model_data_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Version tag of the labelled training data."""
     out = late_risk_model.model_data_fingerprint(late_model_features(spark, data_dir))
     if out.first()["rows"] == 0:
         raise ValueError("no labelled rows to fingerprint")
@@ -520,6 +574,7 @@ def scored_risk_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrain_decision(spark: SparkSession, data_dir: str, model_exists: bool = True) -> DataFrame:
+    """Whether each model job should retrain given the mart size and its last training."""
     rows = mart_late_delivery_risk(spark, data_dir).count()
     return audit.retrain_decision(read_table(spark, data_dir, "task_runs"), rows, model_exists)
 
@@ -550,18 +605,22 @@ def _job_dir(spark: SparkSession, name: str) -> str:
 # --- run audit -----------------------------------------------------------------------------
 
 def run_health_report(spark: SparkSession, data_dir: str, k: int = 20, dag_id: str | None = None) -> DataFrame:
+    """The most recent job-step audit rows."""
     return audit.run_health_report(read_table(spark, data_dir, "task_runs"), k, dag_id)
 
 
 def task_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly runs, outcomes and durations per job and task."""
     return audit.task_duration_stats(read_table(spark, data_dir, "task_runs"))
 
 
 def sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steps and daily runs that exceeded their time budgets."""
     return audit.sla_breaches(read_table(spark, data_dir, "task_runs"))
 
 
 def daily_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each daily run's true final status from its steps' last attempts."""
     return audit.daily_run_outcomes(read_table(spark, data_dir, "task_runs"))
 
 
