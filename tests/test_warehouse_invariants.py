@@ -129,3 +129,25 @@ def test_continuing_from_earlier_batches_equals_a_full_build(spark, data_root):
     ra = full.fact_load_rejects().where(F.col("load_batch_id") == ordered[-1])
     rb = step.fact_load_rejects()
     assert ra.exceptAll(rb).count() == 0 and rb.exceptAll(ra).count() == 0
+
+
+def test_merge_adds_one_version_per_new_or_changed_customer(spark, data_root):
+    import os
+
+    path = os.path.join(data_root, "sf0.01")
+    changes = q.classify_customer_changes(spark, path)
+    merged = q.merge_dim_customer(spark, path)
+    initial = q._layers(spark, path).table("customer_versions")
+    layers = q._layers(spark, path)
+    latest = layers.batches.orderBy(F.col("batch_seq").desc()).first()
+    current_from = initial.where("is_current = 1").groupBy("customer_id").agg(F.max("effective_from").alias("f0"))
+    changed = changes.where("change = 'changed'").join(current_from, "customer_id").where(
+        F.col("f0") < F.lit(latest["effective_date"])).count()
+    new = changes.where("change = 'new'").count()
+    assert merged.count() == initial.count() + new + changed
+    untouched = changes.where("change = 'unchanged'").select("customer_id").union(
+        initial.select("customer_id").subtract(changes.select("customer_id")))
+    cols = initial.columns
+    before = initial.join(untouched, "customer_id", "left_semi").select(*cols)
+    after = merged.join(untouched, "customer_id", "left_semi").select(*cols)
+    assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
