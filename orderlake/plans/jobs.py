@@ -1,10 +1,12 @@
-"""The daily load job and the late-delivery model job, end to end.
+"""The daily load, month backfill and late-delivery model jobs, end to end.
 
 Each job composes the library's steps, writes its tables under an output
 folder and returns its run-audit rows (one per step, in the ``task_runs``
-layout). Tables are written as new snapshots (``.../<table>/run=<run id>``)
-rather than overwritten in place, so a job never overwrites what it reads and
-a failed run leaves the previous snapshot intact.
+layout). Staged tables replace only the partitions of the batches staged,
+facts are appended insert-if-absent, and dimensions and marts are written as
+new snapshots (``.../<table>/run=<run id>``) rather than overwritten in place,
+so a job never overwrites what it reads and a failed run leaves the previous
+snapshot intact.
 """
 
 from __future__ import annotations
