@@ -2,14 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import simhash
+from orderlake.llm import language_id, packing, repeated_text, simhash
 from orderlake.sources.tables import read_table
 
 
+def _vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def _remainder(divisor: int) -> Column:
+    """A document's fixed place in one of ``divisor`` folds."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are nearly the same text, by fingerprints of three-word shingles."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled documents outside the held-out third."""
+    docs = read_table(spark, data_dir, "documents")
+    model = language_id.train(docs.where(_remainder(3) != 1), _vocabulary("piece_bpe_32k.model"))
+    return language_id.identify(docs.select("doc_id", (_remainder(3) == 1).alias("held_out"), "text"), model).drop("text")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 400 bytes found elsewhere, and a checksum of what remains."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeated_text.remove_repeats(docs).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_removed", "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), _vocabulary("word_bpe_49k.json"))

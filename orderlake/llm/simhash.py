@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.components import connected_components
-from orderlake.llm.text import utf8, word_blocks
+from orderlake.llm.text import blocks, utf8
 from orderlake.session import materialize
 
 SEED = 42
@@ -33,8 +33,8 @@ def simhash(text: bytes, shingle_words: int) -> int:
     """
     ones, total, carried = np.zeros(64, np.int64), 0, []
     digest = xxhash.xxh64_intdigest
-    for block in word_blocks(text):
-        words = carried + block
+    for block in blocks(text):
+        words = carried + block.lower().split()
         starts = range(len(words) - shingle_words + 1)
         if starts:
             hashes = np.fromiter((digest(b" ".join(words[i:i + shingle_words]), SEED) for i in starts), "<u8", len(starts))

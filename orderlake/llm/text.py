@@ -1,4 +1,4 @@
-"""Words of whole texts, read in blocks so that very long texts stay cheap."""
+"""Whole texts as UTF-8 bytes, read in blocks so that very long texts stay cheap."""
 
 from __future__ import annotations
 
@@ -15,13 +15,13 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [value or b"" for value in column.cast(pa.large_binary()).to_pylist()]
 
 
-def word_blocks(text: bytes, size: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
-    """Lower-cased (A-Z) words between ASCII white space, about ``size`` bytes of text at a time."""
+def blocks(text: bytes, size: int = BLOCK_BYTES) -> Iterator[bytes]:
+    """The text in stretches of about ``size`` bytes, cut at ASCII white space only."""
     start = 0
     while len(text) - start > size:
         end = start + size
         while end < len(text) and text[end] not in SPACE:
             end += 1
-        yield text[start:end].lower().split()
+        yield text[start:end]
         start = end
-    yield text[start:].lower().split()
+    yield text[start:]

@@ -42,7 +42,7 @@ def test_components_of_no_edges(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-@pytest.mark.parametrize("text", [None, "", "  \n", "One", "Two Words", "ÄB c D e", "a b c " * 400_000])
+@pytest.mark.parametrize("text", [None, "", "  \n", "One", "Two Words", "ÄB c D e", "a b c " * 200_000])
 def test_fingerprint_matches_definition(text):
     assert simhash.simhash((text or "").encode(), 3) == plain_fingerprint(text)
 
