@@ -1,20 +1,33 @@
-"""Corpus queries over a data folder, each ``(spark, data_dir) -> DataFrame``."""
+"""Corpus queries over a data folder, each ``(spark, data_dir) -> DataFrame``.
+
+The folder holds ``documents``, ``benchmark`` and ``embeddings`` as Parquet tables.
+Public tokenizer files come from the folder in the environment variable TOKENIZER_DIR.
+"""
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import language_id, packing, repeated_text, simhash
+from orderlake.llm import (
+    bloom_lm, decontamination, language_id, lattice_dedup, packing, pii, repeated_text, sharding, simhash, token_rollup)
+from orderlake.session import shared_dir
 from orderlake.sources.tables import read_table
 
 
-def _vocabulary(name: str) -> str:
+def vocabulary(name: str) -> str:
+    """Path of a public tokenizer's file."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _new_folder(spark: SparkSession, name: str) -> str:
+    """A folder of its own for one run, in storage that all workers share."""
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def _remainder(divisor: int) -> Column:
     """A document's fixed place in one of ``divisor`` folds."""
     return F.crc32(F.col("doc_id").cast("string")) % divisor
@@ -29,10 +42,21 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from the labelled documents outside the held-out third."""
     docs = read_table(spark, data_dir, "documents")
-    model = language_id.train(docs.where(_remainder(3) != 1), _vocabulary("piece_bpe_32k.model"))
+    model = language_id.train(docs.where(_remainder(3) != 1), vocabulary("piece_bpe_32k.model"))
     return language_id.identify(docs.select("doc_id", (_remainder(3) == 1).alias("held_out"), "text"), model).drop("text")
 
 
+def leaked_test_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, in any order of their passages, and how much of each item."""
+    found = decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", F.inline("leaks")).withColumn("coverage", F.col("matched") / F.col("words"))
+
+
+def documents_with_surrogates(spark: SparkSession, data_dir: str, key: bytes = b"change me") -> DataFrame:
+    """Every document's text with personal data and secrets replaced. Pass a ``key`` of your own to keep surrogates untraceable."""
+    return pii.replace_entities(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 400 bytes found elsewhere, and a checksum of what remains."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -41,6 +65,32 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents, characters and tokens by source and language, from a rollup into which all documents are committed."""
+    rollup = token_rollup.TokenRollup(spark, _new_folder(spark, "rollup"))
+    counts = token_rollup.count_tokens(read_table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.tiktoken"), "byte_bpe_50k")
+    rollup.commit("documents", token_rollup.inserted(counts))
+    return rollup.totals()
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which embeddings with the same label point almost the same way, and which one of each group to keep."""
+    return lattice_dedup.near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
-    return packing.pack_documents(read_table(spark, data_dir, "documents"), _vocabulary("word_bpe_49k.json"))
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), vocabulary("word_bpe_49k.json"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A shard from 0 to 39 for every document, so that shards have nearly equal bytes, and its place there."""
+    found = sharding.shard_documents(read_table(spark, data_dir, "documents"), _new_folder(spark, "shard-map"), shards=40)
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("position").alias("slot"),
+                        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document's text is under a word-pair model learned outside the held-out fifth."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", (_remainder(5) == 1).alias("held_out"), "text")
+    return bloom_lm.score(docs, bloom_lm.train(docs.where("NOT held_out")))
