@@ -8,7 +8,10 @@ the open window it fills best.
 from __future__ import annotations
 
 import math
+import re
+import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -22,36 +25,73 @@ from orderlake.session import materialize
 
 #: Pieces that one task places together; more leave less padding and need more memory.
 GROUP_PIECES = 50_000
-CACHE_BYTES = 150_000_000
+#: Memory for words' ids in each worker.
+CACHE_BYTES = 200_000_000
 
 
-class WordIds:
-    """Token ids of texts whose tokens never cross white space, remembered word by word."""
+#: Latin words with closing punctuation (no apostrophe). The tokenizer splits them there and ignores case.
+PLAIN_WORD = re.compile(r"([a-zà-öø-ÿA-ZÀ-ÖØ-Þ]+)([!-&(-/:;=-@[-^`{-~]*)")
+#: Characters by which the vocabulary writes the bytes that are no visible Latin-1 character.
+BYTE_LETTERS = {byte: 162 + byte for byte in range(127, 161)} | {173: 323}
+
+
+class WordIds(dict):
+    """Token ids of words as little-endian unsigned 32-bit numbers, worked out when first asked for.
+
+    Tokens must not cross white space, so a text's ids are those of its words. The
+    common kind of word goes straight to the vocabulary's merges, which is
+    several times faster than the whole tokenizer and gives the same ids.
+    """
 
     def __init__(self, definition: str):
+        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[bytes, bytes] = {}
+        self._merges = self._tokenizer.model
+        self._parts: dict[str, bytes] = {}
         self._held = 0
 
     def encode(self, text: bytes) -> bytes:
-        """Ids of a whole UTF-8 text as little-endian unsigned 32-bit numbers."""
+        """Ids of a whole UTF-8 text."""
         out = []
         for block in blocks(text):
-            words = block.split()
-            new = list(set(words).difference(self._known))
-            if new:
-                self._learn(new)
-            out.append(b"".join(map(self._known.__getitem__, words)))
+            out.append(b"".join(map(self.__getitem__, block.split())))
             if self._held > CACHE_BYTES:
-                self._known, self._held = {}, 0
+                self.clear()
+                self._parts.clear()
+                self._held = 0
         return b"".join(out)
 
-    def _learn(self, words: list[bytes]) -> None:
-        found = self._tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)
-        for word, encoding in zip(words, found):
-            ids = np.array(encoding.ids, "<u4").tobytes()
-            self._known[word] = ids
-            self._held += len(word) + len(ids) + 200
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        plain = PLAIN_WORD.fullmatch(text)
+        if plain:
+            letters, rest = plain[1].lower(), plain[2]
+            ids = self._parts.get(letters) or self._letters(letters)
+            if rest:
+                ids += self._parts.get(rest) or self._whole(rest)
+        else:
+            ids = self._whole(text)
+        self[word] = ids
+        self._held += len(word) + len(ids) + 200
+        return ids
+
+    def _letters(self, text: str) -> bytes:
+        written = text if text.isascii() else text.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return self._keep(text, [token.id for token in self._merges.tokenize(written)])
+
+    def _whole(self, text: str) -> bytes:
+        return self._keep(text, self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _keep(self, text: str, ids: list[int]) -> bytes:
+        self._parts[text] = found = struct.pack(f"<{len(ids)}I", *ids)
+        self._held += 2 * len(text) + 200
+        return found
+
+
+@lru_cache(maxsize=1)
+def _word_ids(definition: str) -> WordIds:
+    """The worker's own store of words, kept from one task to the next."""
+    return WordIds(definition)
 
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, window: int = 2048, end_id: int = 1) -> DataFrame:
@@ -68,7 +108,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, window: int = 2048, end_
     size, end = 4 * window, np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(definition.value)
+        words = _word_ids(definition.value)
         for batch in batches:
             rows: list[tuple] = []
             held = 0

@@ -41,7 +41,7 @@ def test_ids_word_by_word_equal_whole_text():
         definition = file.read()
     words, whole = packing.WordIds(definition), Tokenizer.from_str(definition)
     texts = ["", " ", "It's THE end of\tÉté été ΣΑΣ, ok?!", "a\x1cb \x85 c", "日本語 テキスト 12345 <|endoftext|> x",
-             "́ lone accent", "I'll we'd 'TIS " * 9]
+             "́ lone accent", "I'll we'd 'TIS " * 9, "Straße, ÀÉÎõü÷× ÿß! naïve-ish «été» x) y| ŒUVRE þð Þ"]
     for text in texts:
         assert np.frombuffer(words.encode(text.encode()), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
