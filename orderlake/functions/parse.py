@@ -40,5 +40,12 @@ def to_decimal(text: Column, precision: int, scale: int) -> Column:
 
 
 def to_business_time(text: Column) -> Column:
-    """Feed time text to a zone-less timestamp, NULL when unparsable."""
-    return F.try_to_timestamp(text, F.lit(FEED_TIME_FORMAT)).cast("timestamp_ntz")
+    """Feed time text to a zone-less timestamp, NULL when unparsable.
+
+    Only the day comes from the parsed instant: hours and minutes are read from the
+    text, since the session's zone may skip or repeat them.
+    """
+    parsed = F.try_to_timestamp(text, F.lit(FEED_TIME_FORMAT))
+    hour, minute = (F.split(text, "[ :]")[i].try_cast("int") for i in (1, 2))
+    return F.when(parsed.isNotNull(), parsed.cast("date").cast("timestamp_ntz") + F.make_dt_interval(
+        F.lit(0), hour, minute, F.lit(0)))

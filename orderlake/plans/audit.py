@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.operators.dedup import keep_one
 
 # Time budgets in seconds per daily step, and for a whole daily run.
 STEP_BUDGETS = {"load_raw": 1800, "run_staging": 2700, "load_warehouse": 3600, "load_marts": 1800}
@@ -63,21 +62,21 @@ def sla_breaches(runs: DataFrame) -> DataFrame:
 
 def daily_run_outcomes(runs: DataFrame) -> DataFrame:
     """True final status of each daily run from its steps' last attempts."""
-    steps = runs.where(F.col("task_id").isin(DAILY_STEPS))
-    attempts = steps.groupBy("dag_id", "run_name", "task_id").agg(F.count(F.lit(1)).alias("_attempts"))
-    last = keep_one(steps, ["dag_id", "run_name", "task_id"],
-                    [F.col("start_ts").desc_nulls_last(), F.col("run_id").desc()])
-    last = last.join(attempts, ["dag_id", "run_name", "task_id"])
-    per_run = last.groupBy("dag_id", "run_name").agg(
-        F.count(F.lit(1)).cast("long").alias("steps"),
-        F.count_if(F.col("status") == "failed").cast("long").alias("failed_steps"),
-        F.count_if(F.col("status") == "skipped").cast("long").alias("skipped_steps"),
-        F.count_if(F.col("_attempts") > 1).cast("long").alias("retried_steps"))
-    span = steps.groupBy("dag_id", "run_name").agg(F.min("start_ts").alias("started"),
-                                                   F.max("end_ts").alias("ended"))
+    same = Window.partitionBy("dag_id", "run_name", "task_id")
+    steps = runs.where(F.col("task_id").isin(DAILY_STEPS)).withColumns({
+        "_attempts": F.count(F.lit(1)).over(same),
+        "_last": F.row_number().over(same.orderBy(F.col("start_ts").desc_nulls_last(), F.col("run_id").desc())) == 1})
+    last = F.col("_last")
+    # One aggregate without joins: runs without a name are a group like any other.
+    per_run = steps.groupBy("dag_id", "run_name").agg(
+        F.count_if(last).cast("long").alias("steps"),
+        F.count_if(last & (F.col("status") == "failed")).cast("long").alias("failed_steps"),
+        F.count_if(last & (F.col("status") == "skipped")).cast("long").alias("skipped_steps"),
+        F.count_if(last & (F.col("_attempts") > 1)).cast("long").alias("retried_steps"),
+        F.min("start_ts").alias("started"), F.max("end_ts").alias("ended"))
     status = (F.when(F.col("failed_steps") > 0, "failed").when(F.col("skipped_steps") > 0, "blocked")
               .when(F.col("steps") < len(DAILY_STEPS), "incomplete").otherwise("success"))
-    return per_run.join(span, ["dag_id", "run_name"]).select(
+    return per_run.select(
         "dag_id", "run_name", "steps", "failed_steps", "skipped_steps", "retried_steps", status.alias("status"),
         "started", "ended")
 

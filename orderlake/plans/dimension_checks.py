@@ -17,10 +17,12 @@ FAR_FUTURE = dt.date(9999, 12, 31)
 def customer_dimension_integrity(versions: DataFrame) -> DataFrame:
     """Customers whose history breaks the dimension's rules, one row per customer and problem."""
     to = F.coalesce(F.col("effective_to"), F.lit(FAR_FUTURE))
+    # An interval that ends before it starts covers no day.
+    to = F.when(F.col("effective_from") <= to, to)
     earlier = Window.partitionBy("customer_id").orderBy("effective_from", "customer_key").rowsBetween(
         Window.unboundedPreceding, -1)
     v = versions.withColumns({
-        "_overlap": F.col("effective_from") <= F.max(to).over(earlier),
+        "_overlap": to.isNotNull() & (F.col("effective_from") <= F.max(to).over(earlier)),
         "_open_closed": ((F.col("is_current") == 1) & F.col("effective_to").isNotNull())
         | ((F.col("is_current") == 0) & F.col("effective_to").isNull()),
         "_bad": F.col("effective_to") < F.col("effective_from"),

@@ -117,8 +117,7 @@ def stage_suppliers(typed: DataFrame, items: DataFrame | None = None) -> DataFra
     """
     items = latest_items(typed) if items is None else items
     lines = items.where(F.col("department_id").isNotNull())
-    line_margin = F.when(F.col("sales") != 0, F.try_divide(
-        F.col("order_profit_per_order").cast("decimal(38,10)"), F.col("sales").cast("decimal(38,10)")))
+    line_margin = F.when(F.col("sales") != 0, F.try_divide("order_profit_per_order", "sales"))
     per_supplier = lines.groupBy("load_batch_id", F.col("department_id").alias("supplier_id")).agg(
         F.max("department_name").alias("supplier_name"),
         F.max("market").alias("supplier_market"),
@@ -136,7 +135,7 @@ def stage_suppliers(typed: DataFrame, items: DataFrame | None = None) -> DataFra
     out = scored.withColumns({
         "on_time_rate": round_to(F.col("rate_raw"), 8, 4),
         "avg_profit_margin": round_to(F.col("margin0"), 8, 4),
-        "composite_score": round_to(score_raw, 5, 2),
+        "composite_score": round_to(round_to(score_raw, 8, 4), 5, 2),
         "performance_tier": performance_tier(round_to(score_raw, 8, 4)),
     })
     # Stored decimals print with exactly their scale: 2 places for the score, 4 for the rate.
