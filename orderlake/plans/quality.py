@@ -5,7 +5,7 @@ check type, severity, parameters). The rules are compiled into column
 expressions and evaluated in **one aggregation pass per target table**,
 grouped by batch, instead of one query per rule. Referential rules need a
 join, so each runs as its own anti-join aggregate. A rule that cannot be
-compiled (unknown check type, bad column or expression) yields
+evaluated (unknown check type, bad column, expression or value) yields
 ``rows_checked = 0, rows_failed = 1`` without stopping the others.
 """
 
@@ -13,10 +13,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import folded
+from orderlake.session import materialize
 
 CHECK_TYPES = {"not_null", "unique", "range", "accepted_values", "row_count", "referential", "custom", "regex"}
 
@@ -87,7 +90,27 @@ def _compiles(target: DataFrame, expr: Column) -> str | None:
         target.groupBy("load_batch_id").agg(expr.alias("_probe")).schema
         return None
     except Exception as exc:
-        return str(exc).splitlines()[0][:300]
+        return str(exc)
+
+
+def _counted(target: DataFrame, compiled: list[tuple[Rule, Column]]) -> tuple[list[DataFrame], dict[str, str]]:
+    """Failing rows per batch and rule in one pass, and the errors of rules that cannot be evaluated.
+
+    If the pass fails, each half of the rules is tried on its own, so a bad rule
+    costs a few more passes and takes no other rule with it.
+    """
+    aggs = [F.count(F.lit(1)).alias("_rows")] + [e.cast("long").alias(f"_r{i}") for i, (_, e) in enumerate(compiled)]
+    stacked = F.inline(F.array(*[
+        F.struct(F.lit(r.rule_name).alias("rule_name"), F.col("_rows").alias("rows_checked"),
+                 F.col(f"_r{i}").alias("rows_failed")) for i, (r, _) in enumerate(compiled)]))
+    try:
+        return [materialize(target.groupBy("load_batch_id").agg(*aggs).select("load_batch_id", stacked), "rules")], {}
+    except (PySparkException, Py4JError) as exc:
+        if len(compiled) == 1:
+            return [], {compiled[0][0].rule_name: str(exc)}
+    half = len(compiled) // 2
+    (first, errors), (second, more) = _counted(target, compiled[:half]), _counted(target, compiled[half:])
+    return first + second, errors | more
 
 
 def evaluate_rules(rules: list[Rule], targets: dict[str, DataFrame], batch_ids: DataFrame) -> DataFrame:
@@ -120,7 +143,7 @@ def evaluate_rules(rules: list[Rule], targets: dict[str, DataFrame], batch_ids:
         try:
             expr = _failed_expr(rule)
         except Exception as exc:
-            errors[rule.rule_name] = str(exc)[:300]
+            errors[rule.rule_name] = str(exc)
             continue
         problem = _compiles(target, expr)
         if problem:
@@ -129,13 +152,9 @@ def evaluate_rules(rules: list[Rule], targets: dict[str, DataFrame], batch_ids:
         by_table.setdefault(rule.table_name, []).append((rule, expr))
 
     for table, compiled in by_table.items():
-        aggs = [F.count(F.lit(1)).alias("_rows")] + [e.cast("long").alias(f"_r{i}") for i, (_, e) in
-                                                      enumerate(compiled)]
-        wide = targets[table].groupBy("load_batch_id").agg(*aggs)
-        stacked = F.inline(F.array(*[
-            F.struct(F.lit(r.rule_name).alias("rule_name"), F.col("_rows").alias("rows_checked"),
-                     F.col(f"_r{i}").alias("rows_failed")) for i, (r, _) in enumerate(compiled)]))
-        pieces.append(wide.select("load_batch_id", stacked))
+        counted, failed = _counted(targets[table], compiled)
+        pieces += counted
+        errors |= failed
 
     spark = batch_ids.sparkSession
     if not rules:
