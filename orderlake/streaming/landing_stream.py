@@ -73,17 +73,21 @@ class LandingStream:
         earlier = self._stream_ledger(epoch)
         if earlier is not None:
             ledger = ledger.unionByName(earlier.select(*ledger.columns))
-        # Arrival order decides which of two same-named files in one trigger lands.
-        first = keep_one(files, ["file_name"], [F.col("arrived_at").asc_nulls_last()])
+        # Of several files with one name, the first readable one in arrival order lands.
+        readable = files.where(~landing.is_unreadable(F.col("content")))
+        order = [F.col("arrived_at").asc_nulls_last()]
+        first = keep_one(readable, ["file_name"], order).unionByName(
+            keep_one(files.join(readable.select("file_name"), "file_name", "left_anti"), ["file_name"], order))
         landed_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
         max_id = self.spark.createDataFrame([], "id long")
         if path_exists(self.spark, self.raw_dir):
             max_id = self.spark.read.parquet(self.raw_dir).where(F.col("epoch") < epoch).select("id")
         first_id = max_id.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-        raw, new_ledger, _ = landing.land(first, ledger, landed_at, force=False, first_row_id=first_id)
+        raw, new_ledger, quarantined = landing.land(first, ledger, landed_at, force=False, first_row_id=first_id)
         raw.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").parquet(f"{self.raw_dir}/epoch={epoch}")
         new_ledger.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").parquet(
             f"{self.ledger_dir}/epoch={epoch}")
+        quarantined.write.mode("overwrite").parquet(f"{self.out_dir}/quarantine/epoch={epoch}")
 
     def run_available(self) -> None:
         """Consume every file currently in the landing folder, then stop."""
