@@ -14,7 +14,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.plans import audit, dimension_checks, late_risk_model, marts, quality, reports, staging, views
+from orderlake.plans import (
+    audit, dimension_checks, late_risk_model, marts, quality, reconciliation, reports, staging, views)
 from orderlake.plans.layers import FeedLayers, feed_layers
 from orderlake.plans.warehouse import Warehouse
 from orderlake.session import is_directory, materialize, shared_dir
@@ -82,6 +83,19 @@ def land_feed_files(spark: SparkSession, data_dir: str, force: bool = False) ->
         "source_file", F.col("row_number").cast("long"), *landing.FEED_FIELDS)
 
 
+def landing_run(spark: SparkSession, data_dir: str, force: bool = False, out_dir: str | None = None) -> DataFrame:
+    """Land every waiting feed file, storing lines, ledger and quarantine, and report each file's outcome."""
+    from orderlake.plans.jobs import DailyRun
+
+    job = DailyRun(spark, data_dir, out_dir or _job_dir(spark, "landing"))
+    files = read_table(spark, data_dir, "landing_files")
+    job.log.step("load_raw", lambda: job.land(files, force))
+    job.finish()
+    if job.log.failed:
+        raise RuntimeError(job.log.rows[0][-2])
+    return landing.file_outcomes(files, job.out, job.run)
+
+
 def stream_land_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the landing table as a file stream (restartable), then return every landed record."""
     target = out_dir or f"{shared_dir(spark)}/landing-stream-{hashlib.md5(data_dir.encode()).hexdigest()[:10]}-" \
@@ -263,6 +277,23 @@ def load_fct_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse(spark, data_dir).fct_shipments
 
 
+def dimension_merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each batch did to the versioned customer and supplier dimensions."""
+    return warehouse(spark, data_dir).dimension_merge_counts()
+
+
+def stale_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order facts that a later batch has overtaken with another status or delivery outcome."""
+    return reconciliation.stale_order_facts(warehouse(spark, data_dir))
+
+
+def reconcile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly orders, shipments and revenue according to the facts and to each mart."""
+    return reconciliation.reconcile_marts(warehouse(spark, data_dir), {
+        "mart_route_efficiency": mart_route_efficiency(spark, data_dir),
+        **{name: _mart(spark, data_dir, name) for name in marts.MART_NAMES if name != "mart_route_efficiency"}})
+
+
 def fact_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch and fact table: staged rows written, already loaded, or rejected by reason."""
     return warehouse(spark, data_dir).fact_load_rejects()
@@ -363,17 +394,18 @@ def mart_late_delivery_risk_literal(spark: SparkSession, data_dir: str) -> DataF
 def backfill_marts(spark: SparkSession, data_dir: str, start_date: dt.date | None = None,
                    end_date: dt.date | None = None) -> DataFrame:
     """Rows per mart and month of the range after rebuilding those months."""
-    from orderlake.plans.jobs import backfill_marts_job
-    from orderlake.sources.sinks import latest_snapshot
+    from orderlake.plans.jobs import MartStore, backfill_marts_job
 
     wh = warehouse(spark, data_dir)
     start_date, end_date = _default_range(wh.layers, start_date, end_date)
     store = f"{shared_dir(spark)}/marts-{hashlib.md5(data_dir.encode()).hexdigest()[:10]}"
-    backfill_marts_job(spark, data_dir, store, start_date, end_date, wh)
+    failed = backfill_marts_job(spark, data_dir, store, start_date, end_date, wh).where("status <> 'success'").collect()
+    if failed:
+        raise RuntimeError(f"{failed[0]['task_id']} was not rebuilt: {failed[0]['error_message']}")
     months = marts.months_in_range(start_date, end_date)
     counts = None
     for name in marts.MART_NAMES:
-        stored = latest_snapshot(spark, f"{store}/marts/{name}")
+        stored = MartStore(spark, f"{store}/marts").read(name)
         c = stored.where(F.col("report_month").isin(months)).groupBy("report_month").agg(
             F.count(F.lit(1)).alias("rows")).withColumn("mart_name", F.lit(name))
         counts = c if counts is None else counts.unionByName(c)
@@ -407,17 +439,22 @@ def inventory_velocity_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.inventory_velocity_view(mart_inventory_velocity(spark, data_dir))
 
 
-def late_delivery_risk_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Operational risk list: band, driver, colour and days overdue per order."""
+def late_delivery_risk_live(spark: SparkSession, data_dir: str, scored: bool = False) -> DataFrame:
+    """Operational risk list: band, driver, colour and days overdue per order.
+
+    With ``scored``, bands and drivers follow the model's stored scores, else the rules.
+    """
+    if scored:
+        return views.late_delivery_risk_live(_stored_scores(spark, data_dir))
     return _cached(spark, ("live", data_dir), lambda: materialize(
         views.late_delivery_risk_live(mart_late_delivery_risk(spark, data_dir))))
 
 
 # --- reports -------------------------------------------------------------------------------
 
-def executive_kpis(spark: SparkSession, data_dir: str, months: list[dt.date] | None = None) -> DataFrame:
+def executive_kpis(spark: SparkSession, data_dir: str, months: list[dt.date] | None = None, scored: bool = False) -> DataFrame:
     """Headline supplier and risk numbers for the executive dashboard."""
-    return reports.executive_kpis(supplier_scorecard(spark, data_dir), late_delivery_risk_live(spark, data_dir),
+    return reports.executive_kpis(supplier_scorecard(spark, data_dir), late_delivery_risk_live(spark, data_dir, scored),
                                   months)
 
 
@@ -479,22 +516,22 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                    mart_customer_segment_value(spark, data_dir))
 
 
-def risk_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_heatmap(spark: SparkSession, data_dir: str, scored: bool = False) -> DataFrame:
     """Mean predicted risk by mode, region and month beside observed route late rates."""
-    return reports.risk_heatmap(late_delivery_risk_live(spark, data_dir), mart_late_delivery_risk(spark, data_dir),
+    return reports.risk_heatmap(late_delivery_risk_live(spark, data_dir, scored), mart_late_delivery_risk(spark, data_dir),
                                 route_efficiency_view(spark, data_dir))
 
 
-def risk_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_breakdown(spark: SparkSession, data_dir: str, scored: bool = False) -> DataFrame:
     """Orders per month, risk band and driver with shares of the month."""
-    return reports.risk_breakdown(late_delivery_risk_live(spark, data_dir))
+    return reports.risk_breakdown(late_delivery_risk_live(spark, data_dir, scored))
 
 
 def at_risk_orders(spark: SparkSession, data_dir: str, month: dt.date | None = None,
                    shipping_mode: str | None = None, order_region: str | None = None,
-                   supplier_id: int | None = None) -> DataFrame:
+                   supplier_id: int | None = None, scored: bool = False) -> DataFrame:
     """High-risk orders, optionally filtered by month, mode, region or supplier."""
-    return reports.at_risk_orders(late_delivery_risk_live(spark, data_dir), mart_late_delivery_risk(spark, data_dir),
+    return reports.at_risk_orders(late_delivery_risk_live(spark, data_dir, scored), mart_late_delivery_risk(spark, data_dir),
                                   warehouse(spark, data_dir).fct_order_items, month, shipping_mode, order_region,
                                   supplier_id)
 
@@ -586,8 +623,46 @@ def daily_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     from orderlake.plans.jobs import daily_run as run
 
     return run(spark, data_dir, out_dir or _job_dir(spark, "daily-run"), earlier=_layers(spark, data_dir),
-               earlier_results=_rule_results(spark, data_dir),
-               earlier_warehouse=publishable_warehouse(spark, data_dir))
+               earlier_results=_rule_results(spark, data_dir))
+
+
+def replay_daily_runs(spark: SparkSession, data_dir: str, failed_dates: tuple[dt.date, ...] = (),
+                      out_dir: str | None = None) -> DataFrame:
+    """Run the daily job day by day through the landing history; what each run added."""
+    from orderlake.plans.jobs import replay_daily_runs as run
+
+    return run(spark, data_dir, out_dir or _job_dir(spark, "replay"), failed_dates, _layers(spark, data_dir), _rule_results(spark, data_dir))
+
+
+def backfill_run(spark: SparkSession, data_dir: str, start_date: dt.date | None = None, end_date: dt.date | None = None,
+                 out_dir: str | None = None) -> DataFrame:
+    """Reload the warehouse from the newest good batch and rebuild all marts of a range; rows written per step."""
+    from orderlake.plans.jobs import backfill_run as run
+
+    start_date, end_date = _default_range(_layers(spark, data_dir), start_date, end_date)
+    return run(spark, out_dir or _job_dir(spark, "backfill"), publishable_warehouse(spark, data_dir), start_date, end_date)
+
+
+def publish_scored_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every order, store the scores in the risk mart and list orders by the stored scores."""
+    scored = _stored_scores(spark, data_dir)
+    live = views.late_delivery_risk_live(scored).select("order_id", "predicted_risk_score", "risk_band", "risk_driver", "days_overdue")
+    return scored.select("order_id", "report_month", "shipping_mode", "order_region", "model_version").join(live, "order_id").select(
+        "order_id", "report_month", "shipping_mode", "order_region", "predicted_risk_score", "model_version", "risk_band",
+        "risk_driver", "days_overdue")
+
+
+def _stored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk mart as the model job last stored it, running the job if it has not run yet."""
+    from orderlake.sources.sinks import latest_snapshot
+
+    def build():
+        _trained(spark, data_dir)
+        failed = late_model_job(spark, data_dir).where("status = 'failed'").collect()
+        if failed:
+            raise RuntimeError(failed[0]["error_message"])
+        return latest_snapshot(spark, f"{_model_home(spark, data_dir)}/mart_late_delivery_risk")
+    return _cached(spark, ("stored scores", data_dir), build)
 
 
 def late_model_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

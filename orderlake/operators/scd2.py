@@ -51,33 +51,55 @@ def classify_changes(staged: DataFrame, versions: DataFrame, nk: str, key: str)
     }).drop("_cur_key", "_same_key")
 
 
-def replay(initial: DataFrame, incoming: DataFrame, nk: str, key: str, attrs: Sequence[str]) -> DataFrame:
-    """Apply ``incoming`` rows (``nk, seq, eff_date, *attrs, row_hash``) to ``initial`` versions.
+def _current_state(initial: DataFrame, nk: str, key: str) -> DataFrame:
+    """Key and start of each member's current version (largest key if several)."""
+    return initial.where(F.col(CURRENT) == 1).groupBy(nk).agg(
+        F.max_by(F.col(FROM), F.col(key)).alias("_f0"), F.max(key).alias("_cur_key"))
 
-    Returns every version (``key, nk, *attrs, effective_from, effective_to,
-    is_current, row_hash, first_seq, was_current``).
-    """
-    attrs = list(attrs)
-    cur = initial.where(F.col(CURRENT) == 1)
-    cur_state = cur.groupBy(nk).agg(
-        F.max_by(F.col(FROM), F.col(key)).alias("_f0"),
-        F.max(key).alias("_cur_key"))
-    cur_hashes = cur.select(nk, HASH).distinct().withColumn("_match", F.lit(True))
 
-    ev = incoming.join(cur_state, nk, "left").join(cur_hashes, [nk, HASH], "left")
+def _judged(initial: DataFrame, incoming: DataFrame, nk: str, key: str) -> DataFrame:
+    """Incoming rows with ``_accepted`` (not back-dated) and ``_changed`` (differs from the state before it)."""
+    cur_hashes = initial.where(F.col(CURRENT) == 1).select(nk, HASH).distinct().withColumn("_match", F.lit(True))
+    ev = incoming.join(_current_state(initial, nk, key), nk, "left").join(cur_hashes, [nk, HASH], "left")
     has_initial = F.col("_cur_key").isNotNull()
     # Back-dated rows are either unchanged or rejected: both leave the state as is.
-    accepted = ev.where(~has_initial | (F.col("eff_date") >= F.col("_f0")))
+    ev = ev.withColumn("_accepted", F.coalesce(~has_initial | (F.col("eff_date") >= F.col("_f0")), F.lit(False)))
     # Until the first change the state is the set of current versions: a row is
     # unchanged when it matches any of them. From the first change on, the state
     # is the fingerprint of the previous accepted row.
-    by_key = Window.partitionBy(nk)
+    by_key = Window.partitionBy(nk, "_accepted")
     differs = ~has_initial | F.col("_match").isNull()
     first_change = F.min(F.when(differs, F.col("seq"))).over(by_key)
     prev = F.lag(HASH).over(by_key.orderBy("seq"))
     changed = (F.when(first_change.isNull() | (F.col("seq") < first_change), F.lit(False))
                .when(F.col("seq") == first_change, F.lit(True)).otherwise(F.col(HASH) != prev))
-    points = accepted.withColumn("_changed", changed).where("_changed")
+    return ev.withColumn("_changed", F.when(F.col("_accepted"), changed).otherwise(F.col("_match").isNull()))
+
+
+def merge_outcomes(initial: DataFrame, incoming: DataFrame, nk: str, key: str) -> DataFrame:
+    """What each incoming row of a replay did to the dimension: ``seq``, ``outcome``.
+
+    ``inserted_new`` opened a member's first current version, ``closed_old`` replaced the
+    current one, ``amended`` overwrote one that started the same day, ``rejected`` came
+    before its start, and ``unchanged`` rows carry its values.
+    """
+    before = Window.partitionBy(nk, "_accepted").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.last(F.when(F.col("_changed"), F.col("eff_date")), ignorenulls=True).over(before), F.col("_f0"))
+    return _judged(initial, incoming, nk, key).withColumn("_start", start).select("seq", F.when(~F.col("_changed"), "unchanged").when(
+        ~F.col("_accepted"), "rejected").when(F.col("_start").isNull(), "inserted_new").when(
+        F.col("_start") == F.col("eff_date"), "amended").otherwise("closed_old").alias("outcome"))
+
+
+def replay(initial: DataFrame, incoming: DataFrame, nk: str, key: str, attrs: Sequence[str]) -> DataFrame:
+    """Apply ``incoming`` rows (``nk, seq, eff_date, *attrs, row_hash``) to ``initial`` versions.
+
+    Returns every version (``key, nk, *attrs, effective_from, effective_to,
+    is_current, row_hash, first_seq, was_current``).
+    """
+    attrs = list(attrs)
+    events = _judged(initial, incoming, nk, key)
+    points = events.where("_accepted AND _changed")
+    cur_state = _current_state(initial, nk, key)
 
     # Several changes on one date amend the same version: the last one wins.
     per_day = points.groupBy(nk, "eff_date").agg(

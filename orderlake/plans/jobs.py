@@ -1,17 +1,17 @@
 """The daily load, month backfill and late-delivery model jobs, end to end.
 
-Each job composes the library's steps, writes its tables under an output
-folder and returns its run-audit rows (one per step, in the ``task_runs``
-layout). Staged tables replace only the partitions of the batches staged,
-facts are appended insert-if-absent, and dimensions and marts are written as
-new snapshots (``.../<table>/run=<run id>``) rather than overwritten in place,
-so a job never overwrites what it reads and a failed run leaves the previous
-snapshot intact.
+Each job composes the library's steps, writes its tables under an output folder
+and returns its run-audit rows (one per step, in the ``task_runs`` layout).
+Everything a run writes goes to folders of its own, and a short list written last
+makes it count. So a failed run changes nothing that others read, and the
+next run finds its work undone and does it: batches not yet staged, checked or
+applied, and mart months not yet rebuilt.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import time
 import uuid
 from dataclasses import dataclass, field
@@ -20,13 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.plans import late_risk_model, marts, quality, staging
+from orderlake.plans.audit import retrain_decision
 from orderlake.plans.layers import FeedLayers, StagedBatches
-from orderlake.plans.warehouse import WAREHOUSE_TABLES, StoredWarehouse, Warehouse
+from orderlake.plans.warehouse import FACT_TABLES, WAREHOUSE_TABLES, StoredWarehouse, Warehouse
+from orderlake.schemas import RAW_FIELDS
 from orderlake.session import materialize, path_exists
 from orderlake.sources import landing
-from orderlake.sources.sinks import insert_if_absent, latest_snapshot, replace_partitions, write_snapshot
+from orderlake.sources.ledger import SUCCESS, confirmed_batches, newest_success_batch
+from orderlake.sources.sinks import replace_partitions, write_snapshot
 from orderlake.sources.tables import read_table
-from orderlake.schemas import RAW_FIELDS
 
 AUDIT_SCHEMA = ("run_id long, dag_id string, run_name string, task_id string, execution_date date, "
                 "start_ts timestamp, end_ts timestamp, duration_seconds int, status string, rows_read long, "
@@ -43,6 +45,7 @@ class StepLog:
     execution_date: dt.date
     rows: list[tuple] = field(default_factory=list)
     failed: bool = False
+    last_id: int = 0
 
     def step(self, task_id: str, fn, batch_id: str | None = None):
         """Run ``fn`` (returning ``(result, (read, written, rejected, dq_rate))``) and log it.
@@ -59,7 +62,7 @@ class StepLog:
             result, counts = fn()
             status, error = "success", None
         except Exception as exc:
-            result, counts, status, error = None, (0, 0, 0, None), "failed", str(exc)[:500]
+            result, counts, status, error = None, (0, 0, 0, None), "failed", str(exc)
             self.failed = True
         end = start + dt.timedelta(seconds=time.perf_counter() - t0)
         if callable(batch_id):
@@ -67,13 +70,15 @@ class StepLog:
         self._add(task_id, start, end, status, counts, batch_id, error)
         return result
 
-    def skip(self, task_id: str, reason: str | None = None) -> None:
+    def note(self, task_id: str, status: str, reason: str | None = None, batch_id: str | None = None,
+             written: int = 0) -> None:
+        """Log something that took no time of its own: a skipped step, a verdict, one table of a load."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        self._add(task_id, now, now, "skipped", (0, 0, 0, None), None, reason)
+        self._add(task_id, now, now, status, (0, written, 0, None), batch_id, reason)
 
     def _add(self, task_id, start, end, status, counts, batch_id, error):
         read, written, rejected, dq = counts
-        self.rows.append((len(self.rows) + 1, self.dag_id, self.run_name, task_id, self.execution_date, start, end,
+        self.rows.append((self.last_id + len(self.rows) + 1, self.dag_id, self.run_name, task_id, self.execution_date, start, end,
                           int((end - start).total_seconds()), status, int(read), int(written), int(rejected), dq,
                           batch_id, error, end))
 
@@ -81,41 +86,54 @@ class StepLog:
         return spark.createDataFrame(self.rows, AUDIT_SCHEMA)
 
 
-def _store_audit(audit: DataFrame, path: str, run_id: str) -> DataFrame:
+def _last_run_id(spark: SparkSession, path: str, *earlier: DataFrame) -> int:
+    """Largest run id of the log at ``path`` and of ``earlier`` logs."""
+    logs = [*earlier, *([spark.read.parquet(path)] if path_exists(spark, path) else [])]
+    return max((log.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0] for log in logs), default=0)
+
+
+def _store_audit(audit: DataFrame, path: str, run: str) -> DataFrame:
     """Append the run's audit rows; a failure to store them never fails the job."""
     try:
-        write_snapshot(audit, path, run_id)
+        write_snapshot(audit, path, run)
     except Exception as exc:
-        import logging
-
         logging.getLogger(__name__).warning("could not store audit rows under %s: %s", path, exc)
     return audit
 
 
-def _new_run_id() -> str:
-    """Run ids sort in start order (microseconds), with a random suffix against collisions."""
+def _new_run() -> str:
+    """Run names sort in start order (microseconds), with a random suffix against collisions."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:6]
 
 
-def _snapshot(path: str, run_id: str) -> str:
-    return f"{path}/run={run_id}"
+class MartStore:
+    """The five marts under ``path``, each month kept as the run that last rebuilt it left it."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
 
-def replace_months(wh: Warehouse, mart_name: str, months: list[dt.date], path: str, run_id: str) -> int:
-    """Write the next snapshot of a stored mart with ``months`` rebuilt; returns the rows rebuilt.
+    def rebuilt(self, name: str) -> DataFrame:
+        """The run that last rebuilt each month of a mart: ``report_month, run``."""
+        log = f"{self.path}/rebuilt"
+        if not path_exists(self.spark, log):
+            return self.spark.createDataFrame([], "report_month date, run string")
+        return self.spark.read.parquet(log).where(F.col("mart_name") == name).groupBy("report_month").agg(F.max("run").alias("run"))
 
-    Requested months are replaced by their recomputation, so a month that comes
-    out empty is cleared; every other month is carried over unchanged. The new
-    snapshot goes to its own folder, never over the one being read.
-    """
-    spark = wh.spark
-    built = marts.build_mart(wh, mart_name, months)
-    previous = latest_snapshot(spark, path)
-    out = built
-    if previous is not None:
-        out = previous.where(~F.col("report_month").isin(months)).unionByName(built)
-    written = write_snapshot(out, path, run_id, ["report_month"])
-    return spark.read.schema(out.schema).parquet(written).where(F.col("report_month").isin(months)).count()
+    def rebuild(self, wh: Warehouse | StoredWarehouse, name: str, months: list[dt.date], run: str) -> int:
+        """Replace the given months of a mart, clearing those that come out empty; returns the rows written."""
+        built = marts.build_mart(wh, name, months)
+        write_snapshot(built, f"{self.path}/{name}", run, ["report_month"])
+        if not path_exists(self.spark, f"{self.path}/schemas/{name}"):
+            built.limit(0).write.parquet(f"{self.path}/schemas/{name}")
+        self.spark.createDataFrame([(name, m, run) for m in months], "mart_name string, report_month date, run string").coalesce(
+            1).write.mode("append").parquet(f"{self.path}/rebuilt")
+        return self.read(name).where(F.col("report_month").isin(months)).count()
+
+    def read(self, name: str) -> DataFrame:
+        """A mart as of the last rebuild of each month."""
+        schema = self.spark.read.parquet(f"{self.path}/schemas/{name}").schema
+        rows = self.spark.read.schema(schema.add("run", "string")).parquet(f"{self.path}/{name}")
+        return rows.join(F.broadcast(self.rebuilt(name)), ["report_month", "run"], "left_semi").select(schema.names[:-1])
 
 
 def backfill_marts_job(spark: SparkSession, data_dir: str, out_dir: str, start_date: dt.date, end_date: dt.date,
@@ -126,158 +144,288 @@ def backfill_marts_job(spark: SparkSession, data_dir: str, out_dir: str, start_d
     folder). Months outside the range keep their stored rows.
     """
     months = marts.months_in_range(start_date, end_date)
-    run_id = _new_run_id()
-    log = StepLog("orders_backfill", f"backfill__{start_date}__{end_date}__{run_id}", end_date)
+    run = _new_run()
+    log = StepLog("orders_backfill", f"backfill__{start_date}__{end_date}__{run}", end_date,
+                  last_id=_last_run_id(spark, f"{out_dir}/task_runs"))
     wh = wh or Warehouse(FeedLayers(spark, data_dir))
+    store = MartStore(spark, f"{out_dir}/marts")
     for name in marts.MART_NAMES:
-        log.step(name, lambda n=name: (None, (0, replace_months(wh, n, months, f"{out_dir}/marts/{n}", run_id), 0,
-                                                None)))
-    return _store_audit(log.frame(spark), f"{out_dir}/task_runs", run_id)
+        log.step(name, lambda n=name: (None, (0, store.rebuild(wh, n, months, run), 0, None)))
+    return _store_audit(log.frame(spark), f"{out_dir}/task_runs", run)
 
 
-def daily_run(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.date | None = None,
-              force: bool = False, earlier: FeedLayers | None = None,
-              earlier_results: DataFrame | None = None, earlier_warehouse: Warehouse | None = None) -> DataFrame:
-    """Land new files, stage and check the new batches, gate, load the warehouse, rebuild touched months, audit.
+class DailyRun:
+    """One run of the daily job over everything earlier runs left undone.
 
-    Only newly landed batches are typed, staged, checked and loaded.
-    ``earlier`` (the staged layers of the data folder), ``earlier_results``
-    (their rule results) and ``earlier_warehouse`` (the warehouse after the
-    publishable earlier batches) are reused when given; a re-run into the same
-    output folder continues from the tables stored there. New batches extend
-    the dimensions (new keys after existing ones, type 2 replays starting from
-    the stored versions), facts are appended insert-if-absent, and only the
-    months the new batches touch are rebuilt in the marts.
+    ``out_dir`` keeps the state between runs: landed lines and ledger, staged
+    batches, rule results, the warehouse, the marts and the run log. ``data_dir`` holds
+    what was landed before the first run. ``earlier`` may hand over its staged layers
+    and ``earlier_results`` its rule results, if they are already built.
     """
-    run_date = run_date or dt.date.today()
-    run_id = _new_run_id()
-    log = StepLog("orders_daily", f"manual__{run_id}", run_date)
-    landed_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
-    raw0, ledger0 = read_table(spark, data_dir, "order_lines_raw"), read_table(spark, data_dir, "load_ledger")
-    # Lines and ledger rows landed by earlier runs into this output folder count as landed.
-    if path_exists(spark, f"{out_dir}/raw"):
-        raw0 = raw0.unionByName(spark.read.parquet(f"{out_dir}/raw").select(*RAW_FIELDS))
-        ledger0 = ledger0.unionByName(spark.read.parquet(f"{out_dir}/load_ledger").select(*ledger0.columns))
-        earlier, earlier_results, earlier_warehouse = None, None, None
-    if earlier_warehouse is None and StoredWarehouse.exists(spark, f"{out_dir}/warehouse"):
-        earlier_warehouse = StoredWarehouse(spark, f"{out_dir}/warehouse")
-    first_id = raw0.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    state: dict = {}
-
-    def land_step():
-        raw_new, ledger_new, quarantine = landing.land(read_table(spark, data_dir, "landing_files"), ledger0,
-                                                       landed_at, force=force, first_row_id=first_id)
-        # The run's own folders are the stored copies later steps read.
-        raw_path, ledger_path = _snapshot(f"{out_dir}/raw", run_id), _snapshot(f"{out_dir}/load_ledger", run_id)
-        raw_new.write.mode("overwrite").partitionBy("load_batch_id").parquet(raw_path)
-        raw_new = spark.read.schema(raw_new.schema).parquet(raw_path).select(*raw_new.columns)
-        ledger_new.write.mode("overwrite").parquet(ledger_path)
-        ledger_new = spark.read.schema(ledger_new.schema).parquet(ledger_path)
-        quarantine.write.mode("overwrite").parquet(_snapshot(f"{out_dir}/quarantine", run_id))
-        state["new_batches"] = [r[0] for r in ledger_new.where(F.col("status") == "SUCCESS").select(
-            "batch_id").collect()]
-        state["raw_new"], state["ledger_new"] = raw_new, ledger_new
-        return None, (0, raw_new.count(), quarantine.count(), None)
-
-    log.step("load_raw", land_step)
-    old = earlier if earlier is not None else FeedLayers(spark, data_dir, raw=raw0, ledger=ledger0)
-    if "raw_new" in state:
-        new = FeedLayers(spark, data_dir, raw=state["raw_new"].select(*RAW_FIELDS), ledger=state["ledger_new"])
-        layers = StagedBatches(spark, data_dir, [old, new],
-                               ledger0.unionByName(state["ledger_new"].select(*ledger0.columns)))
-    else:
-        new, layers = None, StagedBatches(spark, data_dir, [old], ledger0)
 
-    def stage_step():
-        if new is None:
+    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.date | None = None,
+                 earlier: FeedLayers | None = None, earlier_results: DataFrame | None = None):
+        self.spark, self.data_dir, self.out = spark, data_dir, out_dir.rstrip("/")
+        self.run, self.now = _new_run(), dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+        last_id = _last_run_id(spark, f"{self.out}/task_runs", read_table(spark, data_dir, "task_runs"))
+        self.log = StepLog("orders_daily", f"manual__{self.run}", run_date or dt.date.today(), last_id=last_id)
+        self.earlier = earlier or FeedLayers(spark, data_dir)
+        self.earlier_results = earlier_results
+        self.marts = MartStore(spark, f"{self.out}/marts")
+
+    def _stored(self, name: str) -> DataFrame | None:
+        path = f"{self.out}/{name}"
+        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
+
+    def _ledger(self) -> DataFrame:
+        stored = self._stored("load_ledger")
+        return self.earlier.ledger if stored is None else self.earlier.ledger.unionByName(stored.select(self.earlier.ledger.columns))
+
+    def _raw(self) -> DataFrame:
+        return self.spark.read.schema(self.earlier.raw.schema).parquet(f"{self.out}/raw").select(RAW_FIELDS)
+
+    def land(self, files: DataFrame, force: bool = False) -> tuple:
+        """Land waiting files: lines, quarantine and, last, the ledger rows that confirm them."""
+        stored = self._raw() if path_exists(self.spark, f"{self.out}/raw") else None
+        ids = [df.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0] for df in (self.earlier.raw, stored) if df is not None]
+        lines, ledger, quarantine = landing.land(files, self._ledger(), self.now, force, max(ids))
+        lines.write.partitionBy("load_batch_id").parquet(f"{self.out}/raw/run={self.run}")
+        write_snapshot(quarantine, f"{self.out}/quarantine", self.run)
+        write_snapshot(ledger, f"{self.out}/load_ledger", self.run)
+        landed = self.spark.read.parquet(f"{self.out}/load_ledger").where(F.col("run") == self.run)
+        return None, (0, landed.agg(F.coalesce(F.sum("rows_loaded"), F.lit(0))).first()[0], quarantine.count(), None)
+
+    def _landed_layers(self) -> FeedLayers | None:
+        """Staged tables of the batches that this and earlier runs landed, from the staging store."""
+        if self._stored("load_ledger") is None or self._stored("staged") is None:
+            return None
+        done = self._stored("staged")
+        layers = FeedLayers(self.spark, self.data_dir, ledger=self._stored("load_ledger").join(done, "batch_id", "left_semi"))
+        for name in STAGED_TABLES:
+            schema = self.spark.read.parquet(f"{self.out}/staging_schemas/{name}").schema
+            vars(layers)[name] = self.spark.read.schema(schema).parquet(f"{self.out}/staging/{name}")
+        return layers
+
+    def stage(self) -> tuple:
+        """Type and stage landed batches that are not in the staging store yet."""
+        ledger, done = self._stored("load_ledger"), self._stored("staged")
+        if ledger is None:
             return None, (0, 0, 0, None)
-        staged = new.staged()
-        for name, df in staged.items():
-            # Re-staging a batch replaces exactly that batch's partition.
-            replace_partitions(df.withColumn("staged_at", F.lit(landed_at).cast("timestamp")),
-                               f"{out_dir}/staging/{name}", ["load_batch_id"])
-        counts = staging.staged_counts(staged, new.batch_ids()).agg(F.sum("rows")).first()[0] or 0
-        return None, (new.lines.count(), counts, 0, None)
-
-    log.step("run_staging", stage_step)
-
-    def dq_step():
-        rules = quality.load_rules(layers.table("quality_rules"))
-        parts = []
-        if new is not None:
-            targets = {"stg_orders": new.stg_orders, "stg_order_items": new.stg_order_items,
-                       "stg_customers": new.stg_customers}
-            parts.append(materialize(quality.evaluate_rules(rules, targets, new.batch_ids())))
-        if earlier_results is not None:
-            parts.append(earlier_results)
-        else:
-            targets = {"stg_orders": old.stg_orders, "stg_order_items": old.stg_order_items,
-                       "stg_customers": old.stg_customers}
-            parts.append(materialize(quality.evaluate_rules(rules, targets, old.batch_ids())))
-        results = parts[0]
-        for p in parts[1:]:
-            results = results.unionByName(p)
-        fresh = parts[0] if new is not None else None
-        if fresh is not None:
-            fresh.withColumns({"run_id": F.lit(run_id), "checked_at": F.lit(landed_at).cast("timestamp")}).write.mode(
-                "overwrite").parquet(_snapshot(f"{out_dir}/dq_results", run_id))
-        summary = quality.quality_summary(results, layers.batch_ids())
-        state["gate"] = materialize(quality.publishable_batches(summary))
-        checked = fresh if fresh is not None else results
-        rate = quality.quality_summary(checked, checked.select(F.col("batch_id").alias("load_batch_id"))).agg(
-            F.avg("overall_pass_rate")).first()[0]
-        n = checked.count()
-        return None, (n, n, 0, rate)
-
-    log.step("run_dq_checks", dq_step)
-
-    def warehouse_step():
-        ok = state["gate"].where("publish").select(F.col("batch_id").alias("load_batch_id"))
-        if earlier_warehouse is not None:
-            # Apply only the new publishable batches on top of the earlier state.
-            if new is None:
-                return None, (0, 0, 0, None)
-            wh = Warehouse(new, ok, previous=earlier_warehouse)
-        else:
-            wh = Warehouse(layers, ok)
+        todo = ledger.where(F.col("status") == SUCCESS).select("batch_id").distinct()
+        todo = materialize(todo if done is None else todo.join(done, "batch_id", "left_anti"))
+        if todo.isEmpty():
+            return None, (0, 0, 0, None)
+        new = FeedLayers(self.spark, self.data_dir, raw=self._raw(), ledger=ledger.join(todo, "batch_id", "left_semi"))
+        for name, df in new.staged().items():
+            replace_partitions(df, f"{self.out}/staging/{name}", ["load_batch_id"])
+            if not path_exists(self.spark, f"{self.out}/staging_schemas/{name}"):
+                df.limit(0).write.parquet(f"{self.out}/staging_schemas/{name}")
+        todo.coalesce(1).write.mode("append").parquet(f"{self.out}/staged")
+        rows = staging.staged_counts(new.staged(), new.batch_ids()).agg(F.sum("rows")).first()[0] or 0
+        return None, (new.lines.count(), rows, 0, None)
+
+    def layers(self) -> StagedBatches:
+        """All staged batches: those of the data folder and those landed since."""
+        landed = self._landed_layers()
+        parts = [self.earlier] if landed is None else [self.earlier, landed]
+        ledger = self.earlier.ledger if landed is None else self.earlier.ledger.unionByName(landed.ledger.select(self.earlier.ledger.columns))
+        return StagedBatches(self.spark, self.data_dir, parts, ledger)
+
+    def check(self) -> tuple:
+        """Evaluate the quality rules on batches without stored results and log each new verdict."""
+        stored = self._stored("dq_results")
+        rules = quality.load_rules(read_table(self.spark, self.data_dir, "quality_rules"))
+        fresh = []
+        for part in self.layers().parts:
+            ids = part.batch_ids()
+            if stored is not None:
+                ids = ids.join(stored.select(F.col("batch_id").alias("load_batch_id")), "load_batch_id", "left_anti")
+            ids = materialize(ids)
+            if part is self.earlier and self.earlier_results is not None:
+                fresh.append(self.earlier_results.join(ids.select(F.col("load_batch_id").alias("batch_id")), "batch_id", "left_semi"))
+            elif not ids.isEmpty():
+                targets = {t: part.staged()[t].join(ids, "load_batch_id", "left_semi") for t in ("stg_orders", "stg_order_items", "stg_customers")}
+                fresh.append(quality.evaluate_rules(rules, targets, ids))
+        for i, results in enumerate(fresh):
+            write_snapshot(results.withColumn("checked_at", F.lit(self.now).cast("timestamp")), f"{self.out}/dq_results", f"{self.run}-{i}")
+        if not fresh:
+            return None, (0, 0, 0, None)
+        new = self._stored("dq_results").where(F.col("run").startswith(self.run))
+        summary = materialize(quality.quality_summary(new, new.select(F.col("batch_id").alias("load_batch_id"))))
+        for verdict in quality.publishable_batches(summary).orderBy("batch_id").toLocalIterator():
+            blocked = None if verdict["publish"] else f"blocked by {verdict['blocking_rules']} critical rules"
+            self.log.note("publish_gate", "skipped" if blocked else "success", blocked, verdict["batch_id"])
+        n = new.count()
+        return None, (n, n, 0, summary.agg(F.avg("overall_pass_rate")).first()[0])
+
+    def to_apply(self) -> DataFrame:
+        """Publishable batches that no completed run has applied."""
+        results = self._stored("dq_results")
+        summary = quality.quality_summary(results, results.select(F.col("batch_id").alias("load_batch_id")))
+        ready = quality.publishable_batches(summary).where("publish").select("batch_id")
+        if StoredWarehouse.exists(self.spark, f"{self.out}/warehouse"):
+            ready = ready.join(StoredWarehouse(self.spark, f"{self.out}/warehouse").applied, "batch_id", "left_anti")
+        return ready.select(F.col("batch_id").alias("load_batch_id"))
+
+    def load(self, only: DataFrame | None = None) -> tuple:
+        """Apply waiting batches (or those of them in ``only``) to the stored warehouse, in ledger order."""
+        path = f"{self.out}/warehouse"
+        ready = self.to_apply()
+        ready = materialize(ready if only is None else ready.join(only, "load_batch_id", "left_semi"))
+        if ready.isEmpty():
+            return None, (0, 0, 0, None)
+        before = StoredWarehouse(self.spark, path) if StoredWarehouse.exists(self.spark, path) else None
+        wh = Warehouse(self.layers(), ready, previous=before)
         written = 0
-        fact_keys = {"fct_orders": "order_id", "fct_order_items": "order_item_id", "fct_shipments": "order_id"}
         for name in WAREHOUSE_TABLES:
-            df = wh.table(name)
-            if name in fact_keys:
-                # Facts are insert-if-absent, stored by order year: a re-run appends nothing.
-                written += insert_if_absent(df, f"{out_dir}/warehouse/{name}", [fact_keys[name]],
-                                            partition_cols=["order_year"])
-            else:
-                if name == "dim_product":
-                    df = wh.dim_product_full
-                write_snapshot(df, f"{out_dir}/warehouse/{name}", run_id)
-                written += df.count()
-        state["warehouse"] = wh
-        rejected = wh.fact_load_rejects().where(~F.col("outcome").isin("written", "already_loaded")).agg(
-            F.sum("rows")).first()[0] or 0
+            fact = name in FACT_TABLES
+            table = getattr(wh, f"new_{name}") if fact else wh.dim_product_full if name == "dim_product" else wh.table(name)
+            write_snapshot(table, f"{path}/{name}", self.run, ["order_year"] if fact else [])
+            if before is None:
+                table.limit(0).write.mode("ignore").parquet(f"{path}/schemas/{name}")
+            rows = table.count()
+            self.log.note(f"load_{name}", "success", written=rows)
+            written += rows
+        touched = staging.late_arrival_months(wh.orders, wh.batches).select(F.col("load_batch_id").alias("batch_id"), "report_month")
+        applied = ready.select(F.col("load_batch_id").alias("batch_id")).join(touched, "batch_id", "left")
+        applied.withColumn("run", F.lit(self.run)).coalesce(1).write.mode("append").parquet(f"{path}/applied")
+        rejected = wh.fact_load_rejects().where(~F.col("outcome").isin("written", "already_loaded")).agg(F.sum("rows")).first()[0] or 0
         return None, (wh.orders.count(), written, rejected, None)
 
-    def marts_step():
-        if "warehouse" not in state:
+    def rebuild_marts(self) -> tuple:
+        """Rebuild in each mart the months that were touched since their last rebuild.
+
+        Customer values are totals up to the end of a month, so there all later months follow.
+        """
+        if not StoredWarehouse.exists(self.spark, f"{self.out}/warehouse"):
             return None, (0, 0, 0, None)
-        wh = state["warehouse"]
-        touched = staging.late_arrival_months(wh.orders, wh.batches).where(
-            F.col("load_batch_id").isin(state.get("new_batches") or [""]))
-        months = [r[0] for r in touched.select("report_month").distinct().collect()]
-        written = sum(replace_months(wh, name, months, f"{out_dir}/marts/{name}", run_id)
-                      for name in marts.MART_NAMES) if months else 0
+        wh = StoredWarehouse(self.spark, f"{self.out}/warehouse")
+        touched = wh.applied.where("report_month IS NOT NULL").groupBy("report_month").agg(F.max("run").alias("touched"))
+        written = 0
+        for name in marts.MART_NAMES:
+            stale = touched.join(self.marts.rebuilt(name), "report_month", "left").where("run IS NULL OR run < touched")
+            months = sorted(r["report_month"] for r in stale.select("report_month").collect())
+            if months and name == "mart_customer_segment_value":
+                months = sorted(r["report_month"] for r in touched.where(F.col("report_month") >= months[0]).collect())
+            if months:
+                written += self.marts.rebuild(wh, name, months, self.run)
         return None, (0, written, 0, None)
 
-    gate_blocked = not log.failed and "gate" in state and state["gate"].where("publish").limit(1).count() == 0
-    if gate_blocked:
-        log.skip("load_warehouse", "every batch is blocked by the quality gate")
-        log.skip("load_marts", "every batch is blocked by the quality gate")
+    def finish(self) -> DataFrame:
+        self.log.note("log_final_run", "failed" if self.log.failed else "success")
+        return _store_audit(self.log.frame(self.spark), f"{self.out}/task_runs", self.run)
+
+
+STAGED_TABLES = ["stg_orders", "stg_order_items", "stg_customers", "stg_products", "stg_suppliers"]
+
+
+def daily_run(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.date | None = None,
+              force: bool = False, earlier: FeedLayers | None = None, earlier_results: DataFrame | None = None) -> DataFrame:
+    """Land new files, stage and check the new batches, gate, load the warehouse, rebuild touched months, audit.
+
+    Every step also takes up what earlier runs into ``out_dir`` left undone. A
+    batch that the quality gate blocks waits until its stored results pass.
+    """
+    job = DailyRun(spark, data_dir, out_dir, run_date, earlier, earlier_results)
+    job.log.step("load_raw", lambda: job.land(read_table(spark, data_dir, "landing_files"), force))
+    job.log.step("run_staging", job.stage)
+    job.log.step("run_dq_checks", job.check)
+    if not job.log.failed and job.to_apply().isEmpty() and not StoredWarehouse.exists(spark, f"{job.out}/warehouse"):
+        job.log.note("load_warehouse", "skipped", "every batch is blocked by the quality gate")
+        job.log.note("load_marts", "skipped", "every batch is blocked by the quality gate")
     else:
-        log.step("load_warehouse", warehouse_step)
-        log.step("load_marts", marts_step)
-    log.step("log_final_run", lambda: (None, (0, 0, 0, None)))
-    return _store_audit(log.frame(spark), f"{out_dir}/task_runs", run_id)
+        job.log.step("load_warehouse", job.load)
+        job.log.step("load_marts", job.rebuild_marts)
+    return job.finish()
+
+
+def replay_daily_runs(spark: SparkSession, data_dir: str, out_dir: str, failed_dates: tuple[dt.date, ...] = (),
+                      earlier: FeedLayers | None = None, earlier_results: DataFrame | None = None) -> DataFrame:
+    """Run the daily job once for each day on which a batch was first loaded, oldest first.
+
+    Every run applies the publishable batches up to its day that are still waiting and
+    rebuilds the marts' touched months. Runs on ``failed_dates`` stop before the
+    warehouse; the next one catches up. Returns what each run added.
+    """
+    layers = earlier or FeedLayers(spark, data_dir)
+    days = [r[0] for r in layers.batches.select("effective_date").distinct().orderBy(F.col("effective_date").asc_nulls_first()).collect()]
+    rows = []
+    for day in days:
+        job = DailyRun(spark, data_dir, out_dir, day, layers, earlier_results)
+        job.log.step("run_dq_checks", job.check)
+        due = layers.batches.where("effective_date IS NULL" if day is None else F.col("effective_date").isNull() | (F.col("effective_date") <= day))
+        waiting = job.to_apply()
+        own = layers.batches.where(F.col("effective_date").eqNullSafe(F.lit(day)))
+        passed = quality.publishable_batches(quality.quality_summary(job._stored("dq_results"), layers.batch_ids())).where("publish")
+        blocked = own.join(passed, "batch_id", "left_anti").count()
+        if day in failed_dates:
+            job.log.note("load_warehouse", "failed", "stopped before the warehouse step")
+            job.log.failed = True
+        else:
+            job.log.step("load_warehouse", lambda: job.load(due.select(F.col("batch_id").alias("load_batch_id"))))
+            job.log.step("load_marts", job.rebuild_marts)
+        job.finish()
+        if job.log.failed and day not in failed_dates:
+            raise RuntimeError(f"the run of {day} failed: {[r[-2] for r in job.log.rows if r[8] == 'failed']}")
+        rows.append((day, job.run, blocked))
+    runs = spark.createDataFrame(rows, "run_date date, run string, batches_blocked long")
+    if not StoredWarehouse.exists(spark, f"{out_dir}/warehouse"):
+        applied = spark.createDataFrame([], "run string, batch_id string, report_month date")
+        added = {f: spark.createDataFrame([], "load_batch_id string") for f in FACT_TABLES}
+    else:
+        wh = StoredWarehouse(spark, f"{out_dir}/warehouse")
+        applied, added = wh.applied, {f: getattr(wh, f) for f in FACT_TABLES}
+    found = runs.join(applied.groupBy("run").agg(F.count_distinct("batch_id").alias("batches_applied"),
+                                                 F.count_distinct("report_month").alias("months_rebuilt")), "run", "left")
+    run_of = applied.select("run", F.col("batch_id").alias("load_batch_id")).distinct()
+    for fact, name in zip(FACT_TABLES, ("orders_added", "lines_added", "shipments_added")):
+        found = found.join(added[fact].join(run_of, "load_batch_id").groupBy("run").agg(F.count("*").alias(name)), "run", "left")
+    names = ["batches_applied", "batches_blocked", "orders_added", "lines_added", "shipments_added", "months_rebuilt"]
+    return found.select("run_date", *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in names])
+
+
+def backfill_run(spark: SparkSession, out_dir: str, base: Warehouse, start_date: dt.date, end_date: dt.date) -> DataFrame:
+    """Apply the newest good batch on top of ``base``, then rebuild every mart for the months of a range.
+
+    Changes to customers and suppliers are dated ``end_date``. The warehouse tables and
+    marts are stored under ``out_dir``. Returns one row per step: the warehouse, then each month.
+    """
+    months, run = marts.months_in_range(start_date, end_date), _new_run()
+    newest = newest_success_batch(base.layers.ledger).select(F.col("batch_id").alias("load_batch_id"))
+    if newest.isEmpty():
+        raise ValueError("the ledger has no successful load")
+    log = StepLog("orders_backfill", f"backfill__{start_date}__{end_date}__{run}", end_date,
+                  last_id=_last_run_id(spark, f"{out_dir}/task_runs"))
+    wh = Warehouse(base.layers, newest, effective_date=end_date, previous=base)
+    store = MartStore(spark, f"{out_dir}/marts")
+
+    def warehouse_step():
+        for name in WAREHOUSE_TABLES:
+            write_snapshot(wh.table(name), f"{out_dir}/warehouse/{name}", run, ["order_year"] if name in FACT_TABLES else [])
+        return None, (0, wh.new_fct_orders.count() + wh.new_fct_order_items.count(), 0, None)
+
+    def marts_step(part: list[dt.date]):
+        return None, (0, sum(store.rebuild(wh, name, part, run) for name in marts.MART_NAMES), 0, None)
+
+    log.step("backfill_warehouse", warehouse_step)
+    steps = [("backfill_warehouse", None, log.rows[-1][8], log.rows[-1][10])]
+    log.step("backfill_marts", lambda: marts_step(months))
+    if log.rows[-1][8] == "success":
+        built = None
+        for name in marts.MART_NAMES:
+            rows = store.read(name).groupBy("report_month").agg(F.count("*").alias("rows"))
+            built = rows if built is None else built.unionByName(rows)
+        sizes = {r["report_month"]: r["rows"] for r in built.groupBy("report_month").agg(F.sum("rows").alias("rows")).collect()}
+        steps += [("backfill_marts", month, "success", sizes.get(month, 0)) for month in months]
+    else:
+        # One month's failure leaves the others to be built on their own.
+        for month in months:
+            log.failed, run = steps[0][2] == "failed", _new_run()
+            log.step("backfill_marts", lambda m=month: marts_step([m]))
+            steps.append(("backfill_marts", month, "success" if log.rows[-1][8] == "success" else "failed", log.rows[-1][10]))
+    log.note("backfill_summary", "failed" if any(s[2] == "failed" for s in steps) else "success", written=sum(s[3] for s in steps))
+    _store_audit(log.frame(spark), f"{out_dir}/task_runs", run)
+    return spark.createDataFrame(steps, "task_id string, report_month date, status string, rows_written long")
 
 
 def late_model_job(spark: SparkSession, data_dir: str, out_dir: str, retrain_threshold: int = 500,
@@ -285,12 +433,12 @@ def late_model_job(spark: SparkSession, data_dir: str, out_dir: str, retrain_thr
     """Check the risk mart, retrain or load the model, score every order, audit each step.
 
     ``risk_mart`` is the current late-delivery risk mart; by default it is built
-    from the data folder.
+    from the data folder. Whether to retrain follows from this job's own log under ``out_dir``.
     """
-    from orderlake.plans.audit import retrain_decision
-
-    run_id = _new_run_id()
-    log = StepLog("late_delivery_model", f"manual__{run_id}", dt.date.today())
+    run = _new_run()
+    log_path = f"{out_dir}/task_runs"
+    log = StepLog("late_delivery_model", f"manual__{run}", dt.date.today(),
+                  last_id=_last_run_id(spark, log_path, read_table(spark, data_dir, "task_runs")))
     state: dict = {}
 
     def check():
@@ -307,10 +455,14 @@ def late_model_job(spark: SparkSession, data_dir: str, out_dir: str, retrain_thr
 
     def train_or_load():
         features = materialize(late_risk_model.late_model_features(state["mart"]))
-        exists = path_exists(spark, f"{model_path}/meta")
-        decision = retrain_decision(read_table(spark, data_dir, "task_runs"), state["rows"], exists,
-                                    retrain_threshold)
-        retrain = (not exists) or decision.agg(F.max(F.col("retrain").cast("int"))).first()[0] == 1
+        retrain = not path_exists(spark, f"{model_path}/meta")
+        if not retrain and not path_exists(spark, log_path):
+            # A model saved outside this job counts if it was trained on the same data.
+            current = late_risk_model.model_data_fingerprint(features).first()["model_version"]
+            retrain = late_risk_model.TrainedModel.load(model_path).version != current
+        elif not retrain:
+            decision = retrain_decision(spark.read.parquet(log_path), state["rows"], True, retrain_threshold)
+            retrain = decision.where("retrain").count() > 0
         if retrain:
             split = materialize(late_risk_model.stratified_holdout_split(features))
             version = late_risk_model.model_data_fingerprint(features).first()["model_version"]
@@ -326,10 +478,8 @@ def late_model_job(spark: SparkSession, data_dir: str, out_dir: str, retrain_thr
 
     def score_step():
         scores = late_risk_model.score(state["model"], state["features"])
-        scored = late_risk_model.apply_scores(state["mart"], scores)
-        scored.write.mode("overwrite").partitionBy("report_month").parquet(
-            _snapshot(f"{out_dir}/mart_late_delivery_risk", run_id))
+        write_snapshot(late_risk_model.apply_scores(state["mart"], scores), f"{out_dir}/mart_late_delivery_risk", run, ["report_month"])
         return None, (state["rows"], scores.count(), 0, None)
 
     log.step("score_orders", score_step)
-    return _store_audit(log.frame(spark), f"{out_dir}/task_runs", run_id)
+    return _store_audit(log.frame(spark), log_path, run)

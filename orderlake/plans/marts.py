@@ -27,12 +27,25 @@ MART_NAMES = ["mart_supplier_performance", "mart_route_efficiency", "mart_custom
 
 
 def in_months(df: DataFrame, months: Sequence[dt.date] | None) -> DataFrame:
-    """Keep rows of the requested report months (all when ``months`` is None)."""
+    """Keep rows of the requested report months (all when ``months`` is None).
+
+    Facts are also filtered on their stored year and date key, so that the scan
+    skips other years' partitions and row groups.
+    """
     if months is None:
         return df
+    if months and "order_date_key" in df.columns:
+        df = df.where(F.col("order_date_key").between(_first_key(min(months)), _first_key(max(months)) + 30))
+    if months and "order_year" in df.columns:
+        df = df.where(F.col("order_year").isin(sorted({m.year for m in months})))
     return df.where(F.col("report_month").isin([F.lit(m) for m in months]))
 
 
+def _first_key(month: dt.date) -> int:
+    """Date key of a month's first day; adding 30 gives one at or after its last day."""
+    return month.year * 10_000 + month.month * 100 + 1
+
+
 def months_in_range(start: dt.date, end: dt.date) -> list[dt.date]:
     """Month starts from ``start``'s month up to ``end``; a reversed range is an error."""
     if start > end:
@@ -62,10 +75,10 @@ def mart_supplier_performance(wh: Warehouse, months: Sequence[dt.date] | None =
     Lines are first reduced to supplier x order, so each order counts once per
     supplier; suppliers are grouped across versions by ``supplier_id``.
     """
-    items = wh.fct_order_items.select("supplier_id", "order_id", "order_date_key", "order_item_total",
-                                      "order_item_profit")
+    items = in_months(_month(wh.fct_order_items), months).select(
+        "supplier_id", "order_id", "report_month", "order_item_total", "order_item_profit")
     orders = wh.fct_orders.select("order_id", "is_late_flag", "delivery_delay_days", "profit_margin_pct")
-    lines = _month(items.join(orders, "order_id"))
+    lines = items.join(orders, "order_id")
     per_order = lines.groupBy("supplier_id", "report_month", "order_id").agg(
         F.sum("order_item_total").alias("revenue"), F.sum("order_item_profit").alias("profit"),
         F.max("is_late_flag").alias("late"), F.max("delivery_delay_days").alias("delay"),
@@ -77,7 +90,6 @@ def mart_supplier_performance(wh: Warehouse, months: Sequence[dt.date] | None =
         exact_avg(F.col("delay")).alias("_delay"),
         F.sum("revenue").alias("_revenue"), F.sum("profit").alias("_profit"),
         exact_avg(F.col("margin")).alias("_margin"))
-    sup = in_months(sup, months)
     month_max = sup.groupBy("report_month").agg(F.max("total_orders").alias("_max_orders"))
     sup = sup.join(month_max, "report_month").withColumns({
         "_rate": ratio(F.col("on_time_orders"), F.col("total_orders")),
@@ -201,7 +213,11 @@ def _customer_month(orders: DataFrame, key: str) -> DataFrame:
 
 def mart_customer_segment_value(wh: Warehouse, months: Sequence[dt.date] | None = None) -> DataFrame:
     """Per customer and month: activity, totals from the first order to month end, RFM quintiles."""
-    monthly = _customer_month(wh.fct_orders, "customer_id")
+    orders = wh.fct_orders
+    if months:
+        last = max(months)
+        orders = orders.where((F.col("order_year") <= last.year) & (F.col("order_date_key") <= _first_key(last) + 30))
+    monthly = _customer_month(orders, "customer_id")
     to_date = Window.partitionBy("customer_id").orderBy("report_month").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     monthly = monthly.withColumns({
@@ -291,9 +307,13 @@ RISK_MART_SCHEMA = T.StructType([
 ])
 
 
-def _order_lines_summary(wh: Warehouse) -> DataFrame:
+def _order_lines_summary(wh: Warehouse, orders: DataFrame | None = None) -> DataFrame:
+    """Category and quantity per order, of the given ``orders`` only if there are any."""
     cats = wh.dim_product.select("product_card_id", "category_name")
-    return wh.fct_order_items.select("order_id", "product_card_id", "order_item_quantity").join(
+    lines = wh.fct_order_items.select("order_id", "product_card_id", "order_item_quantity")
+    if orders is not None:
+        lines = lines.join(orders.select("order_id"), "order_id", "left_semi")
+    return lines.join(
         cats, "product_card_id", "left").groupBy("order_id").agg(
         F.min("category_name").alias("product_category"),
         F.sum("order_item_quantity").cast("long").alias("order_item_quantity"))
@@ -305,7 +325,7 @@ def mart_late_delivery_risk(wh: Warehouse, months: Sequence[dt.date] | None = No
     modes = wh.dim_shipping_mode.select("shipping_mode_key", F.col("shipping_mode_name").alias("shipping_mode"))
     seg = wh.dim_customer.groupBy("customer_key").agg(F.max("customer_segment").alias("customer_segment"))
     out = (o.join(F.broadcast(modes), "shipping_mode_key", "left").join(seg, "customer_key", "left")
-           .join(_order_lines_summary(wh), "order_id", "left"))
+           .join(_order_lines_summary(wh, None if months is None else o), "order_id", "left"))
     return out.select(
         "order_id", "report_month", "customer_id", "order_date_key", "days_for_shipment_scheduled",
         "shipping_mode", "order_region", "customer_segment", "product_category", "order_item_quantity",

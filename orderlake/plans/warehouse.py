@@ -23,7 +23,7 @@ from orderlake.operators import scd2
 from orderlake.operators.dedup import keep_one
 from orderlake.operators.ranking import new_keys
 from orderlake.plans.layers import FeedLayers
-from orderlake.session import materialize
+from orderlake.session import materialize, path_exists
 
 CUSTOMER_ATTRS = ["customer_fname", "customer_lname", "customer_email", "customer_segment",
                   "customer_city", "customer_state", "customer_country", "customer_zipcode",
@@ -48,6 +48,8 @@ SUPPLIER_VERSION_SCHEMA = T.StructType([
 CALENDAR_START = dt.date(2010, 1, 1)
 CALENDAR_END = dt.date(2030, 12, 31)
 
+MERGE_OUTCOMES = ["inserted_new", "closed_old", "amended", "rejected", "unchanged"]
+
 FACT_TABLES = ["fct_orders", "fct_order_items", "fct_shipments"]
 WAREHOUSE_TABLES = ["dim_date", "dim_shipping_mode", "dim_geography", "dim_product", "dim_customer",
                     "dim_supplier", *FACT_TABLES]
@@ -103,6 +105,13 @@ def seed_dim_shipping_mode(modes: DataFrame) -> DataFrame:
                         "service_tier")
 
 
+def extend_dim_shipping_mode(previous: DataFrame, modes: DataFrame) -> DataFrame:
+    """Previous modes with their keys and values, plus new ones keyed after the largest existing key."""
+    fresh = seed_dim_shipping_mode(modes.join(previous.select("shipping_mode_name"), "shipping_mode_name", "left_anti"))
+    start = previous.agg(F.coalesce(F.max("shipping_mode_key"), F.lit(0))).scalar()
+    return previous.unionByName(fresh.withColumn("shipping_mode_key", (F.col("shipping_mode_key") + start).cast("int")))
+
+
 def mode_key_lookup(orders: DataFrame, modes: DataFrame) -> DataFrame:
     """Attach ``shipping_mode_key`` by mode name, ignoring case, accents and trailing spaces.
 
@@ -274,7 +283,10 @@ class Warehouse:
 
     @cached_property
     def dim_shipping_mode(self) -> DataFrame:
-        return seed_dim_shipping_mode(self.layers.table("shipping_modes"))
+        modes = self.layers.table("shipping_modes")
+        if self.previous is None:
+            return seed_dim_shipping_mode(modes)
+        return _keep(extend_dim_shipping_mode(self.previous.dim_shipping_mode, modes))
 
     @cached_property
     def dim_geography(self) -> DataFrame:
@@ -296,11 +308,14 @@ class Warehouse:
     @cached_property
     def customer_versions(self) -> DataFrame:
         """Customer versions with replay bookkeeping (``first_seq``, ``was_current``)."""
-        incoming = self._with_seq(self.layers.stg_customers).where(F.col("customer_id").isNotNull()).select(
+        return _keep(scd2.replay(self.initial_customers.select(*DIM_CUSTOMER_COLUMNS), self._incoming_customers,
+                                 "customer_id", "customer_key", CUSTOMER_ATTRS))
+
+    @property
+    def _incoming_customers(self) -> DataFrame:
+        return self._with_seq(self.layers.stg_customers).where(F.col("customer_id").isNotNull()).select(
             "customer_id", F.col("batch_seq").alias("seq"), F.col("effective_date").alias("eff_date"),
             *CUSTOMER_ATTRS, "row_hash")
-        initial = self.initial_customers.select(*DIM_CUSTOMER_COLUMNS)
-        return _keep(scd2.replay(initial, incoming, "customer_id", "customer_key", CUSTOMER_ATTRS))
 
     @cached_property
     def dim_customer(self) -> DataFrame:
@@ -308,14 +323,31 @@ class Warehouse:
 
     @cached_property
     def supplier_versions(self) -> DataFrame:
-        incoming = self._with_seq(self.layers.stg_suppliers).select(
+        return _keep(scd2.replay(self._initial_suppliers, self._incoming_suppliers, "supplier_id", "supplier_key", SUPPLIER_ATTRS))
+
+    @property
+    def _initial_suppliers(self) -> DataFrame:
+        if self.previous is None:
+            return self.spark.createDataFrame([], SUPPLIER_VERSION_SCHEMA)
+        return self.previous.dim_supplier.select(*DIM_SUPPLIER_COLUMNS)
+
+    @property
+    def _incoming_suppliers(self) -> DataFrame:
+        return self._with_seq(self.layers.stg_suppliers).select(
             "supplier_id", F.col("batch_seq").alias("seq"), F.col("effective_date").alias("eff_date"),
             *SUPPLIER_ATTRS, "row_hash")
-        if self.previous is not None:
-            initial = self.previous.dim_supplier.select(*DIM_SUPPLIER_COLUMNS)
-        else:
-            initial = self.spark.createDataFrame([], SUPPLIER_VERSION_SCHEMA)
-        return _keep(scd2.replay(initial, incoming, "supplier_id", "supplier_key", SUPPLIER_ATTRS))
+
+    def dimension_merge_counts(self) -> DataFrame:
+        """Per batch and versioned dimension: members new, changed, rejected and unchanged."""
+        parts = []
+        for name, initial, incoming in (("customer", self.initial_customers, self._incoming_customers),
+                                        ("supplier", self._initial_suppliers, self._incoming_suppliers)):
+            found = scd2.merge_outcomes(initial, incoming, f"{name}_id", f"{name}_key")
+            counts = found.groupBy("seq").agg(*[F.count_if(F.col("outcome") == o).alias(o) for o in MERGE_OUTCOMES])
+            parts.append(self.batches.select("batch_id", F.col("batch_seq").alias("seq")).join(counts, "seq", "left").select(
+                F.col("batch_id").alias("load_batch_id"), F.lit(name).alias("dimension"),
+                *[F.coalesce(o, F.lit(0)).cast("long").alias(o) for o in MERGE_OUTCOMES]))
+        return parts[0].unionByName(parts[1])
 
     @cached_property
     def dim_supplier(self) -> DataFrame:
@@ -464,26 +496,34 @@ class Warehouse:
 
 
 class StoredWarehouse:
-    """A warehouse state read back from the tables a job wrote under ``path``.
+    """The warehouse state that a job's completed runs left under ``path``.
 
-    Dimensions are the newest snapshots (``<table>/run=<id>``); facts are the
-    insert-if-absent tables partitioned by order year.
+    Every run writes its dimensions whole and its new facts into folders of its own
+    (``<table>/run=<run id>``). A run counts once ``applied`` lists it: then the newest
+    run's dimensions and all runs' facts are the state. What a failed run
+    wrote is never read, so the next run starts from where the last good one ended.
     """
 
     def __init__(self, spark, path: str):
-        from orderlake.sources.sinks import latest_snapshot
-
-        self.dim_date = latest_snapshot(spark, f"{path}/dim_date")
-        self.dim_geography = latest_snapshot(spark, f"{path}/dim_geography")
-        self.dim_product_full = latest_snapshot(spark, f"{path}/dim_product")
-        self.dim_customer = latest_snapshot(spark, f"{path}/dim_customer")
-        self.dim_supplier = latest_snapshot(spark, f"{path}/dim_supplier")
-        self.fct_orders = spark.read.parquet(f"{path}/fct_orders")
-        self.fct_order_items = spark.read.parquet(f"{path}/fct_order_items")
-        self.fct_shipments = spark.read.parquet(f"{path}/fct_shipments")
+        self.spark, self.path = spark, path
+        self._runs = [r["run"] for r in self.applied.select("run").distinct().orderBy("run").collect()]
 
     @staticmethod
     def exists(spark, path: str) -> bool:
-        from orderlake.session import path_exists
+        return path_exists(spark, f"{path}/applied")
 
-        return all(path_exists(spark, f"{path}/{t}") for t in WAREHOUSE_TABLES if t != "dim_shipping_mode")
+    @cached_property
+    def applied(self) -> DataFrame:
+        """Which run applied each batch, and the report months the run touched: ``run, batch_id, report_month``."""
+        return self.spark.read.parquet(f"{self.path}/applied")
+
+    def __getattr__(self, name: str) -> DataFrame:
+        table = "dim_product" if name == "dim_product_full" else name
+        if table not in WAREHOUSE_TABLES:
+            raise AttributeError(name)
+        runs = self._runs if table in FACT_TABLES else self._runs[-1:]
+        # The schema is stored apart: a run that adds no facts leaves no files to read it from.
+        schema = self.spark.read.parquet(f"{self.path}/schemas/{table}").schema
+        found = self.spark.read.schema(schema).option("basePath", f"{self.path}/{table}").parquet(
+            *[f"{self.path}/{table}/run={run}" for run in runs])
+        return found.select(schema.names)

@@ -2,7 +2,12 @@ import os
 
 from pyspark.sql import functions as F
 
-from orderlake.plans.jobs import daily_run
+from orderlake.plans import jobs
+from orderlake.plans.jobs import DailyRun, MartStore, daily_run, replay_daily_runs
+from orderlake.plans.layers import FeedLayers
+from orderlake.plans.marts import MART_NAMES, build_mart
+from orderlake.plans.warehouse import FACT_TABLES, StoredWarehouse, Warehouse
+from orderlake.session import materialize
 from orderlake.sources.sinks import insert_if_absent, replace_partitions
 
 
@@ -45,18 +50,73 @@ def test_backfill_replaces_requested_months_only(spark, small_dir, tmp_path):
 
     from orderlake import entrypoints as q
     from orderlake.plans import marts
-    from orderlake.plans.jobs import backfill_marts_job
-    from orderlake.sources.sinks import latest_snapshot
+    from orderlake.plans.jobs import MartStore, backfill_marts_job
 
     wh = q.warehouse(spark, small_dir)
     out = str(tmp_path / "backfill")
     first = backfill_marts_job(spark, small_dir, out, dt.date(2015, 1, 1), dt.date(2017, 12, 31), wh)
     assert first.count() == 5 and first.where("status != 'success'").count() == 0
-    stored = latest_snapshot(spark, f"{out}/marts/mart_supplier_performance")
+    stored = materialize(MartStore(spark, f"{out}/marts").read("mart_supplier_performance"))
     assert stored.count() == marts.mart_supplier_performance(wh).count()
     # A second backfill of one month leaves the other months as they were.
     backfill_marts_job(spark, small_dir, out, dt.date(2016, 3, 1), dt.date(2016, 3, 31), wh)
-    again = latest_snapshot(spark, f"{out}/marts/mart_supplier_performance")
+    again = MartStore(spark, f"{out}/marts").read("mart_supplier_performance")
     cols = stored.columns
     assert again.select(*cols).exceptAll(stored.select(*cols)).count() == 0
     assert stored.select(*cols).exceptAll(again.select(*cols)).count() == 0
+
+
+def same_rows(a, b, columns=None):
+    columns = columns or sorted(set(a.columns) & set(b.columns))
+    a, b = materialize(a.select(columns)), materialize(b.select(columns))
+    return a.exceptAll(b).count() == b.exceptAll(a).count() == 0
+
+
+def test_next_run_catches_up_after_failed_steps(spark, small_dir, tmp_path, monkeypatch):
+    layers = FeedLayers(spark, small_dir)
+    # Every batch passes, so that all steps have work.
+    monkeypatch.setattr(jobs.quality, "load_rules", lambda rules: [jobs.quality.Rule("rows", "stg_orders", None, "row_count", "critical")])
+
+    def fail(self, *args):
+        raise RuntimeError("broken for the test")
+
+    for broken in ("land", "stage", "check", "load", "rebuild_marts"):
+        with monkeypatch.context() as patch:
+            patch.setattr(DailyRun, broken, fail)
+            failed = daily_run(spark, small_dir, str(tmp_path / "late"), earlier=layers)
+            assert failed.where("status = 'failed' AND task_id <> 'log_final_run'").count() == 1
+    last = daily_run(spark, small_dir, str(tmp_path / "late"), earlier=layers)
+    assert last.where("status = 'failed'").count() == 0
+    late = StoredWarehouse(spark, str(tmp_path / "late" / "warehouse"))
+    landed = spark.read.parquet(str(tmp_path / "late" / "load_ledger")).where("status = 'SUCCESS'").select("batch_id")
+    assert landed.join(late.applied, "batch_id", "left_anti").count() == 0
+    ids = spark.read.parquet(str(tmp_path / "late" / "task_runs")).select("run_id")
+    assert ids.count() == ids.distinct().count()
+    everything = Warehouse(DailyRun(spark, small_dir, str(tmp_path / "late"), earlier=layers).layers())
+    for fact in FACT_TABLES:
+        assert same_rows(getattr(late, fact), getattr(everything, fact))
+    for mart in MART_NAMES:
+        assert same_rows(MartStore(spark, str(tmp_path / "late" / "marts")).read(mart), build_mart(everything, mart))
+
+
+def test_replay_with_a_failed_day_ends_in_the_same_state(spark, data_root, tmp_path):
+    mid_dir = os.path.join(data_root, "sf0.01")
+    layers = FeedLayers(spark, mid_dir)
+    runs = replay_daily_runs(spark, mid_dir, str(tmp_path / "good"), earlier=layers).orderBy("run_date").collect()
+    assert sum(r.batches_applied + r.batches_blocked for r in runs) == layers.batches.count()
+    applied = StoredWarehouse(spark, str(tmp_path / "good" / "warehouse"))
+    whole = Warehouse(layers, applied.applied.select(F.col("batch_id").alias("load_batch_id")).distinct())
+    for table in ("dim_customer", "dim_supplier", *FACT_TABLES):
+        assert same_rows(getattr(applied, table), getattr(whole, table)), table
+
+
+def test_new_shipping_mode_moves_no_key(spark):
+    from orderlake.plans.warehouse import extend_dim_shipping_mode, seed_dim_shipping_mode
+
+    schema = "shipping_mode_name string, avg_days_committed int, service_tier string"
+    old = [("Same Day", 0, "a"), ("First Class", 1, "b")]
+    before = seed_dim_shipping_mode(spark.createDataFrame(old, schema))
+    after = extend_dim_shipping_mode(before, spark.createDataFrame([("Express", 1, "x"), ("First Class", 9, "z"), *old[:1]], schema))
+    rows = {r.shipping_mode_name: r for r in after.collect()}
+    assert all(rows[r.shipping_mode_name] == r for r in before.collect())
+    assert rows["Express"].shipping_mode_key == 3
