@@ -39,9 +39,9 @@ def shared_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints, materialised layers and job outputs.
 
     Uses the cluster's checkpoint folder (``spark.checkpoint.dir`` or one set on
-    the context). Only a session without one (a test or a laptop) gets a fresh
-    folder under the system temporary directory, registered as its
-    checkpoint folder.
+    the context). A local session without one gets a fresh folder under the
+    system temporary directory, registered as its checkpoint folder; on a
+    cluster that is an error, since executors would not see each other's files.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,6 +51,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all workers share")
     import tempfile
 
     path = tempfile.mkdtemp(prefix="orderlake-")

@@ -53,3 +53,24 @@ def test_supplier_tier_changes(spark):
            for r in supplier_tier_changes(dim).orderBy("changed_on").collect()]
     assert got == [(d(2020, 2, 1), "bronze", "gold", "up"), (d(2020, 3, 1), "gold", "gold", "same"),
                    (d(2020, 4, 1), "gold", "silver", "down")]
+
+
+def test_runs_without_a_name_are_reported(spark):
+    from orderlake.plans.audit import daily_run_outcomes
+
+    rows = [(1, "site", None, "load_raw", "failed", 1), (2, "site", None, "load_raw", "success", 2), (3, "site", None, "run_staging", "failed", 3)]
+    runs = spark.createDataFrame(rows, "run_id long, dag_id string, run_name string, task_id string, status string, t int").selectExpr(
+        "*", "timestamp_seconds(t) AS start_ts", "timestamp_seconds(t + 1) AS end_ts")
+    row = daily_run_outcomes(runs).first()
+    assert (row.run_name, row.steps, row.failed_steps, row.retried_steps, row.status) == (None, 2, 1, 1, "failed")
+
+
+def test_reversed_interval_overlaps_nothing(spark):
+    from orderlake.plans.dimension_checks import customer_dimension_integrity
+    from orderlake.plans.staging import CUSTOMER_TRACKED
+
+    rows = [(1, 5, "2020-01-01", "2020-03-01", 0), (2, 5, "2020-02-20", "2020-02-10", 0), (3, 5, "2020-03-02", None, 1)]
+    versions = spark.createDataFrame(rows, "customer_key long, customer_id long, f string, t string, is_current int").selectExpr(
+        "*", "date(f) AS effective_from", "date(t) AS effective_to", "'' AS row_hash", *[f"'' AS {c}" for c in CUSTOMER_TRACKED])
+    problems = {r.problem for r in customer_dimension_integrity(versions).collect()}
+    assert "bad_interval" in problems and "overlap" not in problems

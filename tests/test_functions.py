@@ -62,3 +62,17 @@ def test_effective_date_is_the_utc_date_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == [dt.date(2016, 6, 16), dt.date(2016, 6, 16)]
+
+
+def test_feed_times_do_not_depend_on_the_session_zone(spark):
+    from orderlake.functions.parse import to_business_time
+
+    # New York skipped 2:30 on this day.
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("3/13/2016 2:30",), ("13/3/2016 2:30",)], "t string")
+        got = [r[0] for r in df.select(to_business_time(F.col("t")).cast("string")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == ["2016-03-13 02:30:00", None]

@@ -13,15 +13,15 @@ def _ts(day):
 
 
 def test_keep_first_and_last(spark):
-    rows = [(1, 101, "COMPLETE", _ts(1)), (2, 101, "COMPLETE", _ts(2)), (3, 102, "PENDING", _ts(1)),
-            (4, 103, "COMPLETE", _ts(1)), (5, 103, "COMPLETE", _ts(3)), (6, None, "X", None), (7, None, "Y", _ts(1))]
+    rows = [(11, 7, "OPEN", _ts(4)), (12, 7, "PAID", _ts(9)), (13, 7, "PAID", _ts(9)), (14, 8, "OPEN", _ts(2)),
+            (15, 8, "SHIPPED", _ts(1)), (16, None, "OPEN", None), (17, None, "PAID", _ts(3)), (18, 9, None, _ts(5))]
     df = spark.createDataFrame(rows, "id long, order_id long, order_status string, ingestion_ts timestamp")
     last = {r["order_id"]: r["id"] for r in keep_one(df, ["order_id"], latest_first("ingestion_ts", "id")).collect()}
     first = {r["order_id"]: r["id"] for r in
              keep_one(df, ["order_id"], earliest_first("ingestion_ts", "id")).collect()}
     # NULL keys form one group; a NULL time counts as the latest.
-    assert last == {101: 2, 102: 3, 103: 5, None: 6}
-    assert first == {101: 1, 102: 3, 103: 4, None: 7}
+    assert last == {7: 13, 8: 14, None: 16, 9: 18}
+    assert first == {7: 11, 8: 15, None: 17, 9: 18}
 
 
 def test_row_positions_match_a_window(spark):

@@ -61,3 +61,16 @@ def test_summary_and_gate(spark):
     gate = {r["batch_id"]: (r["publish"], r["blocking_rules"]) for r in
             publishable_batches(quality_summary(results, batches)).collect()}
     assert gate == {"b1": (False, 1), "b2": (True, 0)}
+
+
+def test_rules_that_fail_while_running_fail_alone(spark):
+    rules = [
+        Rule("good", "stg_orders", "order_id", "not_null", "critical"),
+        Rule("text_range", "stg_orders", "shipping_mode", "range", "warning", min_value=0),
+        Rule("bad_cast", "stg_orders", None, "custom", "warning", expression="CAST(shipping_mode AS int) > 0"),
+        Rule("bad_pattern", "stg_orders", "shipping_mode", "regex", "warning", pattern="(["),
+        Rule("also_good", "stg_orders", None, "row_count", "critical", min_rows=2)]
+    rows = evaluate_rules(rules, _targets(spark), spark.createDataFrame([("b1",)], "load_batch_id string")).collect()
+    got = _by_rule(rows)
+    assert got[("b1", "good")] == (4, 1, False) and got[("b1", "also_good")] == (4, 0, True)
+    assert {got[("b1", r)] for r in ("text_range", "bad_cast", "bad_pattern")} == {(0, 1, False)}

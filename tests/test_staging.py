@@ -32,21 +32,29 @@ def test_order_delay_flag_and_margin(spark):
 
     from orderlake.plans.staging import stage_orders, typed_lines
 
-    rows = [_line(1, "b", "1", 1, order_id="101", days_for_shipping_real="5", days_for_shipment_scheduled="4",
-                  sales="100", order_profit_per_order="20"),
-            _line(2, "b", "2", 1, order_id="102", days_for_shipping_real="3", days_for_shipment_scheduled="3",
-                  sales="200", order_profit_per_order="-10"),
-            _line(3, "b", "3", 1, order_id="103", days_for_shipping_real="7", days_for_shipment_scheduled="5",
-                  sales="0", order_profit_per_order="0"),
-            _line(4, "b", "4", 1, order_id="104", days_for_shipping_real=None, days_for_shipment_scheduled="3",
-                  sales="50", order_profit_per_order="5"),
-            _line(5, "b", "5", 2, order_id="101.0", days_for_shipping_real="9", days_for_shipment_scheduled="1",
-                  sales="1", order_profit_per_order="1")]
+    def order(i, order_id, real, scheduled, sales, profit):
+        return _line(i, "b", str(i), i, order_id=order_id, days_for_shipping_real=real,
+                     days_for_shipment_scheduled=scheduled, sales=sales, order_profit_per_order=profit)
+
+    rows = [order(1, "31", "2", "6", "80.50", "-12.35"), order(2, "32", "6", "2", "0.00", "4"),
+            order(3, "33", "4", "4", None, "9.99"), order(4, "34", "1", None, "12.5", "12.5"),
+            order(5, "31.0", "9", "1", "1", "1")]
     got = {r["order_id"]: (r["delivery_delay_days"], r["is_late_flag"], r["profit_margin_pct"])
            for r in stage_orders(typed_lines(spark.createDataFrame(rows, SCHEMA))).collect()}
-    # Order 101 keeps its first line (earliest landing time); zero sales gives no margin.
-    assert got == {101: (1, 1, Decimal("0.2000")), 102: (0, 0, Decimal("-0.0500")), 103: (2, 1, None),
-                   104: (None, None, Decimal("0.1000"))}
+    # Order 31 keeps its first line; without sales there is no margin.
+    assert got == {31: (-4, 0, Decimal("-0.1534")), 32: (4, 1, None), 33: (0, 0, None), 34: (None, None, Decimal("1.0000"))}
+
+
+def test_supplier_margin_is_rounded_once(spark):
+    from decimal import Decimal
+
+    from orderlake.plans.staging import stage_suppliers, typed_lines
+
+    # 30862.49 / 250000 is 0.12344996; cut to six places first it would round up.
+    rows = [_line(i, "b", str(i), 1, order_id=str(i), department_id="3", department_name="Golf", late_delivery_risk=str(i // 4),
+                  sales="250000", order_profit_per_order="30862.49") for i in range(1, 5)]
+    row = stage_suppliers(typed_lines(spark.createDataFrame(rows, SCHEMA))).first()
+    assert (row.on_time_rate, row.avg_profit_margin, row.performance_tier) == (Decimal("0.7500"), Decimal("0.1234"), "silver")
 
 
 def test_typing_rejects_count_present_values_only(spark):
