@@ -52,7 +52,7 @@ class Phrases:
     """Phrases of texts for windows of ``length`` bytes (at least 24)."""
 
     def __init__(self, length: int):
-        self.length, self.step = length, length // 3
+        self.length, self.step = length, length // 5
         self._cores, self._hulls = RollingHash(1, BLOCK + length), RollingHash(2, BLOCK + length)
         self._places = np.arange(BLOCK + length, dtype=np.uint64)
 
@@ -63,7 +63,7 @@ class Phrases:
             windows = len(data) - self.length + 1
             trigger = self._triggers(text, at, len(data), windows)
             cell = (trigger - np.arange(windows)) // self.step
-            phrase = trigger * 4 + cell
+            phrase = trigger * 8 + cell
             first = np.flatnonzero(np.concatenate([[True], phrase[1:] != phrase[:-1]]))
             after = np.append(first[1:], windows)
             core = trigger[first] - cell[first] * self.step
@@ -149,17 +149,17 @@ def repeated_windows(docs: DataFrame, length: int = 400) -> DataFrame:
     texts = _keyed(docs.select("doc_id", F.col("text").cast("string"))).where(
         F.octet_length("text") >= length).select("row", "check", "text")
     phrases = _phrases(texts, length)
-    shared = phrases.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    shared = materialize(phrases.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "shared")
     candidates = materialize(phrases.join(shared, "core"), "phrases")
     dictionary = materialize(candidates.groupBy("core", "hull").agg(
         F.count("*").alias("n"), F.min(F.struct("row", "check", "start", "windows")).alias("first")), "dictionary")
     whole = candidates.join(dictionary.where("n > 1").select("core", "hull"), ["core", "hull"]).select(
         "row", "check", "start", "windows")
-    unclear = dictionary.groupBy("core").agg(F.count("*").alias("hulls"), F.min("n").alias("least")).where(
-        "hulls > 1 AND least = 1").select("core")
+    unclear = materialize(dictionary.groupBy("core").agg(F.count("*").alias("hulls"), F.min("n").alias("least")).where(
+        "hulls > 1 AND least = 1").select("core"), "unclear")
     edges = dictionary.join(unclear, "core").select("core", "first.*", (F.col("n") == 1).alias("once"))
     windows = materialize(_compared(texts, edges, length), "windows")
-    again = windows.groupBy("core", "window").agg(F.count("*").alias("n")).where("n > 1").select("core", "window")
+    again = materialize(windows.groupBy("core", "window").agg(F.count("*").alias("n")).where("n > 1").select("core", "window"), "again")
     single = windows.where("once").join(again, ["core", "window"]).select("row", "check", "start", F.lit(1).alias("windows"))
     return whole.unionByName(single)
 
