@@ -18,7 +18,7 @@ from orderlake.plans import (
     audit, dimension_checks, late_risk_model, marts, quality, reconciliation, reports, staging, views)
 from orderlake.plans.layers import FeedLayers, feed_layers
 from orderlake.plans.warehouse import Warehouse
-from orderlake.session import is_directory, materialize, shared_dir
+from orderlake.session import folder_stamp, is_directory, materialize, shared_dir
 from orderlake.sources import landing, ledger
 from orderlake.sources.tables import read_table
 from orderlake.streaming.landing_stream import LandingStream
@@ -27,7 +27,8 @@ _CACHE: dict[tuple, object] = {}
 
 
 def _cached(spark: SparkSession, key: tuple, build):
-    full = (spark.sparkContext.applicationId, *key)
+    """What ``build`` gave for this key, whose last part is the data folder, unless the folder's tables have changed."""
+    full = (spark.sparkContext.applicationId, *key, folder_stamp(spark, key[-1]))
     if full not in _CACHE:
         _CACHE[full] = build()
     return _CACHE[full]

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.plans import staging
-from orderlake.session import materialize
+from orderlake.session import folder_stamp, materialize
 from orderlake.sources import ledger as ledger_src
 from orderlake.sources.tables import read_table
 
-_LAYERS: dict[tuple[str, str], "FeedLayers"] = {}
+_LAYERS: dict[tuple, "FeedLayers"] = {}
 
 
 def _keep(df: DataFrame) -> DataFrame:
@@ -103,8 +103,8 @@ class FeedLayers:
 
 
 def feed_layers(spark: SparkSession, data_dir: str) -> FeedLayers:
-    """The session's shared layers for ``data_dir``."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    """The session's shared layers for the tables that ``data_dir`` holds now."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), folder_stamp(spark, data_dir))
     if key not in _LAYERS:
         _LAYERS[key] = FeedLayers(spark, data_dir)
     return _LAYERS[key]

@@ -82,6 +82,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_stamp(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and times of a folder's entries; differs once a table in it has been replaced."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    entries = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    return tuple(sorted((e.getPath().getName(), e.getLen(), e.getModificationTime()) for e in entries))
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a folder (a table written by Spark) rather than a single file."""
     jvm = spark.sparkContext._jvm
@@ -90,4 +97,4 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
-__all__ = ["DEFAULT_CONF", "build_session", "shared_dir", "materialize", "path_exists", "is_directory"]
+__all__ = ["DEFAULT_CONF", "build_session", "shared_dir", "materialize", "path_exists", "folder_stamp", "is_directory"]

@@ -81,3 +81,17 @@ def test_supplier_tiers_at_their_boundaries(spark):
     df = spark.createDataFrame([(0.4999,), (0.5,), (0.6499,), (0.65,), (0.7999,), (0.8,), (None,)], "s double")
     got = [r[0] for r in df.select(performance_tier(F.col("s").cast("decimal(8,4)"))).collect()]
     assert got == ["bronze", "silver", "silver", "gold", "gold", "platinum", None]
+
+
+def test_replaced_tables_are_noticed(spark, small_dir, tmp_path):
+    import shutil
+
+    from orderlake import entrypoints as q
+
+    for table in ("order_lines_raw", "load_ledger"):
+        shutil.copy(f"{small_dir}/{table}.parquet", tmp_path)
+    before = q.stage_batches(spark, str(tmp_path)).count()
+    ledger = spark.read.parquet(f"{small_dir}/load_ledger.parquet")
+    ledger.where("false").coalesce(1).write.parquet(str(tmp_path / "new"))
+    shutil.copy(next((tmp_path / "new").glob("part-*")), tmp_path / "load_ledger.parquet")
+    assert before > 0 and q.stage_batches(spark, str(tmp_path)).count() == 0
