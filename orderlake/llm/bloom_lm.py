@@ -28,8 +28,9 @@ BITS_PER_ENTRY = 10
 SLICES = 64
 #: Weight of single-word frequencies against a word pair's count, in occurrences.
 PRIOR = 50.0
-CACHED_WORDS = 400_000
-TOKENS_AT_ONCE = 1_000_000
+CACHED_WORDS = 250_000
+TEXTS_AT_ONCE = 1000
+TOKENS_AT_ONCE = 500_000
 
 
 def pair_hash(before: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -98,7 +99,7 @@ class Words:
 
 
 def _runs(texts: list[bytes], words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Words, the words before them and the texts they belong to, about a million at a time.
+    """Words, the words before them and the texts they belong to, about half a million at a time.
 
     Every text ends with ``END`` (number 0) and is preceded by ``START`` (number 1).
     A long text may go on in the next run.
@@ -133,10 +134,10 @@ def _counted(docs: DataFrame) -> DataFrame:
     """Occurrences of each word and word pair: ``pair``, ``hash``, ``n``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words()
-        for batch in batches:
+        for texts in (batch.column(0).slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, len(batch), TEXTS_AT_ONCE)):
             if len(words) > CACHED_WORDS:
                 words.forget()
-            for numbers, before, _ in _runs(utf8(batch.column(0)), words):
+            for numbers, before, _ in _runs(utf8(texts), words):
                 for pair, hashes in ((False, words.hashes[numbers]), (True, pair_hash(words.hashes[before], words.hashes[numbers]))):
                     found, n = np.unique(hashes, return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), pair)), pa.array(found.view(np.int64)), pa.array(n)],
@@ -259,7 +260,7 @@ def score(docs: DataFrame, model: PairModel) -> DataFrame:
     def judge(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = Scorer(*shared.value)
         for column in columns:
-            yield scorer(utf8(column))
+            yield pa.concat_arrays([scorer(utf8(column.slice(at, TEXTS_AT_ONCE))) for at in range(0, max(1, len(column)), TEXTS_AT_ONCE)])
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in [*added, "text", "_found", "_row"]]
     judged = docs.select(*kept, judge.asNondeterministic()(F.col("text").cast("string")).alias("_found"))
