@@ -2,17 +2,17 @@ import os
 
 import corpus_pipeline
 from orderlake.llm import queries
+from orderlake.session import materialize
 
 
 def test_stages_hand_on_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
-    before = docs.count()
+    schema = docs.schema.simpleString()
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        kept = stage(spark, docs, os.path.join(data_root, "sf0.001"))
-        assert kept.schema.simpleString() == docs.schema.simpleString()
-        after = kept.count()
-        assert 0.5 * before < after <= before
-        before = after
+        kept = materialize(stage(spark, docs, os.path.join(data_root, "sf0.001")))
+        assert kept.schema.simpleString() == schema
+        assert 0.5 * docs.count() < kept.count() <= docs.count()
+        docs = kept
 
 
 def test_odd_documents_reach_the_end(spark, data_root):
