@@ -1,22 +1,24 @@
 """Probability of texts under a word-pair model kept in a log-frequency Bloom filter.
 
-The filter stores each frequent word or word pair once for every power of two up to
-its count. Probing it for rising powers until one is missing gives a count that is
-right to a factor of two, in a few bits per entry. Its size is fixed, so it can
-be sent to every worker for any corpus; how rare an entry may be follows from the
-room there is. Words are told apart by 64-bit hashes.
+The filter stores each word and word pair once for every power of two up to its
+count. Probing it for rising powers until one is missing gives a count that is
+right to a factor of two, in a few bits per entry. It grows with the corpus, in
+slices of a fixed size: workers keep them on disk and hold one at a time in memory.
+Words are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderlake.llm.text import blocks, utf8
@@ -24,8 +26,10 @@ from orderlake.session import materialize
 
 #: No word holds white space, so these stand for the places before and after a text.
 START, END = b"\n\n", b"\n"
-BITS_PER_ENTRY = 10
-SLICES = 64
+#: Room for each power of two of an entry.
+BITS_PER_POWER = 10
+#: Parts of a slice that are filled independently.
+PARTS = 64
 #: Weight of single-word frequencies against a word pair's count, in occurrences.
 PRIOR = 50.0
 CACHED_WORDS = 250_000
@@ -47,14 +51,14 @@ class CountFilter:
 
     @staticmethod
     def place(hashes: np.ndarray, power: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Cell and bits of entries at a power of two. All powers of an entry lie in the same slice."""
+        """Cell and bits of entries at a power of two. All powers of an entry lie in the same part."""
         mixed = (hashes ^ np.uint64((power + 1) * 0xA0761D6478BD642F & (1 << 64) - 1)) * np.uint64(0xE7037ED1A0B428DB)
         mixed ^= mixed >> np.uint64(29)
         bits = np.zeros(len(hashes), np.uint64)
         for shift in (0, 6, 12, 18):
             bits |= np.uint64(1) << (mixed >> np.uint64(shift) & np.uint64(63))
-        part = np.uint64(size // SLICES)
-        return hashes % np.uint64(SLICES) * part + (mixed >> np.uint64(24)) % part, bits
+        part = np.uint64(size // PARTS)
+        return hashes % np.uint64(PARTS) * part + (mixed >> np.uint64(24)) % part, bits
 
     def add(self, hashes: np.ndarray, counts: np.ndarray) -> None:
         power = 0
@@ -76,6 +80,30 @@ class CountFilter:
         return found
 
 
+class SlicedFilter:
+    """Counts from the slices of a filter, each read from the worker's disk when it is needed."""
+
+    def __init__(self, count: int, slices: dict[int, Broadcast]):
+        self._count, self._slices = count, slices
+        self._held, self._filter = -1, CountFilter(np.zeros(PARTS, np.uint64))
+
+    def _read(self, number: int) -> CountFilter:
+        if number != self._held:
+            sent = self._slices[number]
+            # ``value`` would keep every slice in memory.
+            cells = sent.load_from_path(sent._path) if getattr(sent, "_path", None) else sent.value
+            self._held, self._filter = number, CountFilter(np.frombuffer(cells, np.uint64))
+        return self._filter
+
+    def count(self, hashes: np.ndarray) -> np.ndarray:
+        found, place = np.zeros(len(hashes)), hashes // np.uint64(PARTS) % np.uint64(self._count)
+        for number in sorted(self._slices, key=lambda n: n != self._held):
+            mine = np.flatnonzero(place == number)
+            if len(mine):
+                found[mine] = self._read(number).count(hashes[mine])
+        return found
+
+
 class Words:
     """Numbers for words, with the hash of each; the first two are the places after and before a text."""
 
@@ -163,60 +191,77 @@ def _least_count(counts: DataFrame, room: int) -> int:
 class PairModel:
     """What scoring needs: sizes of the training text, exact counts of frequent words, and the filter.
 
-    ``words`` is the table of all exact word counts (``hash``, ``n``).
+    ``words`` is the table of all exact word counts (``hash``, ``n``), ``filter``
+    that of the filter's ``slices`` in parts (``slice``, ``part``, ``cells``).
     """
 
     tokens: int
     types: int
     frequent: np.ndarray
     frequent_counts: np.ndarray
-    filter: np.ndarray
+    slices: int
+    filter: DataFrame
     words: DataFrame
 
+    def send_filter(self) -> SlicedFilter:
+        """Send the slices to the workers, one after the other."""
+        context = self.filter.sparkSession.sparkContext
+        rows = self.filter.orderBy("slice", "part").toLocalIterator()
+        return SlicedFilter(self.slices, {number: context.broadcast(_joined(parts)) for number, parts in groupby(rows, lambda r: r["slice"])})
+
+
+def _joined(rows: Iterator[Row]) -> bytes:
+    """A whole slice; parts without entries are not in the table."""
+    parts = {row["part"]: bytes(row["cells"]) for row in rows}
+    empty = bytes(len(next(iter(parts.values()))))
+    return b"".join(parts.get(part, empty) for part in range(PARTS))
+
 
-def train(docs: DataFrame, filter_bits: int = 1 << 28, exact_words: int = 200_000) -> PairModel:
+def train(docs: DataFrame, slice_bits: int = 1 << 28, exact_words: int = 200_000) -> PairModel:
     """Count the words and word pairs of all ``text`` values; null counts as an empty text.
 
-    ``filter_bits`` fixes the filter's size: it takes the most frequent entries that
-    fit at ten bits each. Up to ``exact_words`` of the most frequent words travel
-    with their exact counts. Without rows, the model knows no words.
+    The filter takes all of them, in as many slices of ``slice_bits`` as they need.
+    Up to ``exact_words`` of the most frequent words travel with their exact
+    counts. Without rows, the model knows no words.
     """
     counts = materialize(_counted(docs), "ngrams")
     words = counts.where("NOT pair").select("hash", "n")
     sizes = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("types")).first()
     frequent = words.where(F.col("n") >= _least_count(words, exact_words)).toArrow().sort_by("hash")
-    kept = counts.where(F.col("n") >= _least_count(counts, filter_bits // BITS_PER_ENTRY))
-    size = filter_bits // 64 // SLICES
+    powers = counts.agg(F.coalesce(F.sum(F.floor(F.log2("n")) + 1), F.lit(0))).first()[0]
+    slices = max(1, -(-powers * BITS_PER_POWER // slice_bits))
+    size = slice_bits // 64 // PARTS
 
     def build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        whole = CountFilter(np.zeros(size * SLICES, np.uint64))
+        whole = CountFilter(np.zeros(size * PARTS, np.uint64))
         whole.add(rows["hash"].to_numpy().view(np.uint64), rows["n"].to_numpy())
-        return pd.DataFrame({"slice": [key[0]], "cells": [whole.cells[key[0] * size:(key[0] + 1) * size].tobytes()]})
+        return pd.DataFrame({"slice": [key[0]], "part": [key[1]], "cells": [whole.cells[key[1] * size:(key[1] + 1) * size].tobytes()]})
 
-    cells = np.zeros(size * SLICES, np.uint64)
-    sliced = kept.withColumn("slice", F.col("hash").bitwiseAND(F.lit(SLICES - 1)).cast("int"))
-    for row in sliced.groupBy("slice").applyInPandas(build, "slice int, cells binary").toLocalIterator():
-        cells[row["slice"] * size:(row["slice"] + 1) * size] = np.frombuffer(row["cells"], np.uint64)
-    return PairModel(sizes["tokens"], sizes["types"], frequent["hash"].to_numpy(), frequent["n"].to_numpy(), cells, words)
+    placed = counts.select("hash", "n", (F.shiftrightunsigned("hash", PARTS.bit_length() - 1) % slices).cast("int").alias("slice"),
+                           F.col("hash").bitwiseAND(F.lit(PARTS - 1)).cast("int").alias("part"))
+    built = materialize(placed.groupBy("slice", "part").applyInPandas(build, "slice int, part int, cells binary"), "filter")
+    return PairModel(sizes["tokens"], sizes["types"], frequent["hash"].to_numpy(), frequent["n"].to_numpy(), slices, built, words)
 
 
 class Scorer:
     """Scores texts by probing the filter for every word and the pair it forms with the word before it."""
 
-    def __init__(self, scale: float, frequent: np.ndarray, frequent_counts: np.ndarray, cells: np.ndarray):
+    def __init__(self, scale: float, frequent: np.ndarray, frequent_counts: np.ndarray, counts: SlicedFilter):
         self._scale, self._frequent, self._frequent_counts = scale, frequent, np.append(frequent_counts, 0)
-        self._filter, self._words = CountFilter(cells), Words()
+        self._filter, self._words = counts, Words()
         self._counts, self._exact = np.zeros(0), np.zeros(0, bool)
 
-    def _look_up(self) -> None:
-        """Counts of words met for the first time: exact for frequent ones, else from the filter."""
+    def _look_up(self, pairs: np.ndarray) -> np.ndarray:
+        """Counts of pairs, and of words met for the first time: exact for frequent ones, else from the filter."""
         new = self._words.hashes[len(self._counts):]
+        found = self._filter.count(np.concatenate([new, pairs]))
         at = np.searchsorted(self._frequent, new.view(np.int64))
         exact = np.append(self._frequent, 0)[at] == new.view(np.int64)
         exact &= at < len(self._frequent)
-        self._counts = np.concatenate([self._counts, np.where(exact, self._frequent_counts[at], self._filter.count(new))])
+        self._counts = np.concatenate([self._counts, np.where(exact, self._frequent_counts[at], found[:len(new)])])
         self._exact = np.concatenate([self._exact, exact])
         self._counts[1] = self._counts[0]  # as many texts begin as end
+        return found[len(new):]
 
     def __call__(self, texts: list[bytes]) -> pa.StructArray:
         """Tokens, known tokens and both log10 scores per text; ``rest`` lists words whose exact count is still to be joined."""
@@ -226,10 +271,10 @@ class Scorer:
         sums = np.zeros((4, len(texts)))
         rest, rest_owner = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for numbers, before, owner in _runs(texts, self._words):
-            self._look_up()
-            exact, hashes = self._exact[numbers], self._words.hashes
+            hashes = self._words.hashes
+            pairs = self._look_up(pair_hash(hashes[before], hashes[numbers]))
+            exact = self._exact[numbers]
             alone = (self._counts[numbers] + 0.5) / self._scale
-            pairs = self._filter.count(pair_hash(hashes[before], hashes[numbers]))
             context = np.maximum(self._counts[before], pairs)
             values = (None, exact, np.where(exact, np.log10(alone), 0), np.log10((pairs + PRIOR * alone) / (context + PRIOR)))
             sums += [np.bincount(owner, v, len(texts)) for v in values]
@@ -254,11 +299,12 @@ def score(docs: DataFrame, model: PairModel) -> DataFrame:
     """
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     scale = model.tokens + 0.5 * (model.types + 1)
-    shared = docs.sparkSession.sparkContext.broadcast((scale, model.frequent, model.frequent_counts, model.filter))
+    shared = docs.sparkSession.sparkContext.broadcast((scale, model.frequent, model.frequent_counts))
+    counts = model.send_filter()
 
     @F.arrow_udf("n_tokens long, n_known long, base_score double, score double, rest array<long>")
     def judge(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scorer = Scorer(*shared.value)
+        scorer = Scorer(*shared.value, counts)
         for column in columns:
             yield pa.concat_arrays([scorer(utf8(column.slice(at, TEXTS_AT_ONCE))) for at in range(0, max(1, len(column)), TEXTS_AT_ONCE)])
 

@@ -39,6 +39,15 @@ def test_base_score_is_exact(spark, exact_words, monkeypatch):
         assert rows[i].score < 0
 
 
+def test_filter_grows_until_it_holds_every_pair(spark):
+    texts = [" ".join(f"w{i * 7919 % 5003}" for i in range(at, at + 50)) for at in range(0, 5000, 50)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    small, large = bloom_lm.train(docs, 1 << 14), bloom_lm.train(docs, 1 << 22)
+    assert small.slices > 5 and large.slices == 1
+    scores = [dict(bloom_lm.score(docs, model).select("doc_id", "score").collect()) for model in (small, large)]
+    assert all(scores[0][i] == pytest.approx(scores[1][i], rel=0.02) for i in range(len(texts)))
+
+
 def test_without_training_text(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     row = bloom_lm.score(docs, bloom_lm.train(docs.limit(0), 1 << 18)).first()
