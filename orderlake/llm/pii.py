@@ -42,8 +42,8 @@ PATTERNS = {
     "card": r"(?P<card>(?<![\w.,])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w]|[.,]\d))",
     "number": r"(?P<number>(?<!\w)\d{3}-\d{2}-\d{4}(?!\w))",
     "phone": r"(?P<phone>(?<!\w)(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4})(?!\w))",
-    "name": rf"\b(?:{'|'.join(map(re.escape, TITLES))})\b\.? +(?P<name>{_CAPITALISED}(?: {_CAPITALISED})?)"
-            rf"|(?P<person>\b(?:{'|'.join(_NAMES)}) {_CAPITALISED})",
+    "name": rf"\b(?:{'|'.join(map(re.escape, TITLES))})\b\.? +(?P<name>{_CAPITALISED}(?: {_CAPITALISED})*)"
+            rf"|(?P<person>\b(?:{'|'.join(_NAMES)})(?: {_CAPITALISED})+)",
 }
 ENTITIES = re.compile("|".join(PATTERNS.values()))
 #: A text can only hold an entity if it has one of these characters or words; most have neither and are not searched.
@@ -123,19 +123,36 @@ class Surrogates:
         return code + self._permute.text("phone" + code, text[len(code):])
 
     def _name(self, text: str) -> str:
-        """Word by word, so that a surname alone still refers to the same person."""
-        return " ".join(self._permute.given_name(w) if w in _NAMES else self._permute.text("name", w) for w in text.split(" "))
+        """Word by word, so that a part alone still refers to the same person, in capitals too."""
+        return " ".join(map(self._name_part, text.split(" ")))
+
+    def _name_part(self, word: str) -> str:
+        given = word if word in _NAMES else word.capitalize()
+        if given not in _NAMES:
+            return self._permute.text("name", word)
+        return self._permute.given_name(given).upper() if word.isupper() else self._permute.given_name(given)
 
     def of(self, kind: str, text: str) -> str:
         make = self._kinds.get(kind)
         return make(text) if make else self._permute.text(kind, text)
 
     def entities(self, text: str) -> Iterator[tuple[int, int, str]]:
-        """Start, end and kind of each entity, in order and without overlaps."""
+        """Start, end and kind of each entity, in order and without overlaps.
+
+        Once a text names a person, each part of the name counts wherever else it stands in that text.
+        """
         if not SIGNS.search(text) and SIGN_WORDS.isdisjoint(WORDS.findall(text)):
             return
-        for match in ENTITIES.finditer(text):
-            yield *match.span(match.lastgroup), match.lastgroup
+        found = [(*match.span(match.lastgroup), match.lastgroup) for match in ENTITIES.finditer(text)]
+        parts = {part for start, stop, kind in found if kind in ("name", "person") for part in text[start:stop].split(" ")}
+        parts |= {part.upper() for part in parts}
+        end = 0
+        for start, stop, kind in [*found, (len(text), len(text), "")]:
+            if parts:
+                yield from ((*word.span(), "name") for word in WORDS.finditer(text, end, start) if word[0] in parts)
+            if kind:
+                yield start, stop, kind
+            end = stop
 
     def replace(self, text: str) -> tuple[str, int]:
         """The text with surrogates, and how many entities it had."""
@@ -150,7 +167,8 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace every entity in the whole ``text`` of every row and count them in ``n_entities``.
 
     Found are e-mail and IP addresses, phone, card, account and social security
-    numbers, secrets, and names after a title or with a known given name. The same
+    numbers, secrets, and names after a title or with a known given name, along with
+    every other mention of their parts in the same text. The same
     ``key`` gives the same surrogates on every run; without it they cannot
     be traced back. Texts without entities, null ones included, stay as
     they are; so do all other columns (a clashing ``n_entities`` is replaced).
