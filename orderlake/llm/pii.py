@@ -34,7 +34,8 @@ ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèùâ
 _NAMES = {name: (kind, names) for kind, text in GIVEN_NAMES.items() for names in [text.split()] for name in names}
 _CAPITALISED = r"[^\W\d_a-zà-öø-ÿа-яα-ω][^\W\d_]+"
 PATTERNS = {
-    "secret": r"""\b(?i:api[_-]?key|access[_-]?key|auth|key|passwd|password|pwd|secret|token)\s*[=:]\s*["']?(?P<secret>[^\s"']{8,})"""
+    "secret": r"""(?:(?i:api[_-]?key|passwd|password|secret|token)|(?:(?<![^\W\d_])|(?<=[a-z])(?=[A-Z]))(?i:access[_-]?key|auth|key|pwd))"""
+              r"""(?:\\?["'])?\s*[=:]\s*(?:\\?["'])?(?P<secret>[^\s"']{8,})"""
               r"|(?P<key>(?<!\w)(?:AKIA[0-9A-Z]{16}|(?:ghp|sk|pk|xox[bp])[_-][\w-]{16,}|[0-9a-f]{32,64}|[0-9A-F]{32,64})(?!\w))",
     "email": r"(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)",
     "account": r"(?P<account>(?<!\w)[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?!\w))",
@@ -47,7 +48,7 @@ PATTERNS = {
 }
 ENTITIES = re.compile("|".join(PATTERNS.values()))
 #: A text can only hold an entity if it has one of these characters or words; most have neither and are not searched.
-SIGNS = re.compile(r"""[\d@]|[=:]\s*["']?[^\s"']{8}""")
+SIGNS = re.compile(r"""[\d@]|[=:]\s*(?:\\?["'])?[^\s"']{8}""")
 SIGN_WORDS = {w for title in TITLES for w in re.findall(r"\w+", title)} | set(_NAMES)
 WORDS = re.compile(r"\w+")
 HEX, HEX_TEXT = "0123456789abcdef", re.compile(r"(?=.*[a-fA-F])(?:[0-9a-f]{16,}|[0-9A-F]{16,})")
