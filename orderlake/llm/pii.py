@@ -48,7 +48,7 @@ PATTERNS = {
 }
 ENTITIES = re.compile("|".join(PATTERNS.values()))
 #: A text can only hold an entity if it has one of these characters or words; most have neither and are not searched.
-SIGNS = re.compile(r"""[\d@]|[=:]\s*(?:\\?["'])?[^\s"']{8}""")
+SIGNS = re.compile(r"""[\d@]|[=:]\s*(?:\\?["'])?[^\s"']{8}|AKIA|(?:ghp|sk|pk|xox[bp])[_-]|[a-f]{32}|[A-F]{32}""")
 SIGN_WORDS = {w for title in TITLES for w in re.findall(r"\w+", title)} | set(_NAMES)
 WORDS = re.compile(r"\w+")
 HEX, HEX_TEXT = "0123456789abcdef", re.compile(r"(?=.*[a-fA-F])(?:[0-9a-f]{16,}|[0-9A-F]{16,})")
