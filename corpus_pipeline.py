@@ -14,14 +14,14 @@ from orderlake.llm.queries import vocabulary
 from orderlake.session import materialize
 from orderlake.sources.tables import read_table
 
-#: Documents whose language is less certain than this are left out.
-LEAST_LANGUAGE_SCORE = 0.5
+#: Documents that fit their likeliest language less than this are left out. A rare word or two may cost as much.
+LEAST_LANGUAGE_FIT = -25.0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out texts without letters and those that fit no language of the labelled documents."""
     judged = language_id.identify(docs, language_id.train(docs, vocabulary("piece_bpe_32k.model")))
-    fits = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
+    fits = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("fit") >= LEAST_LANGUAGE_FIT)
     return judged.where(fits).select(docs.columns)
 
 

@@ -28,6 +28,9 @@ CACHED_WORDS = 400_000
 TEXTS_AT_ONCE = 256
 #: Expected uses added to every piece of every language.
 SMOOTHING = 0.05
+#: Log likelihood a letter of text in no learned language, as a multiple of a language's own text.
+#: Related languages that were not learned lie near 2, own texts rarely above 1.5.
+BACKGROUND = 1.75
 
 
 def read_pieces(vocabulary_file: str) -> dict[str, int]:
@@ -39,13 +42,17 @@ def read_pieces(vocabulary_file: str) -> dict[str, int]:
 
 @dataclass
 class PieceModel:
-    """Piece probabilities: a row per language, a column per piece, one for unknown letters and one of zeros."""
+    """Piece probabilities: a row per language, a column per piece, one for unknown letters and one of zeros.
+
+    ``levels`` is the log likelihood a letter of each language's own words.
+    """
 
     languages: list[str]
     pieces: dict[str, int]
     probabilities: np.ndarray
 
     def __post_init__(self):
+        self.levels = np.zeros(len(self.languages))
         self._longest = max(map(len, self.pieces), default=1)
         self._begins = {p[:n] for p in self.pieces for n in range(1, len(p) + 1)}
 
@@ -112,6 +119,8 @@ class PieceModel:
                             uses[k] += np.bincount(used, share[k], columns)
             uses[:, -1] = 0
             self.probabilities = uses / uses.sum(1, keepdims=True)
+        letters = counts @ np.fromiter(map(len, words), float, len(words))
+        self.levels = (counts * self.word_scores(words).T).sum(1) / np.maximum(letters, 1)
 
 
 def _by_length(words: list[str], most: int = 20_000) -> Iterator[list[int]]:
@@ -158,9 +167,9 @@ class Judge:
         self._known: dict[str, int] = {}
         self._scores = np.zeros((1024, len(model.languages)))
 
-    def __call__(self, texts: list[str | None]) -> list[tuple[str, float]]:
+    def __call__(self, texts: list[str | None]) -> list[tuple[str, float, float]]:
         if not self._model.languages:
-            return [(UNDETERMINED, 0.0)] * len(texts)
+            return [(UNDETERMINED, 0.0, 0.0)] * len(texts)
         if len(self._known) > CACHED_WORDS:
             self._known = {}
         words = [WORDS.findall((text or "").lower()) for text in texts]
@@ -172,32 +181,36 @@ class Judge:
         self._known.update(zip(new, range(first, first + len(new))))
         return [self._best(found) for found in words]
 
-    def _best(self, words: list[str]) -> tuple[str, float]:
+    def _best(self, words: list[str]) -> tuple[str, float, float]:
         if not words:
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, 0.0
         total = self._scores[np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))].sum(0)
         top = int(total.argmax())
-        return self._model.languages[top], float(1 / np.exp(total - total[top]).sum())
+        background = BACKGROUND * self._model.levels[top] * sum(map(len, words))
+        return self._model.languages[top], float(1 / np.exp(total - total[top]).sum()), float(total[top] - background)
 
 
 def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to every row, judged by its whole ``text`` alone.
+    """Add ``lang_pred``, ``score`` and ``fit`` to every row, judged by its whole ``text`` alone.
 
     ``lang_pred`` is the language under which the text's words are most likely
     and ``score`` its probability among the model's languages, taken as equally
-    frequent (ties: the first name). A text that is null or has no letter gets
-    ``und`` and 0. All other columns stay; clashing ones are replaced.
+    frequent (ties: the first name). ``fit`` is how much likelier (as a natural
+    logarithm) the text is in that language than in none of the model's; it falls
+    with the length of a text in another language. A text that is null or has no
+    letter gets ``und`` and zeros. All other columns stay; clashing ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, fit double")
     def judge(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         judged = Judge(shared.value)
         for column in columns:
             found = [judged(column.slice(at, TEXTS_AT_ONCE).to_pylist()) for at in range(0, len(column), TEXTS_AT_ONCE)]
-            best, sure = zip(*(pair for part in found for pair in part)) if found else ((), ())
-            yield pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(sure, pa.float64())], ["lang_pred", "score"])
+            best, sure, fit = zip(*(row for part in found for row in part)) if found else ((), (), ())
+            yield pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(sure, pa.float64()), pa.array(fit, pa.float64())],
+                                              ["lang_pred", "score", "fit"])
 
-    kept = docs.drop("lang_pred", "score", "_judged")
+    kept = docs.drop("lang_pred", "score", "fit", "_judged")
     return kept.withColumn("_judged", judge.asNondeterministic()(F.col("text").cast("string"))).select(
-        *[F.col(f"`{c}`") for c in kept.columns], "_judged.lang_pred", "_judged.score")
+        *[F.col(f"`{c}`") for c in kept.columns], "_judged.lang_pred", "_judged.score", "_judged.fit")

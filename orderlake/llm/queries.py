@@ -43,7 +43,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from the labelled documents outside the held-out third."""
     docs = read_table(spark, data_dir, "documents")
     model = language_id.train(docs.where(_remainder(3) != 1), vocabulary("piece_bpe_32k.model"))
-    return language_id.identify(docs.select("doc_id", (_remainder(3) == 1).alias("held_out"), "text"), model).drop("text")
+    return language_id.identify(docs.select("doc_id", (_remainder(3) == 1).alias("held_out"), "text"), model).drop("text", "fit")
 
 
 def leaked_test_items(spark: SparkSession, data_dir: str) -> DataFrame:

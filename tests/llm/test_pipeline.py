@@ -15,6 +15,18 @@ def test_stages_hand_on_documents(spark, data_root):
         docs = kept
 
 
+def test_only_texts_in_other_languages_are_left_out(spark, data_root):
+    other = ["Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem.",
+             "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto.",
+             "Όλοι οι άνθρωποι γεννιούνται ελεύθεροι και ίσοι στην αξιοπρέπεια και τα δικαιώματα."]
+    short = ["En.", "De.", "Xylophonist."]
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    added = spark.createDataFrame([(-1 - i, text, None) for i, text in enumerate([*other, *short])], docs.schema)
+    kept = corpus_pipeline.keep_known_languages(spark, docs.union(added), data_root)
+    assert {r.text for r in kept.where("doc_id < 0").collect()} == set(short)
+    assert kept.where("doc_id >= 0").count() >= 0.99 * docs.where(r"text RLIKE '\\p{L}'").count()
+
+
 def test_odd_documents_reach_the_end(spark, data_root):
     packed = corpus_pipeline.run(spark, os.path.join(data_root, "odd"))
     row = packed.selectExpr("count(*)", "max(offset + length)", "min(length)").first()
