@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import (
-    bloom_lm, decontamination, language_id, lattice_dedup, packing, pii, repeated_text, sharding, simhash, token_rollup)
+    bloom_lm, decontamination, language_id, lattice_dedup, license_scan, packing, pii, repeated_text, sharding, simhash, token_rollup)
 from orderlake.session import shared_dir
 from orderlake.sources.tables import read_table
 
@@ -94,3 +94,18 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable each document's text is under a word-pair model learned outside the held-out fifth."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", (_remainder(5) == 1).alias("held_out"), "text")
     return bloom_lm.score(docs, bloom_lm.train(docs.where("NOT held_out")))
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names licenses, which ones it names or quotes, and how much of it is license wording."""
+    found = license_scan.scan(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    phrases = [phrase for texts in license_scan.PHRASES.values() for phrase in texts]
+    named = found.select("doc_id", "n_words", "licensed_words", "matches", F.filter("matches", lambda m: m["template"].isin(phrases)).alias("named"))
+    return named.select(
+        "doc_id", "n_words", F.size("named").cast("long").alias("n_base"), F.array_min("named.start").alias("first_word"),
+        F.array_max("named.start").alias("last_word"), _listed("named.label").alias("base_labels"), _listed("matches.label").alias("labels"),
+        F.when(F.col("n_words") > 0, F.col("licensed_words") / F.col("n_words")).otherwise(0.0).alias("score"))
+
+
+def _listed(labels: str) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
