@@ -181,19 +181,22 @@ class DailyRun:
         stored = self._stored("load_ledger")
         return self.earlier.ledger if stored is None else self.earlier.ledger.unionByName(stored.select(self.earlier.ledger.columns))
 
-    def _raw(self) -> DataFrame:
-        return self.spark.read.schema(self.earlier.raw.schema).parquet(f"{self.out}/raw").select(RAW_FIELDS)
+    def _raw(self, run: str | None = None) -> DataFrame:
+        """Lines landed by earlier runs, or by the given one."""
+        path = f"{self.out}/raw/run={run}" if run else f"{self.out}/raw"
+        return self.spark.read.schema(self.earlier.raw.schema).parquet(path).select(RAW_FIELDS)
 
     def land(self, files: DataFrame, force: bool = False) -> tuple:
         """Land waiting files: lines, quarantine and, last, the ledger rows that confirm them."""
         stored = self._raw() if path_exists(self.spark, f"{self.out}/raw") else None
         ids = [df.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0] for df in (self.earlier.raw, stored) if df is not None]
-        lines, ledger, quarantine = landing.land(files, self._ledger(), self.now, force, max(ids))
-        lines.write.partitionBy("load_batch_id").parquet(f"{self.out}/raw/run={self.run}")
-        write_snapshot(quarantine, f"{self.out}/quarantine", self.run)
-        write_snapshot(ledger, f"{self.out}/load_ledger", self.run)
-        landed = self.spark.read.parquet(f"{self.out}/load_ledger").where(F.col("run") == self.run)
-        return None, (0, landed.agg(F.coalesce(F.sum("rows_loaded"), F.lit(0))).first()[0], quarantine.count(), None)
+        new = landing.Landing(files, self._ledger(), self.now, force, max(ids))
+        new.lines.write.partitionBy("load_batch_id").parquet(f"{self.out}/raw/run={self.run}")
+        lines = self._raw(self.run)
+        write_snapshot(new.quarantined(lines), f"{self.out}/quarantine", self.run)
+        write_snapshot(new.ledger_rows(lines), f"{self.out}/load_ledger", self.run)
+        held = self.spark.read.parquet(f"{self.out}/quarantine").where(F.col("run") == self.run).count()
+        return None, (new.files.agg(F.coalesce(F.sum("records"), F.lit(0))).first()[0], lines.count(), held, None)
 
     def _landed_layers(self) -> FeedLayers | None:
         """Staged tables of the batches that this and earlier runs landed, from the staging store."""

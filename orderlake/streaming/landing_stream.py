@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from orderlake.operators.dedup import keep_one
 from orderlake.schemas import FEED_FIELDS
-from orderlake.session import path_exists
+from orderlake.session import materialize, path_exists
 from orderlake.sources import landing
 
 LANDING_SCHEMA = T.StructType([
@@ -73,21 +73,22 @@ class LandingStream:
         earlier = self._stream_ledger(epoch)
         if earlier is not None:
             ledger = ledger.unionByName(earlier.select(*ledger.columns))
-        # Of several files with one name, the first readable one in arrival order lands.
-        readable = files.where(~landing.is_unreadable(F.col("content")))
-        order = [F.col("arrived_at").asc_nulls_last()]
-        first = keep_one(readable, ["file_name"], order).unionByName(
-            keep_one(files.join(readable.select("file_name"), "file_name", "left_anti"), ["file_name"], order))
+        # Of several files with one name, the first readable one in arrival order lands. Each gets a name of its own to be judged.
+        own_name = F.concat_ws("\0", "file_name", F.col("arrived_at").cast("string"), F.md5("content"))
+        broken = materialize(landing.unreadable_files(files.select(own_name.alias("file_name"), "content").dropDuplicates(["file_name"])), "unreadable-files")
+        judged = files.join(broken.select(F.col("file_name").alias("_own"), F.lit(True).alias("_broken")), own_name == F.col("_own"), "left")
+        first = keep_one(judged, ["file_name"], [F.col("_broken").isNotNull(), F.col("arrived_at").asc_nulls_last()]).drop("_own", "_broken")
         landed_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
         max_id = self.spark.createDataFrame([], "id long")
         if path_exists(self.spark, self.raw_dir):
             max_id = self.spark.read.parquet(self.raw_dir).where(F.col("epoch") < epoch).select("id")
         first_id = max_id.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-        raw, new_ledger, quarantined = landing.land(first, ledger, landed_at, force=False, first_row_id=first_id)
-        raw.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").parquet(f"{self.raw_dir}/epoch={epoch}")
-        new_ledger.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").parquet(
-            f"{self.ledger_dir}/epoch={epoch}")
-        quarantined.write.mode("overwrite").parquet(f"{self.out_dir}/quarantine/epoch={epoch}")
+        new = landing.Landing(first, ledger, landed_at, first_row_id=first_id)
+        folder = f"{self.raw_dir}/epoch={epoch}"
+        new.lines.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").parquet(folder)
+        stored = self.spark.read.schema("source_file string").parquet(folder)
+        new.quarantined(stored).write.mode("overwrite").parquet(f"{self.out_dir}/quarantine/epoch={epoch}")
+        new.ledger_rows(stored).withColumn("epoch", F.lit(epoch)).write.mode("overwrite").parquet(f"{self.ledger_dir}/epoch={epoch}")
 
     def run_available(self) -> None:
         """Consume every file currently in the landing folder, then stop."""

@@ -89,9 +89,9 @@ def test_replaced_tables_are_noticed(spark, small_dir, tmp_path):
     from orderlake import entrypoints as q
 
     for table in ("order_lines_raw", "load_ledger"):
-        shutil.copy(f"{small_dir}/{table}.parquet", tmp_path)
+        shutil.copyfile(f"{small_dir}/{table}.parquet", tmp_path / f"{table}.parquet")
     before = q.stage_batches(spark, str(tmp_path)).count()
     ledger = spark.read.parquet(f"{small_dir}/load_ledger.parquet")
     ledger.where("false").coalesce(1).write.parquet(str(tmp_path / "new"))
-    shutil.copy(next((tmp_path / "new").glob("part-*")), tmp_path / "load_ledger.parquet")
+    shutil.copyfile(next((tmp_path / "new").glob("part-*")), tmp_path / "load_ledger.parquet")
     assert before > 0 and q.stage_batches(spark, str(tmp_path)).count() == 0
