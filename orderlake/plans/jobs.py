@@ -106,6 +106,10 @@ def _new_run() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:6]
 
 
+#: Running totals stored beside the marts, one snapshot a month.
+CUSTOMER_TOTALS = "customer_totals"
+
+
 class MartStore:
     """The five marts under ``path``, each month kept as the run that last rebuilt it left it."""
 
@@ -119,15 +123,39 @@ class MartStore:
             return self.spark.createDataFrame([], "report_month date, run string")
         return self.spark.read.parquet(log).where(F.col("mart_name") == name).groupBy("report_month").agg(F.max("run").alias("run"))
 
-    def rebuild(self, wh: Warehouse | StoredWarehouse, name: str, months: list[dt.date], run: str) -> int:
-        """Replace the given months of a mart, clearing those that come out empty; returns the rows written."""
-        built = marts.build_mart(wh, name, months)
+    def rebuild(self, wh: Warehouse | StoredWarehouse, name: str, months: list[dt.date], run: str, carry_on: bool = False) -> int:
+        """Replace the given months of a mart, clearing those that come out empty; returns the rows written.
+
+        With ``carry_on`` all earlier months are up to date. Customer totals then go on from those stored for the month before.
+        """
+        if name == "mart_customer_segment_value":
+            monthly = materialize(marts.customer_months(wh, months, self._totals_before(min(months)) if carry_on else None), "customer-months")
+            write_snapshot(marts.customer_totals(monthly, months), f"{self.path}/{CUSTOMER_TOTALS}", run, ["report_month"])
+            self._log(CUSTOMER_TOTALS, months, run)
+            built = marts.mart_customer_segment_value(wh, months, monthly)
+        else:
+            built = marts.build_mart(wh, name, months)
         write_snapshot(built, f"{self.path}/{name}", run, ["report_month"])
         if not path_exists(self.spark, f"{self.path}/schemas/{name}"):
             built.limit(0).write.parquet(f"{self.path}/schemas/{name}")
+        self._log(name, months, run)
+        return self.read(name).where(F.col("report_month").isin(months)).count()
+
+    def _log(self, name: str, months: list[dt.date], run: str) -> None:
         self.spark.createDataFrame([(name, m, run) for m in months], "mart_name string, report_month date, run string").coalesce(
             1).write.mode("append").parquet(f"{self.path}/rebuilt")
-        return self.read(name).where(F.col("report_month").isin(months)).count()
+
+    def _totals_before(self, month: dt.date) -> DataFrame | None:
+        """Customer totals at the end of the last stored month before ``month``, or None."""
+        last = self.rebuilt(CUSTOMER_TOTALS).where(F.col("report_month") < month).orderBy(F.col("report_month").desc()).first()
+        if last is None:
+            return None
+        # The folder is named, so that no other month is listed or read.
+        folder = f"{self.path}/{CUSTOMER_TOTALS}/run={last['run']}/report_month={last['report_month']}"
+        if not path_exists(self.spark, folder):
+            return None
+        return self.spark.read.schema("customer_id long, frequency_count long, revenue decimal(38,2)").parquet(folder).withColumn(
+            "report_month", F.lit(last["report_month"]))
 
     def read(self, name: str) -> DataFrame:
         """A mart as of the last rebuild of each month."""
@@ -311,7 +339,7 @@ class DailyRun:
             if months and name == "mart_customer_segment_value":
                 months = sorted(r["report_month"] for r in touched.where(F.col("report_month") >= months[0]).collect())
             if months:
-                written += self.marts.rebuild(wh, name, months, self.run)
+                written += self.marts.rebuild(wh, name, months, self.run, carry_on=True)
         return None, (0, written, 0, None)
 
     def finish(self) -> DataFrame:

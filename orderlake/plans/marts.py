@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from orderlake.functions.dates import key_to_date, month_of_key
 from orderlake.functions.numeric import exact, exact_avg, ratio, round_to
 from orderlake.operators.ranking import quintiles
+from orderlake.operators.selection import bucket, cut_rows, ntile_ends
 from orderlake.plans.warehouse import Warehouse
 from orderlake.session import materialize
 
@@ -189,15 +190,34 @@ ROUTE_COLUMNS = ["shipping_mode_name", "market", "order_region", "order_country"
 
 # --- customer value ------------------------------------------------------------------------
 
+def _rfm_by_cuts(df: DataFrame) -> DataFrame:
+    """Add r/f/m quintile scores within each month, ties broken by customer id, without sorting the customers.
+
+    The rows at which quintiles end are found for all scores at once and broadcast: a dozen values a month.
+    """
+    values = {"recency_days": "_qr", "frequency_count": "f_score", "monetary_value": "m_score"}
+    long = df.select("report_month", "customer_id", F.inline(F.array(*[
+        F.struct(F.lit(out).alias("score"), F.col(c).cast("decimal(17,2)").alias("value")) for c, out in values.items()])))
+    cuts = cut_rows(long, ["report_month", "score"], "value", "customer_id", ntile_ends(5)).groupBy("report_month").agg(
+        *[F.max(F.when(F.col("score") == out, F.col("cuts"))).alias(f"_cuts{out}") for out in values.values()])
+    df = df.join(F.broadcast(cuts), "report_month", "left")
+    df = df.withColumns({out: bucket(F.col(c).cast("decimal(17,2)"), F.col("customer_id"), F.coalesce(f"_cuts{out}", F.array())) for c, out in values.items()})
+    return _rfm_digits(df)
+
+
+def _rfm_digits(df: DataFrame) -> DataFrame:
+    df = df.withColumn("r_score", (F.lit(6) - F.col("_qr")).cast("int")).drop("_qr")
+    return df.withColumn("rfm_score", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"),
+                                               F.col("m_score").cast("string")))
+
+
 def _rfm(df: DataFrame, ties: Sequence[str]) -> DataFrame:
     """Add r/f/m quintile scores within each month; ties broken by ``ties`` ascending."""
     tie_cols = [F.col(t).asc_nulls_first() for t in ties]
     df = quintiles(df, ["report_month"], [F.col("recency_days").asc_nulls_first(), *tie_cols], "_qr")
     df = quintiles(df, ["report_month"], [F.col("frequency_count").asc_nulls_first(), *tie_cols], "f_score")
     df = quintiles(df, ["report_month"], [F.col("monetary_value").asc_nulls_first(), *tie_cols], "m_score")
-    df = df.withColumn("r_score", (F.lit(6) - F.col("_qr")).cast("int")).drop("_qr")
-    return df.withColumn("rfm_score", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"),
-                                               F.col("m_score").cast("string")))
+    return _rfm_digits(df)
 
 
 def _customer_month(orders: DataFrame, key: str) -> DataFrame:
@@ -211,20 +231,46 @@ def _customer_month(orders: DataFrame, key: str) -> DataFrame:
     return agg.withColumn("recency_days", F.datediff(F.last_day("report_month"), F.col("_last_order_day")))
 
 
-def mart_customer_segment_value(wh: Warehouse, months: Sequence[dt.date] | None = None) -> DataFrame:
-    """Per customer and month: activity, totals from the first order to month end, RFM quintiles."""
+def customer_months(wh: Warehouse, months: Sequence[dt.date] | None = None, earlier: DataFrame | None = None) -> DataFrame:
+    """Each customer's activity per month with orders, and totals from the first order to month end.
+
+    ``earlier`` holds the customers' totals before the first of ``months`` (``CUSTOMER_TOTALS``). Then only orders from
+    that month on are read; without it, all earlier orders are.
+    """
     orders = wh.fct_orders
     if months:
-        last = max(months)
+        first, last = min(months), max(months)
         orders = orders.where((F.col("order_year") <= last.year) & (F.col("order_date_key") <= _first_key(last) + 30))
+        if earlier is not None:
+            orders = orders.where((F.col("order_year") >= first.year) & (F.col("order_date_key") >= _first_key(first)))
     monthly = _customer_month(orders, "customer_id")
+    if earlier is not None:
+        monthly = monthly.unionByName(earlier.select(
+            "customer_id", "report_month", F.col("frequency_count").alias("total_orders"), F.col("revenue").alias("_revenue")), allowMissingColumns=True)
     to_date = Window.partitionBy("customer_id").orderBy("report_month").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    monthly = monthly.withColumns({
-        "frequency_count": F.sum("total_orders").over(to_date),
-        "monetary_value": round_to(F.sum("_revenue").over(to_date), 15, 2),
-    })
-    monthly = _rfm(materialize(in_months(monthly, months)), ["customer_id"])
+    return monthly.withColumns({"frequency_count": F.sum("total_orders").over(to_date), "revenue": F.sum("_revenue").over(to_date)})
+
+
+#: A customer's orders and revenue from the first order to the end of a month.
+CUSTOMER_TOTALS = ["customer_id", "report_month", "frequency_count", "revenue"]
+
+
+def customer_totals(monthly: DataFrame, months: Sequence[dt.date]) -> DataFrame:
+    """Totals of all customers so far at the end of each of ``months``, from their ``customer_months``."""
+    following = F.lead("report_month").over(Window.partitionBy("customer_id").orderBy("report_month"))
+    ends = F.filter(F.array(*[F.lit(m) for m in months]), lambda m: (m >= F.col("report_month")) & (F.col("_next").isNull() | (m < F.col("_next"))))
+    return monthly.withColumn("_next", following).select("customer_id", F.explode(ends).alias("report_month"), "frequency_count",
+                                                         F.col("revenue").cast("decimal(38,2)").alias("revenue"))
+
+
+def mart_customer_segment_value(wh: Warehouse, months: Sequence[dt.date] | None = None, monthly: DataFrame | None = None) -> DataFrame:
+    """Per customer and month: activity, totals from the first order to month end, RFM quintiles.
+
+    ``monthly`` may hand over the stored ``customer_months``, if they are already built.
+    """
+    monthly = customer_months(wh, months) if monthly is None else monthly
+    monthly = _rfm_by_cuts(materialize(in_months(monthly.withColumn("monetary_value", round_to(F.col("revenue"), 15, 2)), months)))
     segment = _current(wh.dim_customer, "customer_id", "customer_key", ["customer_segment"])
     return monthly.join(segment, "customer_id", "left").select(
         "customer_id", "report_month", "customer_segment", F.col("total_orders").cast("long"),

@@ -120,3 +120,25 @@ def test_new_shipping_mode_moves_no_key(spark):
     rows = {r.shipping_mode_name: r for r in after.collect()}
     assert all(rows[r.shipping_mode_name] == r for r in before.collect())
     assert rows["Express"].shipping_mode_key == 3
+
+
+def test_customer_totals_go_on_from_the_month_before(spark, small_dir, tmp_path):
+    import datetime as dt
+
+    from orderlake import entrypoints as q
+
+    wh = q.warehouse(spark, small_dir)
+    months = [r[0] for r in q.mart_customer_segment_value(spark, small_dir).select("report_month").distinct().orderBy("report_month").collect()]
+    store = MartStore(spark, str(tmp_path / "marts"))
+    for part, run in ((months[:-3], "1"), (months[-3:-1], "2"), (months[-1:], "3")):
+        store.rebuild(wh, "mart_customer_segment_value", part, run, carry_on=True)
+    assert same_rows(store.read("mart_customer_segment_value"), q.mart_customer_segment_value(spark, small_dir))
+
+    class LastMonthOnly:
+        """Fails the test if older facts are needed."""
+        fct_orders = wh.fct_orders.where(F.col("order_date_key") >= int(months[-1].strftime("%Y%m%d")))
+        dim_customer = wh.dim_customer
+
+    store.rebuild(LastMonthOnly, "mart_customer_segment_value", months[-1:], "4", carry_on=True)
+    assert same_rows(store.read("mart_customer_segment_value"), q.mart_customer_segment_value(spark, small_dir))
+    assert store._totals_before(dt.date(1990, 1, 1)) is None
