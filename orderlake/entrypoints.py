@@ -147,7 +147,8 @@ def stage_batches(spark: SparkSession, data_dir: str, batches: list[str] | None
     ids = layers.batch_ids()
     if batches is not None:
         for b in batches:
-            _confirmed_batch(layers, b)
+            if layers.lines.where(F.col("load_batch_id") == b).isEmpty():
+                raise ValueError(f"batch {b!r} is not confirmed or has no landed rows")
         ids = ids.where(F.col("load_batch_id").isin(batches))
     return staging.staged_counts(layers.staged(), ids)
 
@@ -313,21 +314,32 @@ def publishable_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return _cached(spark, ("publishable", data_dir), build)
 
 
-def load_warehouse(spark: SparkSession, data_dir: str, batches: list[str] | None = None) -> DataFrame:
+def load_warehouse(spark: SparkSession, data_dir: str, batches: list[str] | None = None, out_dir: str | None = None) -> DataFrame:
     """Rows per warehouse table after loading the publishable (or the given) batches."""
     if batches is None:
-        return publishable_warehouse(spark, data_dir).table_counts()
+        return _stored_counts(publishable_warehouse(spark, data_dir), out_dir)
     ids = spark.createDataFrame([(b,) for b in batches], "load_batch_id string")
-    return Warehouse(_layers(spark, data_dir), ids).table_counts()
+    return _stored_counts(Warehouse(_layers(spark, data_dir), ids), out_dir)
+
+
+def _stored_counts(wh: Warehouse, out_dir: str | None) -> DataFrame:
+    """Store a warehouse under ``out_dir`` (default: a fresh folder in the shared folder) and count the stored tables' rows."""
+    from orderlake.plans.jobs import load_warehouse_job
+
+    log = load_warehouse_job(wh, out_dir or _job_dir(wh.spark, "warehouse"))
+    failed = log.where("status = 'failed'").first()
+    if failed:
+        raise RuntimeError(failed["error_message"])
+    return log.where("task_id <> 'load_warehouse'").select(F.expr("substring(task_id, 6)").alias("table_name"), F.col("rows_written").alias("rows"))
 
 
 def backfill_warehouse(spark: SparkSession, data_dir: str, start_date: dt.date | None = None,
-                       end_date: dt.date | None = None) -> DataFrame:
+                       end_date: dt.date | None = None, out_dir: str | None = None) -> DataFrame:
     """Reload from the newest good batch, dating dimension changes at the range end."""
     layers = _layers(spark, data_dir)
     start_date, end_date = _default_range(layers, start_date, end_date)
     newest = ledger.newest_success_batch(layers.ledger).select(F.col("batch_id").alias("load_batch_id"))
-    return Warehouse(layers, newest, effective_date=end_date).table_counts()
+    return _stored_counts(Warehouse(layers, newest, effective_date=end_date), out_dir)
 
 
 def _default_range(layers: FeedLayers, start: dt.date | None, end: dt.date | None) -> tuple[dt.date, dt.date]:

@@ -48,21 +48,27 @@ def customer_dimension_integrity(versions: DataFrame) -> DataFrame:
 def as_of_customer_lookup(orders_with_seq: DataFrame, versions: DataFrame) -> DataFrame:
     """Each order with the customer version in effect on its order date (latest start if several).
 
-    The range condition is evaluated on distinct (customer, order day) pairs,
-    not on orders: a bulk customer with many orders and many versions costs
-    days x versions, and the orders then join back on an equality.
+    Versions and distinct (customer, order day) pairs are merged into one ordered list per
+    customer, and the last version begun is carried forward, so the work is linear in both, whatever a bulk
+    customer orders. Only where that version has ended while an earlier one still runs, which a sound
+    dimension never has, the day is compared with all of the customer's versions.
     """
     o = orders_with_seq.where(F.col("order_date").isNotNull() & F.col("order_customer_id").isNotNull())
     first = keep_one(o, ["order_id"], [F.col("batch_seq")]).select(
         "order_id", F.col("order_customer_id").alias("customer_id"), "order_date",
         F.to_date("order_date").alias("_day"))
+    until = F.coalesce("effective_to", F.lit(FAR_FUTURE))
+    v = versions.where(F.col("effective_from") <= until).select("customer_id", F.struct(
+        F.col("effective_from").alias("version_from"), "customer_key", until.alias("until"), "customer_segment", "customer_city").alias("version"))
     days = first.select("customer_id", "_day").distinct()
-    v = versions.select(F.col("customer_id").alias("_cid"), F.col("effective_from").alias("version_from"),
-                        "effective_to", "customer_segment", "customer_city", "customer_key")
-    cond = ((days["customer_id"] == v["_cid"]) & (v["version_from"] <= days["_day"])
-            & (v["effective_to"].isNull() | (days["_day"] <= v["effective_to"])))
-    matched = days.join(v, cond, "inner")
-    best = keep_one(matched, ["customer_id", "_day"], [F.col("version_from").desc(), F.col("customer_key").desc()])
-    best = best.select("customer_id", "_day", "version_from", "customer_segment", "customer_city")
-    return first.join(best, ["customer_id", "_day"], "left").select(
-        "order_id", "customer_id", "order_date", "version_from", "customer_segment", "customer_city")
+    listed = v.select("customer_id", F.col("version.version_from").alias("_day"), "version").unionByName(days, allowMissingColumns=True)
+    so_far = Window.partitionBy("customer_id").orderBy("_day", F.col("version").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = listed.select("customer_id", "_day", F.col("version").isNull().alias("_asked"), F.last("version", ignorenulls=True).over(so_far).alias("version"),
+                            F.max("version.until").over(so_far).alias("_reach")).where("_asked")
+    runs_on = F.col("version.until") >= F.col("_day")
+    overlapped = F.coalesce(~runs_on & (F.col("_reach") >= F.col("_day")), F.lit(False))
+    found = carried.where(~overlapped & runs_on).select("customer_id", "_day", "version")
+    rest = carried.where(overlapped).select("customer_id", "_day").join(v, "customer_id").where(
+        F.col("_day").between(F.col("version.version_from"), F.col("version.until"))).groupBy("customer_id", "_day").agg(F.max("version").alias("version"))
+    return first.join(found.unionByName(rest), ["customer_id", "_day"], "left").select(
+        "order_id", "customer_id", "order_date", "version.version_from", "version.customer_segment", "version.customer_city")

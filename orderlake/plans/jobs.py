@@ -27,7 +27,8 @@ from orderlake.schemas import RAW_FIELDS
 from orderlake.session import materialize, path_exists
 from orderlake.sources import landing
 from orderlake.sources.ledger import SUCCESS, confirmed_batches, newest_success_batch
-from orderlake.sources.sinks import replace_partitions, write_snapshot
+from orderlake.sources.run_log import reserve_ids
+from orderlake.sources.sinks import read_parts, replace_parts, write_snapshot
 from orderlake.sources.tables import read_table
 
 AUDIT_SCHEMA = ("run_id long, dag_id string, run_name string, task_id string, execution_date date, "
@@ -38,14 +39,13 @@ AUDIT_SCHEMA = ("run_id long, dag_id string, run_name string, task_id string, ex
 
 @dataclass
 class StepLog:
-    """Collects one audit row per step; a failing step is recorded, later steps are skipped."""
+    """Collects one audit row per step; a failing step is recorded, later steps are skipped. Rows get their ids when stored."""
 
     dag_id: str
     run_name: str
     execution_date: dt.date
     rows: list[tuple] = field(default_factory=list)
     failed: bool = False
-    last_id: int = 0
 
     def step(self, task_id: str, fn, batch_id: str | None = None):
         """Run ``fn`` (returning ``(result, (read, written, rejected, dq_rate))``) and log it.
@@ -78,27 +78,23 @@ class StepLog:
 
     def _add(self, task_id, start, end, status, counts, batch_id, error):
         read, written, rejected, dq = counts
-        self.rows.append((self.last_id + len(self.rows) + 1, self.dag_id, self.run_name, task_id, self.execution_date, start, end,
+        self.rows.append((None, self.dag_id, self.run_name, task_id, self.execution_date, start, end,
                           int((end - start).total_seconds()), status, int(read), int(written), int(rejected), dq,
                           batch_id, error, end))
 
-    def frame(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(self.rows, AUDIT_SCHEMA)
+    def store(self, spark: SparkSession, path: str, run: str, *earlier: DataFrame) -> DataFrame:
+        """Append the rows to the log at ``path``, with ids beyond those of the ``earlier`` logs; returns them.
 
-
-def _last_run_id(spark: SparkSession, path: str, *earlier: DataFrame) -> int:
-    """Largest run id of the log at ``path`` and of ``earlier`` logs."""
-    logs = [*earlier, *([spark.read.parquet(path)] if path_exists(spark, path) else [])]
-    return max((log.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0] for log in logs), default=0)
-
-
-def _store_audit(audit: DataFrame, path: str, run: str) -> DataFrame:
-    """Append the run's audit rows; a failure to store them never fails the job."""
-    try:
-        write_snapshot(audit, path, run)
-    except Exception as exc:
-        logging.getLogger(__name__).warning("could not store audit rows under %s: %s", path, exc)
-    return audit
+        A failure to store them never fails the job.
+        """
+        try:
+            ids = reserve_ids(spark, path, len(self.rows), list(earlier))
+            rows = spark.createDataFrame([(i, *row[1:]) for i, row in zip(ids, self.rows)], AUDIT_SCHEMA)
+            write_snapshot(rows, path, run)
+            return rows
+        except Exception as exc:
+            logging.getLogger(__name__).warning("could not store audit rows under %s: %s", path, exc)
+            return spark.createDataFrame(self.rows, AUDIT_SCHEMA)
 
 
 def _new_run() -> str:
@@ -173,13 +169,12 @@ def backfill_marts_job(spark: SparkSession, data_dir: str, out_dir: str, start_d
     """
     months = marts.months_in_range(start_date, end_date)
     run = _new_run()
-    log = StepLog("orders_backfill", f"backfill__{start_date}__{end_date}__{run}", end_date,
-                  last_id=_last_run_id(spark, f"{out_dir}/task_runs"))
+    log = StepLog("orders_backfill", f"backfill__{start_date}__{end_date}__{run}", end_date)
     wh = wh or Warehouse(FeedLayers(spark, data_dir))
     store = MartStore(spark, f"{out_dir}/marts")
     for name in marts.MART_NAMES:
         log.step(name, lambda n=name: (None, (0, store.rebuild(wh, n, months, run), 0, None)))
-    return _store_audit(log.frame(spark), f"{out_dir}/task_runs", run)
+    return log.store(spark, f"{out_dir}/task_runs", run, read_table(spark, data_dir, "task_runs"))
 
 
 class DailyRun:
@@ -195,8 +190,7 @@ class DailyRun:
                  earlier: FeedLayers | None = None, earlier_results: DataFrame | None = None):
         self.spark, self.data_dir, self.out = spark, data_dir, out_dir.rstrip("/")
         self.run, self.now = _new_run(), dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
-        last_id = _last_run_id(spark, f"{self.out}/task_runs", read_table(spark, data_dir, "task_runs"))
-        self.log = StepLog("orders_daily", f"manual__{self.run}", run_date or dt.date.today(), last_id=last_id)
+        self.log = StepLog("orders_daily", f"manual__{self.run}", run_date or dt.date.today())
         self.earlier = earlier or FeedLayers(spark, data_dir)
         self.earlier_results = earlier_results
         self.marts = MartStore(spark, f"{self.out}/marts")
@@ -233,8 +227,7 @@ class DailyRun:
         done = self._stored("staged")
         layers = FeedLayers(self.spark, self.data_dir, ledger=self._stored("load_ledger").join(done, "batch_id", "left_semi"))
         for name in STAGED_TABLES:
-            schema = self.spark.read.parquet(f"{self.out}/staging_schemas/{name}").schema
-            vars(layers)[name] = self.spark.read.schema(schema).parquet(f"{self.out}/staging/{name}")
+            vars(layers)[name] = read_parts(self.spark, f"{self.out}/staging/{name}", "load_batch_id")
         return layers
 
     def stage(self) -> tuple:
@@ -248,9 +241,7 @@ class DailyRun:
             return None, (0, 0, 0, None)
         new = FeedLayers(self.spark, self.data_dir, raw=self._raw(), ledger=ledger.join(todo, "batch_id", "left_semi"))
         for name, df in new.staged().items():
-            replace_partitions(df, f"{self.out}/staging/{name}", ["load_batch_id"])
-            if not path_exists(self.spark, f"{self.out}/staging_schemas/{name}"):
-                df.limit(0).write.parquet(f"{self.out}/staging_schemas/{name}")
+            replace_parts(df, f"{self.out}/staging/{name}", "load_batch_id", new.batch_ids(), self.run)
         todo.coalesce(1).write.mode("append").parquet(f"{self.out}/staged")
         rows = staging.staged_counts(new.staged(), new.batch_ids()).agg(F.sum("rows")).first()[0] or 0
         return None, (new.lines.count(), rows, 0, None)
@@ -307,19 +298,7 @@ class DailyRun:
             return None, (0, 0, 0, None)
         before = StoredWarehouse(self.spark, path) if StoredWarehouse.exists(self.spark, path) else None
         wh = Warehouse(self.layers(), ready, previous=before)
-        written = 0
-        for name in WAREHOUSE_TABLES:
-            fact = name in FACT_TABLES
-            table = getattr(wh, f"new_{name}") if fact else wh.dim_product_full if name == "dim_product" else wh.table(name)
-            write_snapshot(table, f"{path}/{name}", self.run, ["order_year"] if fact else [])
-            if before is None:
-                table.limit(0).write.mode("ignore").parquet(f"{path}/schemas/{name}")
-            rows = table.count()
-            self.log.note(f"load_{name}", "success", written=rows)
-            written += rows
-        touched = staging.late_arrival_months(wh.orders, wh.batches).select(F.col("load_batch_id").alias("batch_id"), "report_month")
-        applied = ready.select(F.col("load_batch_id").alias("batch_id")).join(touched, "batch_id", "left")
-        applied.withColumn("run", F.lit(self.run)).coalesce(1).write.mode("append").parquet(f"{path}/applied")
+        written = store_warehouse(wh, path, self.run, self.log)
         rejected = wh.fact_load_rejects().where(~F.col("outcome").isin("written", "already_loaded")).agg(F.sum("rows")).first()[0] or 0
         return None, (wh.orders.count(), written, rejected, None)
 
@@ -344,7 +323,45 @@ class DailyRun:
 
     def finish(self) -> DataFrame:
         self.log.note("log_final_run", "failed" if self.log.failed else "success")
-        return _store_audit(self.log.frame(self.spark), f"{self.out}/task_runs", self.run)
+        return self.log.store(self.spark, f"{self.out}/task_runs", self.run, read_table(self.spark, self.data_dir, "task_runs"))
+
+
+def store_warehouse(wh: Warehouse, path: str, run: str, log: StepLog, whole: bool = False) -> int:
+    """Store what ``wh`` adds to the warehouse at ``path``, or with ``whole`` all of it, and list its batches as applied.
+
+    The list is written last, so that a run that fails on the way changes nothing. Logs one row per table; returns the rows written.
+    """
+    spark, written = wh.spark, 0
+    for name in WAREHOUSE_TABLES:
+        fact = name in FACT_TABLES
+        table = getattr(wh, f"new_{name}") if fact and not whole else wh.dim_product_full if name == "dim_product" else wh.table(name)
+        target = write_snapshot(table, f"{path}/{name}", run, ["order_year"] if fact else [])
+        table.limit(0).write.mode("ignore").parquet(f"{path}/schemas/{name}")
+        rows = spark.read.schema(table.schema).parquet(target).count()
+        log.note(f"load_{name}", "success", written=rows)
+        written += rows
+    batches, orders = wh.batches, wh.orders
+    if whole and wh.previous is not None:
+        batches = batches.unionByName(wh.previous.batches.join(batches, "batch_id", "left_anti"))
+        orders = wh.layers.stg_orders
+    touched = staging.late_arrival_months(orders, batches).select(F.col("load_batch_id").alias("batch_id"), "report_month")
+    batches.select("batch_id").join(touched, "batch_id", "left").withColumn("run", F.lit(run)).coalesce(1).write.mode("append").parquet(f"{path}/applied")
+    StoredWarehouse(spark, path).merge_runs(run)
+    return written
+
+
+def load_warehouse_job(wh: Warehouse, out_dir: str) -> DataFrame:
+    """Store all nine tables of ``wh`` under ``out_dir`` for later jobs to continue from; returns the run log's rows, one per table and step."""
+    run = _new_run()
+    log = StepLog("orders_history", f"manual__{run}", dt.date.today())
+
+    def load():
+        written = store_warehouse(wh, f"{out_dir}/warehouse", run, log, whole=True)
+        rejected = wh.fact_load_rejects().where(~F.col("outcome").isin("written", "already_loaded")).agg(F.sum("rows")).first()[0] or 0
+        return None, (wh.orders.count(), written, rejected, None)
+
+    log.step("load_warehouse", load)
+    return log.store(wh.spark, f"{out_dir}/task_runs", run, wh.layers.table("task_runs"))
 
 
 STAGED_TABLES = ["stg_orders", "stg_order_items", "stg_customers", "stg_products", "stg_suppliers"]
@@ -425,14 +442,12 @@ def backfill_run(spark: SparkSession, out_dir: str, base: Warehouse, start_date:
     newest = newest_success_batch(base.layers.ledger).select(F.col("batch_id").alias("load_batch_id"))
     if newest.isEmpty():
         raise ValueError("the ledger has no successful load")
-    log = StepLog("orders_backfill", f"backfill__{start_date}__{end_date}__{run}", end_date,
-                  last_id=_last_run_id(spark, f"{out_dir}/task_runs"))
+    log = StepLog("orders_backfill", f"backfill__{start_date}__{end_date}__{run}", end_date)
     wh = Warehouse(base.layers, newest, effective_date=end_date, previous=base)
     store = MartStore(spark, f"{out_dir}/marts")
 
     def warehouse_step():
-        for name in WAREHOUSE_TABLES:
-            write_snapshot(wh.table(name), f"{out_dir}/warehouse/{name}", run, ["order_year"] if name in FACT_TABLES else [])
+        store_warehouse(wh, f"{out_dir}/warehouse", run, log, whole=True)
         return None, (0, wh.new_fct_orders.count() + wh.new_fct_order_items.count(), 0, None)
 
     def marts_step(part: list[dt.date]):
@@ -455,7 +470,7 @@ def backfill_run(spark: SparkSession, out_dir: str, base: Warehouse, start_date:
             log.step("backfill_marts", lambda m=month: marts_step([m]))
             steps.append(("backfill_marts", month, "success" if log.rows[-1][8] == "success" else "failed", log.rows[-1][10]))
     log.note("backfill_summary", "failed" if any(s[2] == "failed" for s in steps) else "success", written=sum(s[3] for s in steps))
-    _store_audit(log.frame(spark), f"{out_dir}/task_runs", run)
+    log.store(spark, f"{out_dir}/task_runs", run, base.layers.table("task_runs"))
     return spark.createDataFrame(steps, "task_id string, report_month date, status string, rows_written long")
 
 
@@ -468,8 +483,7 @@ def late_model_job(spark: SparkSession, data_dir: str, out_dir: str, retrain_thr
     """
     run = _new_run()
     log_path = f"{out_dir}/task_runs"
-    log = StepLog("late_delivery_model", f"manual__{run}", dt.date.today(),
-                  last_id=_last_run_id(spark, log_path, read_table(spark, data_dir, "task_runs")))
+    log = StepLog("late_delivery_model", f"manual__{run}", dt.date.today())
     state: dict = {}
 
     def check():
@@ -513,4 +527,4 @@ def late_model_job(spark: SparkSession, data_dir: str, out_dir: str, retrain_thr
         return None, (state["rows"], scores.count(), 0, None)
 
     log.step("score_orders", score_step)
-    return _store_audit(log.frame(spark), log_path, run)
+    return log.store(spark, log_path, run, read_table(spark, data_dir, "task_runs"))

@@ -132,10 +132,14 @@ def evaluate_rules(rules: list[Rule], targets: dict[str, DataFrame], batch_ids:
                 "_found", F.lit(True))
             joined = target.join(keys, (target["load_batch_id"] == keys["load_batch_id"]) & (
                 F.col(rule.column_name) == F.col("_ref")), "left").drop(keys["load_batch_id"])
-            pieces.append(joined.groupBy("load_batch_id").agg(
-                F.count(F.lit(1)).alias("rows_checked"),
-                F.count_if(F.col("_found").isNull()).alias("rows_failed")).withColumn(
-                "rule_name", F.lit(rule.rule_name)))
+            try:
+                pieces.append(materialize(joined.groupBy("load_batch_id").agg(
+                    F.count(F.lit(1)).alias("rows_checked"),
+                    F.count_if(F.col("_found").isNull()).alias("rows_failed")).withColumn(
+                    "rule_name", F.lit(rule.rule_name)), "rules"))
+            except (PySparkException, Py4JError) as exc:
+                # For example text that does not convert to the type of the column it refers to.
+                errors[rule.rule_name] = str(exc)
             continue
         if rule.check_type not in CHECK_TYPES:
             errors[rule.rule_name] = f"unknown check type {rule.check_type!r}"

@@ -502,11 +502,24 @@ class StoredWarehouse:
     (``<table>/run=<run id>``). A run counts once ``applied`` lists it: then the newest
     run's dimensions and all runs' facts are the state. What a failed run
     wrote is never read, so the next run starts from where the last good one ended.
+
+    Facts of many small runs are merged now and then into one folder. ``merged`` lists it with the folders it replaces
+    in a single write, after which readers use it instead.
     """
 
+    #: So many fact folders of one level are merged into one of the next, so a row is copied once per level.
+    MERGE_AFTER = 10
+
     def __init__(self, spark, path: str):
         self.spark, self.path = spark, path
         self._runs = [r["run"] for r in self.applied.select("run").distinct().orderBy("run").collect()]
+        #: Fact folders to read, with how often their rows have been merged.
+        self.folders = dict.fromkeys(self._runs, 0)
+        if path_exists(spark, f"{path}/merged"):
+            for merge in spark.read.parquet(f"{path}/merged").orderBy("folder").collect():
+                # Of two merges of the same folders, the first counts.
+                if all(folder in self.folders for folder in merge["replaces"]):
+                    self.folders[merge["folder"]] = 1 + max(self.folders.pop(folder) for folder in merge["replaces"])
 
     @staticmethod
     def exists(spark, path: str) -> bool:
@@ -521,9 +534,23 @@ class StoredWarehouse:
         table = "dim_product" if name == "dim_product_full" else name
         if table not in WAREHOUSE_TABLES:
             raise AttributeError(name)
-        runs = self._runs if table in FACT_TABLES else self._runs[-1:]
+        runs = list(self.folders) if table in FACT_TABLES else self._runs[-1:]
         # The schema is stored apart: a run that adds no facts leaves no files to read it from.
         schema = self.spark.read.parquet(f"{self.path}/schemas/{table}").schema
         found = self.spark.read.schema(schema).option("basePath", f"{self.path}/{table}").parquet(
             *[f"{self.path}/{table}/run={run}" for run in runs])
         return found.select(schema.names)
+
+    def merge_runs(self, run: str) -> None:
+        """Merge the fact folders of each level that holds too many; ``run`` names the new folders."""
+        for level in range(max(self.folders.values()) + 1):
+            small = [folder for folder, merges in self.folders.items() if merges == level]
+            if len(small) < self.MERGE_AFTER:
+                continue
+            merged = f"{run}-merged{level}"
+            for table in FACT_TABLES:
+                schema = self.spark.read.parquet(f"{self.path}/schemas/{table}").schema
+                found = self.spark.read.schema(schema).option("basePath", f"{self.path}/{table}").parquet(*[f"{self.path}/{table}/run={folder}" for folder in small])
+                found.select(schema.names).repartition("order_year").write.partitionBy("order_year").parquet(f"{self.path}/{table}/run={merged}")
+            self.spark.createDataFrame([(merged, small)], "folder string, replaces array<string>").coalesce(1).write.mode("append").parquet(f"{self.path}/merged")
+            self.folders = {folder: merges for folder, merges in self.folders.items() if folder not in small} | {merged: level + 1}

@@ -1,8 +1,7 @@
-"""Table writers: replace partitions, insert if absent, snapshots.
+"""Table writers: replace parts, insert if absent, snapshots.
 
-Tables are Parquet folders. Writers never overwrite a folder they read in the
-same plan: partition replacement only touches the partitions being written,
-inserts only append, and replacements of whole tables go to a new snapshot.
+Tables are Parquet folders. Writers never overwrite or delete files: replaced
+parts and whole tables go to new folders, and a list written last says which folders count.
 """
 
 from __future__ import annotations
@@ -16,15 +15,23 @@ from orderlake.operators.dedup import keep_one
 from orderlake.session import path_exists
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Overwrite exactly the partitions present in ``df`` (for example the batches being re-staged)."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+def replace_parts(df: DataFrame, path: str, part: str, parts: DataFrame, run: str) -> None:
+    """Replace the rows of the given ``parts`` (for example the batches being re-staged) in the table at ``path``.
+
+    ``df`` holds the new rows, ``part`` names the column that tells them apart, and ``parts`` lists its values, those without new rows
+    included: their old rows go too. Nothing changes until the list of current parts is written, in one file at the end.
+    """
+    write_snapshot(df, f"{path}/rows", run, [part])
+    df.limit(0).write.mode("ignore").parquet(f"{path}/schema")
+    parts.select(part).distinct().withColumn("run", F.lit(run)).coalesce(1).write.mode("append").parquet(f"{path}/parts")
+
+
+def read_parts(spark: SparkSession, path: str, part: str) -> DataFrame:
+    """The table written by ``replace_parts``: each part as the last run that replaced it left it."""
+    schema = spark.read.parquet(f"{path}/schema").schema
+    current = spark.read.parquet(f"{path}/parts").groupBy(part).agg(F.max("run").alias("run"))
+    rows = spark.read.schema(schema.add("run", "string")).parquet(f"{path}/rows")
+    return rows.join(current, [part, "run"], "left_semi").select(schema.names[:-1])
 
 
 def insert_if_absent(df: DataFrame, path: str, keys: Sequence[str], order: Sequence | None = None,

@@ -8,7 +8,8 @@ from orderlake.plans.layers import FeedLayers
 from orderlake.plans.marts import MART_NAMES, build_mart
 from orderlake.plans.warehouse import FACT_TABLES, StoredWarehouse, Warehouse
 from orderlake.session import materialize
-from orderlake.sources.sinks import insert_if_absent, replace_partitions
+from orderlake.sources.run_log import reserve_ids
+from orderlake.sources.sinks import insert_if_absent, read_parts, replace_parts
 
 
 def test_insert_if_absent_is_idempotent(spark, tmp_path):
@@ -22,14 +23,76 @@ def test_insert_if_absent_is_idempotent(spark, tmp_path):
     assert got == {1: "a", 2: "c", 3: "d"}
 
 
-def test_replace_partitions_touches_only_written_batches(spark, tmp_path):
+def test_replaced_parts_lose_their_old_rows(spark, tmp_path):
     path = str(tmp_path / "staged")
-    replace_partitions(spark.createDataFrame([("b1", 1), ("b2", 2)], "load_batch_id string, x int"), path,
-                       ["load_batch_id"])
-    replace_partitions(spark.createDataFrame([("b2", 20), ("b2", 21)], "load_batch_id string, x int"), path,
-                       ["load_batch_id"])
-    got = sorted((r["load_batch_id"], r["x"]) for r in spark.read.parquet(path).collect())
-    assert got == [("b1", 1), ("b2", 20), ("b2", 21)]
+
+    def replace(rows, batches, run):
+        replace_parts(spark.createDataFrame(rows, "load_batch_id string, x int"), path, "load_batch_id",
+                      spark.createDataFrame([(b,) for b in batches], "load_batch_id string"), run)
+        return sorted(tuple(r) for r in read_parts(spark, path, "load_batch_id").select("load_batch_id", "x").collect())
+
+    assert replace([("b1", 1), ("b2", 2)], ["b1", "b2"], "1") == [("b1", 1), ("b2", 2)]
+    assert replace([("b2", 20), ("b2", 21)], ["b2"], "2") == [("b1", 1), ("b2", 20), ("b2", 21)]
+    # A part staged again without rows keeps none.
+    assert replace([], ["b1"], "3") == [("b2", 20), ("b2", 21)]
+    # Rows without an entry in the list, as a failed run leaves them, do not count.
+    spark.createDataFrame([("b1", 9)], "load_batch_id string, x int").write.partitionBy("load_batch_id").parquet(f"{path}/rows/run=4")
+    assert read_parts(spark, path, "load_batch_id").count() == 2
+
+
+def test_jobs_at_once_never_share_a_run_id(spark, tmp_path):
+    from concurrent.futures import ThreadPoolExecutor
+
+    earlier = spark.createDataFrame([(250,)], "run_id long")
+    with ThreadPoolExecutor(8) as pool:
+        got = list(pool.map(lambda n: reserve_ids(spark, str(tmp_path / "task_runs"), n, [earlier]), [3, 150, 1, 0, 99, 100, 101, 7]))
+    ids = [i for part in got for i in part]
+    assert [len(part) for part in got] == [3, 150, 1, 0, 99, 100, 101, 7]
+    assert len(set(ids)) == len(ids) and min(ids) > 250
+
+
+def test_many_runs_are_merged_into_few_folders(spark, small_dir, tmp_path, monkeypatch):
+    from orderlake import entrypoints as q
+
+    monkeypatch.setattr(StoredWarehouse, "MERGE_AFTER", 3)
+    path = str(tmp_path / "warehouse")
+    facts = {name: materialize(q.warehouse(spark, small_dir).table(name)) for name in FACT_TABLES}
+    for i in range(10):
+        for name, fact in facts.items():
+            fact.where(F.col("order_id") % 10 == i).write.partitionBy("order_year").parquet(f"{path}/{name}/run={i}")
+            fact.limit(0).write.mode("ignore").parquet(f"{path}/schemas/{name}")
+        spark.createDataFrame([(str(i), f"b{i}", None)], "run string, batch_id string, report_month date").write.mode("append").parquet(f"{path}/applied")
+        if i == 4:
+            # A merge that stops before its list is written changes nothing.
+            with monkeypatch.context() as patch:
+                patch.setattr(spark, "createDataFrame", None)
+                try:
+                    StoredWarehouse(spark, path).merge_runs("broken")
+                except TypeError:
+                    pass
+        StoredWarehouse(spark, path).merge_runs(str(i))
+        stored = StoredWarehouse(spark, path)
+        assert len(stored.folders) <= 5
+        assert stored.fct_orders.count() == facts["fct_orders"].where(F.col("order_id") % 10 <= i).count()
+    assert all(same_rows(getattr(stored, name), fact) for name, fact in facts.items())
+
+
+def test_daily_run_continues_from_a_backfill(spark, data_root, tmp_path):
+    import datetime as dt
+
+    from orderlake import entrypoints as q
+
+    mid_dir, out = os.path.join(data_root, "sf0.01"), str(tmp_path / "store")
+    steps = q.backfill_run(spark, mid_dir, dt.date(2017, 11, 1), dt.date(2017, 12, 31), out).collect()
+    assert {r.status for r in steps} == {"success"}
+    stored, base = StoredWarehouse(spark, f"{out}/warehouse"), q.publishable_warehouse(spark, mid_dir)
+    before = stored.fct_orders.count()
+    assert before + stored.fct_order_items.count() == base.fct_orders.count() + base.fct_order_items.count() + steps[0].rows_written
+    log = q.daily_run(spark, mid_dir, out)
+    assert log.where("status = 'failed'").count() == 0
+    assert StoredWarehouse(spark, f"{out}/warehouse").fct_orders.count() >= before
+    ids = spark.read.parquet(f"{out}/task_runs").select("run_id")
+    assert ids.count() == ids.distinct().count() > 20
 
 
 def test_daily_run_twice_adds_nothing_the_second_time(spark, data_root, tmp_path):
