@@ -74,3 +74,14 @@ def test_rules_that_fail_while_running_fail_alone(spark):
     got = _by_rule(rows)
     assert got[("b1", "good")] == (4, 1, False) and got[("b1", "also_good")] == (4, 0, True)
     assert {got[("b1", r)] for r in ("text_range", "bad_cast", "bad_pattern")} == {(0, 1, False)}
+
+
+def test_reference_that_does_not_convert_fails_alone(spark):
+    orders = spark.createDataFrame([("b", 1, "x"), ("b", 2, "2")], "load_batch_id string, order_id long, note string")
+    items = spark.createDataFrame([("b", 1), ("b", 3)], "load_batch_id string, order_id long")
+    rules = [Rule("text", "stg_orders", "note", "referential", "critical", ref_table="stg_order_items", ref_column="order_id"),
+             Rule("ids", "stg_order_items", "order_id", "referential", "critical", ref_table="stg_orders", ref_column="order_id"),
+             Rule("filled", "stg_orders", "note", "not_null", "warning")]
+    got = {r.rule_name: (r.rows_checked, r.rows_failed) for r in evaluate_rules(
+        rules, {"stg_orders": orders, "stg_order_items": items}, orders.select("load_batch_id")).collect()}
+    assert got == {"text": (0, 1), "ids": (2, 1), "filled": (2, 0)}
