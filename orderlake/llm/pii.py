@@ -2,9 +2,9 @@
 
 A surrogate has the shape of the original: digits stay digits, vowels vowels and
 consonants consonants of the same alphabet and case, and punctuation stays. Known
-given names become names of the same gender and script. Replacement is a keyed
-permutation of everything with the same shape. So one original has one surrogate
-wherever it occurs, and two originals never share one, without a table of them.
+given names become names of the same gender and script, and card and account numbers
+keep valid check digits. Replacement is a keyed permutation of everything with the same shape. So one
+original has one surrogate wherever it occurs, and two originals never share one, without a table of them.
 """
 
 from __future__ import annotations
@@ -32,10 +32,12 @@ TITLES = ["Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèùâêîôûäöü", "çñß", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
 
 _NAMES = {name: (kind, names) for kind, text in GIVEN_NAMES.items() for names in [text.split()] for name in names}
-_CAPITALISED = r"[^\W\d_a-zà-öø-ÿа-яα-ω][^\W\d_]+"
+#: Capitalised words that start a sentence after a name rather than belong to it.
+SENTENCE_STARTS = ["A", "An", "And", "But", "He", "If", "In", "It", "On", "She", "That", "The", "They", "This", "We", "When", "You"]
+_CAPITALISED = rf"(?!(?:{'|'.join(SENTENCE_STARTS)})\b)" r"[^\W\d_a-zà-öø-ÿа-яα-ω][^\W\d_]+"
 PATTERNS = {
     "secret": r"""(?:(?i:api[_-]?key|passwd|password|secret|token)|(?:(?<![^\W\d_])|(?<=[a-z])(?=[A-Z]))(?i:access[_-]?key|auth|key|pwd))"""
-              r"""(?:\\?["'])?\s*[=:]\s*(?:\\?["'])?(?P<secret>[^\s"']{8,})"""
+              r"""(?:\\?["'])?\s*[=:]\s*(?:\\?["'])?(?![A-Za-z_]+(?:\.[A-Za-z_]+)+(?![^\s();,]))(?P<secret>[^\s"']{8,})"""
               r"|(?P<key>(?<!\w)(?:AKIA[0-9A-Z]{16}|(?:ghp|sk|pk|xox[bp])[_-][\w-]{16,}|[0-9a-f]{32,64}|[0-9A-F]{32,64})(?!\w))",
     "email": r"(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)",
     "account": r"(?P<account>(?<!\w)[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?!\w))",
@@ -54,6 +56,22 @@ WORDS = re.compile(r"\w+")
 HEX, HEX_TEXT = "0123456789abcdef", re.compile(r"(?=.*[a-fA-F])(?:[0-9a-f]{16,}|[0-9A-F]{16,})")
 
 
+def check_sum(card: str) -> int:
+    """Luhn sum of a card number; a multiple of ten if the number is valid."""
+    digits = [int(c) for c in card if c.isdigit()][::-1]
+    return sum(digits[::2]) + sum(d // 5 + 2 * d % 10 for d in digits[1::2])
+
+
+def remainder(account: str) -> int:
+    """Remainder by 97 of an international account number; 1 if the number is valid."""
+    text = account.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97
+
+
+#: Numbers of these kinds count only with valid check digits; others are order numbers, ISBNs and the like.
+VALID = {"card": lambda text: check_sum(text) % 10 == 0, "account": lambda text: remainder(text) == 1}
+
+
 class Permutation:
     """Keyed permutation of the strings of each shape."""
 
@@ -98,19 +116,41 @@ class Permutation:
             left, right = right, left ^ self._number("address", turn, right) & 0xFFFF
         return f"{left >> 8}.{left & 255}.{right >> 8}.{right & 255}"
 
+    def card(self, text: str) -> str:
+        """Another valid card number of the same kind: the first digit stays and the last one is the check digit."""
+        body = text[0] + self.text("card" + text[0], text[1:-1])
+        return body + str(-check_sum(body + "0") % 10)
+
+    def account(self, text: str) -> str:
+        """Another valid account number of the same country."""
+        country, body = text[:2], self.text("account" + text[:2], text[4:])
+        return f"{country}{98 - remainder(country + '00' + body):02d}{body}"
+
+    def surname(self, word: str) -> str:
+        """Another word of the same shape that is no listed given name: the permutation goes on until it leaves the lists."""
+        word = self.text("name", word)
+        while _listed(word):
+            word = self.text("name", word)
+        return word
+
     def given_name(self, name: str) -> str:
         kind, names = _NAMES[name]
         order = sorted(names, key=lambda n: self._number(kind, n))
         return order[(order.index(name) + 1) % len(order)]
 
 
+def _listed(word: str) -> str | None:
+    """The given name that a word is, in its listed spelling."""
+    return next((name for name in (word, word.capitalize()) if name in _NAMES), None)
+
+
 class Surrogates:
     """Finds entities in a text and replaces them."""
 
     def __init__(self, key: bytes):
         self._permute = Permutation(key)
         self._kinds: dict[str, Callable[[str], str]] = {
-            "address": self._permute.address, "email": self._email, "name": self._name, "person": self._name,
+            "address": self._permute.address, "card": self._permute.card, "account": self._permute.account, "email": self._email, "name": self._name, "person": self._name,
             "phone": self._phone}
 
     def _email(self, text: str) -> str:
@@ -128,9 +168,9 @@ class Surrogates:
         return " ".join(map(self._name_part, text.split(" ")))
 
     def _name_part(self, word: str) -> str:
-        given = word if word in _NAMES else word.capitalize()
-        if given not in _NAMES:
-            return self._permute.text("name", word)
+        given = _listed(word)
+        if given is None:
+            return self._permute.surname(word)
         return self._permute.given_name(given).upper() if word.isupper() else self._permute.given_name(given)
 
     def of(self, kind: str, text: str) -> str:
@@ -144,7 +184,8 @@ class Surrogates:
         """
         if not SIGNS.search(text) and SIGN_WORDS.isdisjoint(WORDS.findall(text)):
             return
-        found = [(*match.span(match.lastgroup), match.lastgroup) for match in ENTITIES.finditer(text)]
+        found = [(*match.span(match.lastgroup), match.lastgroup) for match in ENTITIES.finditer(text)
+                 if match.lastgroup not in VALID or VALID[match.lastgroup](match[match.lastgroup])]
         parts = {part for start, stop, kind in found if kind in ("name", "person") for part in text[start:stop].split(" ")}
         parts |= {part.upper() for part in parts}
         end = 0

@@ -1,5 +1,7 @@
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from orderlake.llm import queries
 from orderlake.session import materialize
@@ -15,6 +17,17 @@ def test_stages_hand_on_documents(spark, data_root):
         docs = kept
 
 
+def test_columns_of_any_name_pass_unchanged(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
+    names = ["score", "fit", "leaks", "row", "_row", "document", "component_id", "n_entities", "lang_pred"]
+    docs = materialize(docs.withColumns({name: F.col("doc_id") * 7 for name in names}))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, folder))
+    assert docs.count() > 100 and docs.where(" OR ".join(f"{name} <> doc_id * 7" for name in names)).count() == 0
+    assert docs.where("n_chars <> length(text)").count() == 0
+
+
 def test_only_texts_in_other_languages_are_left_out(spark, data_root):
     other = ["Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem.",
              "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto.",
