@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -136,8 +136,8 @@ def train(labelled: DataFrame, vocabulary_file: str, docs_per_language: int = 20
 
     Rows where either is null are left out. The model is fitted on a random
     sample of about ``docs_per_language`` documents of each language, from which
-    it uses the ``words`` most frequent pairs of language and word, so training
-    costs the same on any corpus. Without labelled rows it knows no language.
+    it uses the most frequent words of each, ``words`` in all, so training
+    costs the same on any corpus and small languages keep their words. Without labelled rows it knows no language.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -150,7 +150,8 @@ def train(labelled: DataFrame, vocabulary_file: str, docs_per_language: int = 20
     sample = labelled.sampleBy("lang", {k: min(1.0, docs_per_language / n) for k, n in sizes.items()}, seed=1)
     found = sample.select("lang", F.explode(F.regexp_extract_all(
         F.lower("text"), F.lit(rf"(\p{{L}}{{1,{LONGEST_WORD}}})"))).alias("word")).groupBy("lang", "word").count()
-    rows = found.orderBy(F.desc("count"), "lang", "word").limit(words).collect()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    rows = found.withColumn("place", place).where(F.col("place") <= max(1, words // len(languages))).orderBy("lang", "place").collect()
     column = {w: i for i, w in enumerate(sorted({r["word"] for r in rows}))}
     counts = np.zeros((len(languages), len(column)))
     for row in rows:
@@ -182,7 +183,8 @@ class Judge:
         return [self._best(found) for found in words]
 
     def _best(self, words: list[str]) -> tuple[str, float, float]:
-        if not words:
+        # Numerals such as "²" and "Ⅷ" can stand in words, but are no letters.
+        if not any(letter.isalpha() for word in words for letter in word):
             return UNDETERMINED, 0.0, 0.0
         total = self._scores[np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))].sum(0)
         top = int(total.argmax())

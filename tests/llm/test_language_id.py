@@ -62,3 +62,13 @@ def test_odd_texts_and_clashing_columns(spark):
     assert got == {1: ("und", 0.0), 2: ("und", 0.0), 3: ("und", 0.0), 4: ("en", 1.0), 5: ("en", 1.0)}
     untaught = language_id.train(docs.limit(0), VOCABULARY)
     assert {r.lang_pred for r in language_id.identify(docs, untaught).collect()} == {"und"}
+
+
+def test_numerals_are_no_letters_and_small_languages_keep_their_words(spark):
+    # Two made-up languages; the larger one has many more words, and all of them are more frequent.
+    large = " ".join(f"{a}{b}o" for a in "bcdfghjklm" for b in "aeiou") + " "
+    labelled = spark.createDataFrame([(large * 5, "large")] * 50 + [("xyx zyz xzx", "small")] * 2, "text string, lang string")
+    model = language_id.train(labelled, VOCABULARY, words=20)
+    texts = ["xyx zyz", "bao cao", "²", "½ Ⅷ 12", "x²", None]
+    found = language_id.identify(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string"), model)
+    assert [r.lang_pred for r in found.orderBy("i").collect()] == ["small", "large", "und", "und", "small", "und"]
