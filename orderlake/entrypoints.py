@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.plans import (
-    audit, dimension_checks, late_risk_model, marts, quality, reconciliation, reports, staging, views)
+    audit, demand, dimension_checks, late_risk_model, marts, quality, reconciliation, reports, staging, views)
 from orderlake.plans.layers import FeedLayers, feed_layers
 from orderlake.plans.warehouse import Warehouse
 from orderlake.session import folder_stamp, is_directory, materialize, shared_dir
@@ -171,13 +171,15 @@ def late_arrival_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- quality -------------------------------------------------------------------------------
 
+def _checked_tables(layers: FeedLayers) -> dict[str, DataFrame]:
+    return {"stg_orders": layers.stg_orders, "stg_order_items": layers.stg_order_items, "stg_customers": layers.stg_customers}
+
+
 def _rule_results(spark: SparkSession, data_dir: str) -> DataFrame:
     def build():
         layers = _layers(spark, data_dir)
         rules = quality.load_rules(layers.table("quality_rules"))
-        targets = {"stg_orders": layers.stg_orders, "stg_order_items": layers.stg_order_items,
-                   "stg_customers": layers.stg_customers}
-        return materialize(quality.evaluate_rules(rules, targets, layers.batch_ids()))
+        return materialize(quality.evaluate_rules(rules, _checked_tables(layers), layers.batch_ids()))
     return _cached(spark, ("rules", data_dir), build)
 
 
@@ -186,6 +188,14 @@ def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rule_results(spark, data_dir)
 
 
+def quality_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed lines behind every failed rule, with the text as it was sent, for the sender to correct."""
+    layers = _layers(spark, data_dir)
+    tables = _checked_tables(layers)
+    origins = {name: staging.with_origin(name, table, layers.lines) for name, table in tables.items()}
+    return quality.violations(quality.load_rules(layers.table("quality_rules")), _rule_results(spark, data_dir), tables, origins)
+
+
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: rules passed and failed, failures by severity, share passed."""
     return quality.quality_summary(_rule_results(spark, data_dir), _layers(spark, data_dir).batch_ids())
@@ -289,6 +299,13 @@ def stale_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.stale_order_facts(warehouse(spark, data_dir))
 
 
+def correct_stale_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Correct stored facts by re-sent orders and rebuild the marts of their months; late orders before and after, by month."""
+    from orderlake.plans.jobs import correct_facts_job
+
+    return correct_facts_job(out_dir or _job_dir(spark, "corrections"), warehouse(spark, data_dir))
+
+
 def reconcile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly orders, shipments and revenue according to the facts and to each mart."""
     return reconciliation.reconcile_marts(warehouse(spark, data_dir), {
@@ -384,6 +401,11 @@ def mart_inventory_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mart(spark, data_dir, "mart_inventory_velocity")
 
 
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit sales expected per product for the coming month, and what the same method expected for past months."""
+    return demand.demand_forecast(mart_inventory_velocity(spark, data_dir))
+
+
 def mart_late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-order late-delivery features and outcome (predictions empty until scored)."""
     return _mart(spark, data_dir, "mart_late_delivery_risk")
@@ -610,6 +632,11 @@ def evaluate_late_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_risk_model.evaluate(model.model, test)
 
 
+def late_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well models trained on earlier years would have told late orders apart, month by month."""
+    return late_risk_model.backtest(mart_late_delivery_risk(spark, data_dir))
+
+
 def score_late_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of every mart order by the current model."""
     def build():

@@ -19,7 +19,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.plans import late_risk_model, marts, quality, staging
+from orderlake.functions.dates import month_of_key
+from orderlake.plans import late_risk_model, marts, quality, reconciliation, staging
 from orderlake.plans.audit import retrain_decision
 from orderlake.plans.layers import FeedLayers, StagedBatches
 from orderlake.plans.warehouse import FACT_TABLES, WAREHOUSE_TABLES, StoredWarehouse, Warehouse
@@ -364,6 +365,48 @@ def load_warehouse_job(wh: Warehouse, out_dir: str) -> DataFrame:
     return log.store(wh.spark, f"{out_dir}/task_runs", run, wh.layers.table("task_runs"))
 
 
+def correct_facts_job(out_dir: str, base: Warehouse) -> DataFrame:
+    """Give stored order and shipment facts the outcome of their orders' newest rows, then rebuild the marts of the months concerned.
+
+    ``base`` knows all staged rows; it is stored first if ``out_dir`` holds no warehouse yet. Only fact
+    folders that hold a stale fact are written anew. Returns each month's facts, corrections, and
+    late orders before and after.
+    """
+    spark, run = base.spark, _new_run()
+    log, path = StepLog("orders_corrections", f"manual__{run}", dt.date.today()), f"{out_dir}/warehouse"
+    if not StoredWarehouse.exists(spark, path):
+        log.step("load_warehouse", lambda: (None, (0, store_warehouse(base, path, run, log, whole=True), 0, None)))
+    state: dict = {}
+
+    def correct():
+        stored, latest = StoredWarehouse(spark, path), materialize(reconciliation.latest_orders(base), "latest-orders")
+        late, stale = F.col("is_late_flag") == 1, F.col("stale")
+        numbers = {"fct_orders": {"orders": F.lit(True), "corrected_orders": stale, "late_before": F.col("was_late") == 1, "late_after": late},
+                   "fct_shipments": {"shipments": F.lit(True), "corrected_shipments": stale}}
+        found = [reconciliation.with_latest(table, stored.facts(table), latest).groupBy("run", month_of_key(F.col("order_date_key")).alias("report_month")).agg(
+            *[F.count_if(what).alias(name) for name, what in counted.items()]) for table, counted in numbers.items()]
+        counts = materialize(found[0].unionByName(found[1], allowMissingColumns=True).na.fill(0), "corrections")
+        changed = counts.where("corrected_orders + corrected_shipments > 0")
+        folders = [r["run"] for r in changed.select("run").distinct().collect()]
+        if folders:
+            stored.rewrite_facts(run, folders, lambda table, rows: reconciliation.with_latest(table, rows, latest) if table in numbers else rows)
+        state["counts"], state["months"] = counts, sorted(r["report_month"] for r in changed.select("report_month").distinct().collect())
+        read, written = counts.agg(F.sum(F.col("orders") + F.col("shipments")), F.sum(F.col("corrected_orders") + F.col("corrected_shipments"))).first()
+        return None, (read or 0, written or 0, 0, None)
+
+    def rebuild():
+        store, wh = MartStore(spark, f"{out_dir}/marts"), StoredWarehouse(spark, path)
+        return None, (0, sum(store.rebuild(wh, name, state["months"], run) for name in marts.MART_NAMES if state["months"]), 0, None)
+
+    log.step("correct_facts", correct)
+    log.step("rebuild_marts", rebuild)
+    log.store(spark, f"{out_dir}/task_runs", run, base.layers.table("task_runs"))
+    if log.failed:
+        raise RuntimeError(next(row[-2] for row in log.rows if row[8] == "failed"))
+    columns = ["orders", "corrected_orders", "corrected_shipments", "late_before", "late_after"]
+    return state["counts"].groupBy("report_month").agg(*[F.sum(c).alias(c) for c in columns])
+
+
 STAGED_TABLES = ["stg_orders", "stg_order_items", "stg_customers", "stg_products", "stg_suppliers"]
 
 

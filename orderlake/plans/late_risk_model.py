@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.numeric import round_to
 from orderlake.operators.ranking import row_positions
+from orderlake.session import materialize
 
 CATEGORICAL = ["shipping_mode", "order_region", "customer_segment", "product_category"]
 NUMERIC = ["days_for_shipment_scheduled", "order_item_quantity"]
@@ -27,10 +28,10 @@ UNKNOWN = "Unknown"
 VERSION_PREFIX = "rf_v1_"
 
 
-def late_model_features(mart: DataFrame) -> DataFrame:
-    """Feature rows shared by training and scoring: defaults for missing values, label, trainable flag."""
+def late_model_features(mart: DataFrame, *also: str) -> DataFrame:
+    """Feature rows shared by training and scoring: defaults for missing values, label, trainable flag, and ``also`` other columns."""
     return mart.select(
-        "order_id",
+        "order_id", *also,
         *[F.coalesce(F.col(c), F.lit(UNKNOWN)).alias(c) for c in CATEGORICAL],
         F.coalesce(F.col("days_for_shipment_scheduled"), F.lit(0)).cast("int").alias("days_for_shipment_scheduled"),
         F.coalesce(F.col("order_item_quantity"), F.lit(1)).cast("long").alias("order_item_quantity"),
@@ -82,11 +83,11 @@ def _metrics(counts: DataFrame) -> DataFrame:
         F.bround(safe(2 * precision * recall, precision + recall), 4).alias("f1"))
 
 
-def confusion(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """tp, fp, tn, fn of the model on labelled rows at threshold 0.5."""
+def confusion(model: PipelineModel, rows: DataFrame, *by: str) -> DataFrame:
+    """tp, fp, tn, fn of the model on labelled rows at threshold 0.5, over all rows or ``by`` some columns."""
     scored = model.transform(rows).withColumn("_pred", (_probability_of_late() >= 0.5).cast("int"))
     label, pred = F.col("label"), F.col("_pred")
-    return scored.agg(
+    return scored.groupBy(*by).agg(
         F.count_if((label == 1) & (pred == 1)).cast("long").alias("tp"),
         F.count_if((label == 0) & (pred == 1)).cast("long").alias("fp"),
         F.count_if((label == 0) & (pred == 0)).cast("long").alias("tn"),
@@ -185,6 +186,31 @@ def train(features: DataFrame, split: DataFrame, version: str, num_trees: int =
     return trained, out
 
 
+def backtest(mart: DataFrame, num_trees: int = 200, max_depth: int = 12) -> DataFrame:
+    """Quality of the model per month when each calendar year is scored by a model of all earlier years.
+
+    Encoding, scaling and class weights come from the earlier years as well. Years
+    without earlier labelled orders, or with one class only among them, are left out.
+    """
+    year = F.year("report_month")
+    rows = materialize(late_model_features(mart, "report_month").where("trainable").withColumn("_year", year))
+    sizes = {r["_year"]: (r["n"], r["late"]) for r in rows.where("_year IS NOT NULL").groupBy("_year").agg(
+        F.count("*").alias("n"), F.sum("label").alias("late")).collect()}
+    partitions = int(mart.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = mart.sparkSession.createDataFrame([], "report_month date, n_train long, tp long, fp long, tn long, fn long")
+    for tested in sorted(sizes):
+        n, late = (sum(s[k] for y, s in sizes.items() if y < tested) for k in (0, 1))
+        if 0 < late < n:
+            # The forest draws its samples row by row, so a fixed order makes it repeatable.
+            known = materialize(with_class_weights(rows.where(F.col("_year") < tested)).repartition(partitions, "order_id").sortWithinPartitions("order_id"))
+            model = build_pipeline(known, num_trees, max_depth).fit(known)
+            counts = confusion(model, rows.where(F.col("_year") == tested), "report_month")
+            found = found.unionByName(materialize(counts.withColumn("n_train", F.lit(n).cast("long"))))
+    return _metrics(found).select(
+        "report_month", "n_train", (F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")).alias("n_test"), (F.col("tp") + F.col("fn")).alias("n_late"),
+        "tp", "fp", "tn", "fn", "precision", "recall")
+
+
 def score(trained: TrainedModel, features: DataFrame, scored_at: dt.datetime | None = None) -> DataFrame:
     """Probability of late delivery for every feature row, rounded to 6 places, stored at 4."""
     ts = scored_at or dt.datetime.now(dt.timezone.utc)

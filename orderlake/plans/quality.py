@@ -12,6 +12,7 @@ evaluated (unknown check type, bad column, expression or value) yields
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import folded
+from orderlake.plans.staging import feed_field
 from orderlake.session import materialize
 
 CHECK_TYPES = {"not_null", "unique", "range", "accepted_values", "row_count", "referential", "custom", "regex"}
@@ -56,34 +58,46 @@ def load_rules(rules_df: DataFrame) -> list[Rule]:
     return out
 
 
-def _failed_expr(rule: Rule) -> Column:
-    """Per-batch aggregate counting the rule's failing rows (non-referential checks)."""
+def _violated(rule: Rule) -> Column:
+    """Whether a single row breaks the rule (NULL counts as no); for checks that look at one row at a time."""
     c = F.col(rule.column_name) if rule.column_name else None
     t = rule.check_type
     if t == "not_null":
-        return F.count_if(c.isNull())
-    if t == "unique":
-        return F.count(F.lit(1)) - F.count_distinct(c)
+        return c.isNull()
     if t == "range":
         outside = F.lit(False)
         if rule.min_value is not None:
             outside = outside | (c < F.lit(rule.min_value))
         if rule.max_value is not None:
             outside = outside | (c > F.lit(rule.max_value))
-        return F.count_if(c.isNotNull() & outside)
+        return c.isNotNull() & outside
     if t == "accepted_values":
         values = [folded(F.lit(str(v))) for v in (rule.accepted_values or ())]
         member = folded(c.cast("string")).isin(values) if values else F.lit(False)
-        return F.count_if(c.isNotNull() & ~member)
-    if t == "row_count":
-        return (F.count(F.lit(1)) < F.lit(int(rule.min_rows or 0))).cast("long")
+        return c.isNotNull() & ~member
     if t == "custom":
-        return F.count_if(~F.expr(rule.expression))
+        return ~F.expr(rule.expression)
     if t == "regex":
-        return F.count_if(c.isNotNull() & ~c.cast("string").rlike(rule.pattern))
+        return c.isNotNull() & ~c.cast("string").rlike(rule.pattern)
     raise ValueError(f"unknown check type {t!r}")
 
 
+def _failed_expr(rule: Rule) -> Column:
+    """Per-batch aggregate counting the rule's failing rows (non-referential checks)."""
+    if rule.check_type == "unique":
+        return F.count(F.lit(1)) - F.count_distinct(F.col(rule.column_name))
+    if rule.check_type == "row_count":
+        return (F.count(F.lit(1)) < F.lit(int(rule.min_rows or 0))).cast("long")
+    return F.count_if(_violated(rule))
+
+
+def _with_reference(target: DataFrame, rule: Rule, ref: DataFrame) -> DataFrame:
+    """The target's rows with ``_found``, which is NULL where the same batch of ``ref`` lacks the value."""
+    keys = ref.select("load_batch_id", F.col(rule.ref_column).alias("_ref")).distinct().withColumn("_found", F.lit(True))
+    return target.join(keys, (target["load_batch_id"] == keys["load_batch_id"]) & (
+        F.col(rule.column_name) == F.col("_ref")), "left").drop(keys["load_batch_id"])
+
+
 def _compiles(target: DataFrame, expr: Column) -> str | None:
     """None when ``expr`` analyses against ``target``, else the error text."""
     try:
@@ -128,10 +142,7 @@ def evaluate_rules(rules: list[Rule], targets: dict[str, DataFrame], batch_ids:
             if ref is None or rule.column_name not in target.columns or rule.ref_column not in ref.columns:
                 errors[rule.rule_name] = "referential rule names an unknown table or column"
                 continue
-            keys = ref.select("load_batch_id", F.col(rule.ref_column).alias("_ref")).distinct().withColumn(
-                "_found", F.lit(True))
-            joined = target.join(keys, (target["load_batch_id"] == keys["load_batch_id"]) & (
-                F.col(rule.column_name) == F.col("_ref")), "left").drop(keys["load_batch_id"])
+            joined = _with_reference(target, rule, ref)
             try:
                 pieces.append(materialize(joined.groupBy("load_batch_id").agg(
                     F.count(F.lit(1)).alias("rows_checked"),
@@ -192,7 +203,7 @@ def evaluate_rules(rules: list[Rule], targets: dict[str, DataFrame], batch_ids:
     out = grid.withColumns({"rows_checked": checked, "rows_failed": failed})
     pass_rate = F.when(F.col("rows_checked") == 0, F.lit(0.0)).otherwise(
         F.lit(1.0) - F.col("rows_failed").cast("double") / F.col("rows_checked").cast("double"))
-    detail = (F.when(errored, F.concat(F.lit("rule could not be evaluated: "), F.col("error")))
+    detail = (F.when(errored, F.concat(F.lit(UNEVALUATED), F.col("error")))
               .when(F.col("rows_failed") > 0, F.format_string("%d of %d rows failed %s",
                                                                F.col("rows_failed"), F.col("rows_checked"),
                                                                F.col("check_type"))))
@@ -207,6 +218,61 @@ RESULT_SCHEMA = ("batch_id string, rule_name string, table_name string, column_n
                  "failure_detail string")
 
 
+#: Text that opens the detail of a rule that could not be evaluated.
+UNEVALUATED = "rule could not be evaluated: "
+
+
+def violations(rules: list[Rule], results: DataFrame, targets: dict[str, DataFrame], origins: dict[str, DataFrame]) -> DataFrame:
+    """The staged rows that fail each rule, with the landed line each one was taken from.
+
+    ``results`` is what ``evaluate_rules`` found for the same rules and targets. ``origins``
+    are the targets with ``_raw_id``, ``_source_file`` and the line's text fields in ``_raw``
+    (see ``staging.with_origin``). Of rows that share a value which should be unique, the one
+    landed first is no violation. Rules on row counts and rules that could not be
+    evaluated have no rows. ``raw_value`` is the text behind the rule's column as it was sent,
+    NULL for computed columns.
+    """
+    failed = results.where((F.col("rows_failed") > 0) & (F.col("check_type") != "row_count") & ~F.startswith(
+        F.col("failure_detail"), F.lit(UNEVALUATED))).select("rule_name").distinct()
+    names = {r["rule_name"] for r in failed.collect()}
+    found, by_table = [], {}
+    for rule in (r for r in rules if r.rule_name in names):
+        rows = origins[rule.table_name]
+        if rule.check_type == "referential":
+            found.append(_with_reference(rows, rule, targets[rule.ref_table]).where("_found IS NULL").select(
+                "load_batch_id", "_source_file", "_raw_id", _broken(rule).alias("_rule")))
+        elif rule.check_type == "unique":
+            found.append(_repeated(rows, rule.column_name).select(
+                "load_batch_id", "_source_file", "_raw_id", _broken(rule).alias("_rule")))
+        else:
+            by_table.setdefault(rule.table_name, []).append(F.when(_violated(rule), _broken(rule)))
+    for table, broken in by_table.items():
+        found.append(origins[table].select("load_batch_id", "_source_file", "_raw_id", F.explode(F.array_compact(F.array(*broken))).alias("_rule")))
+    if not found:
+        return results.sparkSession.createDataFrame([], VIOLATION_SCHEMA)
+    return reduce(DataFrame.unionByName, found).select(
+        F.col("load_batch_id").alias("batch_id"), "_rule.rule_name", "_rule.severity", F.col("_source_file").alias("source_file"),
+        F.col("_raw_id").alias("raw_id"), "_rule.raw_value")
+
+
+VIOLATION_SCHEMA = "batch_id string, rule_name string, severity string, source_file string, raw_id long, raw_value string"
+
+
+def _broken(rule: Rule) -> Column:
+    field = feed_field(rule.column_name)
+    value = F.col(f"_raw.{field}") if field else F.lit(None)
+    return F.struct(F.lit(rule.rule_name).alias("rule_name"), F.lit(rule.severity).cast("string").alias("severity"),
+                    value.cast("string").alias("raw_value"))
+
+
+def _repeated(rows: DataFrame, column: str) -> DataFrame:
+    """Rows without a value, and all but the first landed of those sharing one in their batch."""
+    first = rows.where(F.col(column).isNotNull()).groupBy(F.col("load_batch_id").alias("_batch"), F.col(column).alias("_value")).agg(
+        F.min("_raw_id").alias("_first"))
+    joined = rows.join(first, (F.col("load_batch_id") == F.col("_batch")) & (F.col(column) == F.col("_value")), "left")
+    return joined.where(F.col("_first").isNull() | (F.col("_raw_id") != F.col("_first")))
+
+
 def _zero_if_null(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name)
 

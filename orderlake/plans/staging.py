@@ -102,6 +102,32 @@ def stage_products(typed: DataFrame) -> DataFrame:
     )
 
 
+#: Staged columns that hold a feed field under another name.
+RENAMED = {"order_type": "type", "sales_amount": "sales", "order_profit": "order_profit_per_order"}
+
+#: The key of each staged table that is taken line by line from the feed, and which of its lines counts.
+CHOSEN_BY = {"stg_orders": ("order_id", earliest_first), "stg_order_items": ("order_item_id", latest_first),
+             "stg_customers": ("customer_id", latest_first)}
+
+
+def feed_field(column: str | None) -> str | None:
+    """The feed field that a staged column shows, None if the column is computed."""
+    field = RENAMED.get(column, column)
+    return field if field in FEED_FIELDS else None
+
+
+def with_origin(name: str, staged: DataFrame, lines: DataFrame) -> DataFrame:
+    """A staged table's rows with the landed line each was taken from: ``_raw_id``, ``_source_file``, and its text fields in ``_raw``.
+
+    ``name`` is one of the tables in ``CHOSEN_BY``; ``lines`` are the confirmed raw lines.
+    """
+    key, order = CHOSEN_BY[name]
+    origin = lines.select(F.col("load_batch_id").alias("_batch"), typed_value(key).alias("_key"), F.col("id").alias("_raw_id"), "ingestion_ts",
+                          F.col("source_file").alias("_source_file"), F.struct(*FEED_FIELDS).alias("_raw"))
+    chosen = keep_one(origin, ["_batch", "_key"], order("ingestion_ts", "_raw_id")).drop("ingestion_ts")
+    return staged.join(chosen, (F.col("load_batch_id") == F.col("_batch")) & F.col(key).eqNullSafe(F.col("_key"))).drop("_batch", "_key")
+
+
 def performance_tier(score4: Column) -> Column:
     """Tier of a score rounded to 4 places: cut-offs 0.50, 0.65 and 0.80, open-ended."""
     return (F.when(score4 >= 0.80, "platinum").when(score4 >= 0.65, "gold")

@@ -10,6 +10,7 @@ staged batches, so re-running with the same batches yields the same tables.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -541,16 +542,30 @@ class StoredWarehouse:
             *[f"{self.path}/{table}/run={run}" for run in runs])
         return found.select(schema.names)
 
+    def facts(self, table: str, folders: list[str] | None = None) -> DataFrame:
+        """A fact table with the folder that each row lies in as ``run``, over the given folders or all."""
+        schema = self.spark.read.parquet(f"{self.path}/schemas/{table}").schema
+        return self.spark.read.schema(schema.add("run", "string")).option("basePath", f"{self.path}/{table}").parquet(
+            *[f"{self.path}/{table}/run={folder}" for folder in folders or self.folders])
+
+    def rewrite_facts(self, run: str, folders: list[str], change: Callable[[str, DataFrame], DataFrame]) -> None:
+        """Replace the rows of some folders by what ``change`` makes of each table's rows, in a single switch at the end."""
+        self._replace_folders(folders, f"{run}-rewritten", change)
+
+    def _replace_folders(self, old: list[str], new: str, change: Callable = lambda table, rows: rows) -> None:
+        for table in FACT_TABLES:
+            names = self.spark.read.parquet(f"{self.path}/schemas/{table}").columns
+            # Years are kept together in few files, but a large year is split over several tasks.
+            rows = change(table, self.facts(table, old)).select(names).hint("rebalance", F.col("order_year"))
+            rows.write.partitionBy("order_year").parquet(f"{self.path}/{table}/run={new}")
+        self.spark.createDataFrame([(new, old)], "folder string, replaces array<string>").coalesce(1).write.mode("append").parquet(f"{self.path}/merged")
+        merges = 1 + max(self.folders[folder] for folder in old)
+        self.folders = {folder: n for folder, n in self.folders.items() if folder not in old} | {new: merges}
+
     def merge_runs(self, run: str) -> None:
         """Merge the fact folders of each level that holds too many; ``run`` names the new folders."""
         for level in range(max(self.folders.values()) + 1):
             small = [folder for folder, merges in self.folders.items() if merges == level]
             if len(small) < self.MERGE_AFTER:
                 continue
-            merged = f"{run}-merged{level}"
-            for table in FACT_TABLES:
-                schema = self.spark.read.parquet(f"{self.path}/schemas/{table}").schema
-                found = self.spark.read.schema(schema).option("basePath", f"{self.path}/{table}").parquet(*[f"{self.path}/{table}/run={folder}" for folder in small])
-                found.select(schema.names).repartition("order_year").write.partitionBy("order_year").parquet(f"{self.path}/{table}/run={merged}")
-            self.spark.createDataFrame([(merged, small)], "folder string, replaces array<string>").coalesce(1).write.mode("append").parquet(f"{self.path}/merged")
-            self.folders = {folder: merges for folder, merges in self.folders.items() if folder not in small} | {merged: level + 1}
+            self._replace_folders(small, f"{run}-merged{level}")

@@ -6,6 +6,8 @@ from decimal import Decimal
 import pytest
 
 from orderlake import entrypoints as q
+from orderlake.plans.jobs import MartStore
+from orderlake.plans.warehouse import StoredWarehouse
 from orderlake.schemas import FEED_FIELDS, RAW_FIELDS
 
 JANUARY, FEBRUARY = dt.date(2016, 1, 1), dt.date(2016, 2, 1)
@@ -134,3 +136,19 @@ def test_landing_run_reports_each_file(spark, folder, tmp_path):
     assert rows(q.landing_run(spark, folder, out_dir=out), "*") == [("b1.csv", "skipped", 0, 0), ("new.csv", "loaded", 1, 1), ("open.csv", "failed", 0, 0)]
     # The second run tries only the broken file again.
     assert rows(q.landing_run(spark, folder, out_dir=out), "*") == [("b1.csv", "skipped", 0, 0), ("new.csv", "skipped", 0, 0), ("open.csv", "failed", 0, 0)]
+
+
+def test_corrections_take_the_newest_outcome(spark, folder, tmp_path):
+    columns = ["report_month", "orders", "corrected_orders", "corrected_shipments", "late_before", "late_after"]
+    out = str(tmp_path)
+    assert rows(q.correct_stale_facts(spark, folder, out), *columns) == [(JANUARY, 1, 1, 1, 1, 0), (FEBRUARY, 1, 0, 0, 0, 0)]
+    stored = StoredWarehouse(spark, f"{out}/warehouse")
+    assert rows(stored.fct_orders, "order_id", "order_status", "is_late_flag", "order_date_key", "load_batch_id") == [
+        (100, "COMPLETE", 0, 20160115, "b1"), (102, "PENDING", 0, 20160202, "b2")]
+    assert rows(stored.fct_shipments, "order_id", "delivery_status", "delivery_delay_days") == [(100, "Shipping on time", 0), (102, "Late delivery", 0)]
+    assert stored.fct_order_items.count() == 3
+    assert rows(MartStore(spark, f"{out}/marts").read("mart_late_delivery_risk"), "order_id", "actual_is_late") == [(100, 0)]
+    # A second run finds nothing left to correct.
+    assert rows(q.correct_stale_facts(spark, folder, out), *columns) == [(JANUARY, 1, 0, 0, 0, 0), (FEBRUARY, 1, 0, 0, 0, 0)]
+    steps = spark.read.parquet(f"{out}/task_runs").where("task_id = 'correct_facts'")
+    assert rows(steps, "rows_read", "rows_written") == [(4, 0), (4, 2)]

@@ -1,3 +1,4 @@
+import datetime as dt
 import random
 
 from pyspark.sql import functions as F
@@ -60,3 +61,23 @@ def test_forest_learns_and_round_trips(spark, tmp_path):
     assert a.exceptAll(b).count() == 0
     unseen = f.withColumn("shipping_mode", F.lit("Express Freight"))
     assert m.score(loaded, unseen).where(F.col("predicted_risk_score").isNull()).count() == 0
+
+
+def test_backtest_learns_from_earlier_years_only(spark):
+    # Made-up orders of three years; express orders are late.
+    def mart(flipped=None):
+        rows = [(i, dt.date(2015 + i % 3, 1 + i % 2 * 6, 1), "First Class" if i % 5 < 2 else "Same Day", 1 + i % 4, int((i % 5 < 2) != (2015 + i % 3 == flipped)))
+                for i in range(600)]
+        empty = [F.lit(None).cast("string").alias(c) for c in ("order_region", "customer_segment", "product_category")]
+        return spark.createDataFrame(rows, "order_id long, report_month date, shipping_mode string, days_for_shipment_scheduled int, actual_is_late int").select(
+            "*", *empty, F.lit(1).alias("order_item_quantity"))
+
+    found = {r.report_month: r for r in m.backtest(mart(), num_trees=10, max_depth=4).collect()}
+    assert sorted(found) == [dt.date(y, month, 1) for y in (2016, 2017) for month in (1, 7)]
+    assert {(r.report_month.year, r.n_train) for r in found.values()} == {(2016, 200), (2017, 400)}
+    for r in found.values():
+        assert r.tp == r.n_late and r.fp == 0 and r.n_test == 100 and (r.precision, r.recall) == (1, 1)
+    # Other labels in 2017 turn hits into misses, but no prediction changes.
+    other = {r.report_month: r for r in m.backtest(mart(2017), num_trees=10, max_depth=4).collect()}
+    for month, r in found.items():
+        assert other[month].tp + other[month].fp == r.tp + r.fp

@@ -1,4 +1,9 @@
-from orderlake.plans.quality import Rule, evaluate_rules, publishable_batches, quality_summary
+from pyspark.sql import functions as F
+
+from orderlake import entrypoints as q
+from orderlake.plans import staging
+from orderlake.plans.quality import Rule, evaluate_rules, publishable_batches, quality_summary, violations
+from orderlake.schemas import FEED_FIELDS
 
 
 def _targets(spark):
@@ -85,3 +90,34 @@ def test_reference_that_does_not_convert_fails_alone(spark):
     got = {r.rule_name: (r.rows_checked, r.rows_failed) for r in evaluate_rules(
         rules, {"stg_orders": orders, "stg_order_items": items}, orders.select("load_batch_id")).collect()}
     assert got == {"text": (0, 1), "ids": (2, 1), "filled": (2, 0)}
+
+
+def test_violations_are_the_rows_that_the_rules_count(spark, small_dir):
+    found = q.quality_violations(spark, small_dir)
+    counts = {(r.batch_id, r.rule_name): r["count"] for r in found.groupBy("batch_id", "rule_name").count().collect()}
+    results = q.run_quality_rules(spark, small_dir).where("check_type <> 'row_count' AND rows_failed > 0").collect()
+    assert counts and counts == {(r.batch_id, r.rule_name): r.rows_failed for r in results}
+
+
+def test_violations_show_the_text_as_sent(spark):
+    # Made-up lines: the key, three fields, and everything else empty.
+    sent = [(1, "7", "x", "0"), (2, "7", "5", "1"), (3, "8", "99", "1"), (4, None, "4", "1"), (5, "9", "4", "2")]
+    fields = ["order_id", "days_for_shipping_real", "late_delivery_risk"]
+    lines = spark.createDataFrame([(i, "b1", "f.csv", *rest) for i, *rest in sent], ["id", "load_batch_id", "source_file", *fields]).select(
+        "id", "load_batch_id", "source_file", F.timestamp_seconds("id").alias("ingestion_ts"),
+        *[F.col(f) if f in fields else F.lit(None).cast("string").alias(f) for f in FEED_FIELDS])
+    orders = staging.stage_orders(staging.typed_lines(lines))
+    rules = [Rule("days known", "stg_orders", "days_for_shipping_real", "not_null", "critical"),
+             Rule("days in range", "stg_orders", "days_for_shipping_real", "range", "warning", max_value=60),
+             Rule("days unique", "stg_orders", "days_for_shipping_real", "unique", None),
+             Rule("delay known", "stg_orders", "delivery_delay_days", "not_null", "warning"),
+             Rule("two rows", "stg_orders", None, "row_count", "critical", min_rows=20),
+             Rule("risk", "stg_orders", None, "custom", "warning", expression="late_delivery_risk < 2"),
+             Rule("broken", "stg_orders", None, "custom", "warning", expression="missing > 2")]
+    tables = {"stg_orders": orders}
+    results = evaluate_rules(rules, tables, spark.createDataFrame([("b1",)], "load_batch_id string"))
+    found = violations(rules, results, tables, {"stg_orders": staging.with_origin("stg_orders", orders, lines)})
+    assert sorted((r.rule_name, r.raw_id, r.raw_value) for r in found.where("rule_name <> 'delay known'").collect()) == [
+        ("days in range", 3, "99"), ("days known", 1, "x"), ("days unique", 1, "x"), ("days unique", 5, "4"), ("risk", 5, None)]
+    assert {r.raw_value for r in found.where("rule_name = 'delay known'").collect()} == {None}
+    assert found.where("rule_name = 'delay known'").count() == 4
