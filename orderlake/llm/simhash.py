@@ -101,6 +101,9 @@ def close_fingerprints(distinct: DataFrame) -> DataFrame:
     can meet and all are linked to the smallest: a dense group costs a number
     of rows in proportion to its size, never all its pairs.
     """
+    # Each fingerprint becomes some thirty rows, so they are dealt to all tasks first, however small they are.
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = distinct.repartition(tasks, "fingerprint")
     grid = distinct.select("fingerprint", F.explode(_cells(F.col("fingerprint"))).alias("g")).select("fingerprint", "g.*")
     shared = grid.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1").select("cell")
     candidates = grid.join(shared, "cell").select("fingerprint", F.explode(_between()).alias("halfway"))
