@@ -103,7 +103,8 @@ def close_fingerprints(distinct: DataFrame) -> DataFrame:
     """
     # Each fingerprint becomes some thirty rows, so they are dealt to all tasks first, however small they are.
     tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = distinct.repartition(tasks, "fingerprint")
+    # By the fingerprint itself they may lie already, in partitions merged for their small size; its hash deals them anew.
+    distinct = distinct.repartition(tasks, F.xxhash64("fingerprint"))
     grid = distinct.select("fingerprint", F.explode(_cells(F.col("fingerprint"))).alias("g")).select("fingerprint", "g.*")
     shared = grid.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1").select("cell")
     candidates = grid.join(shared, "cell").select("fingerprint", F.explode(_between()).alias("halfway"))
