@@ -29,3 +29,14 @@ def data_root():
 @pytest.fixture(scope="session")
 def small_dir(data_root):
     return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def broadcast_sources():
+    """What a plan sends to every task: for each broadcast, whether an ``Aggregate`` or a whole ``FileScan`` comes first below it."""
+    def found(df):
+        lines = df._jdf.queryExecution().executedPlan().toString().split("\n")
+        starts = [i for i, line in enumerate(lines) if "BroadcastExchange" in line]
+        return [next(kind for line in lines[i:] for kind in ("Aggregate", "FileScan") if kind in line) for i in starts]
+
+    return found

@@ -6,6 +6,7 @@ import xxhash
 
 from orderlake.llm import simhash
 from orderlake.llm.components import connected_components
+from orderlake.session import materialize
 
 
 def brute_components(ids, linked):
@@ -70,3 +71,8 @@ def test_groups_of_odd_rows(spark):
     got = sorted((r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect())
     assert got == [(3, 3), (5, 3), (7, 7), (8, 8), (8, 8), (9, 7)]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_fingerprints_never_pass_through_the_driver(spark, broadcast_sources):
+    stored = materialize(spark.range(500).selectExpr("id * 7919 AS fingerprint"))
+    assert broadcast_sources(simhash.close_fingerprints(stored)) == []
