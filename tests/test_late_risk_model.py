@@ -4,6 +4,7 @@ import random
 from pyspark.sql import functions as F
 
 from orderlake.plans import late_risk_model as m
+from orderlake.session import materialize
 
 
 def _features(spark, n=600, seed=1):
@@ -63,6 +64,23 @@ def test_forest_learns_and_round_trips(spark, tmp_path):
     assert m.score(loaded, unseen).where(F.col("predicted_risk_score").isNull()).count() == 0
 
 
+def test_training_rows_are_spread_over_tasks(spark, monkeypatch):
+    rows = materialize(_features(spark).where("trainable").coalesce(1))
+    assert m.spread(rows, 9) is rows
+    # 600 rows with 11 categories and 9 trees make 12,000 numbers.
+    shared, used = m.spread(rows, 9, 2000), []
+    sizes = shared.groupBy(F.spark_partition_id()).count().agg(F.count("*"), F.max("count")).first()
+    assert sizes[0] == 6 and sizes[1] < 200 and same_ids(shared, rows)
+    monkeypatch.setattr(m, "spread", lambda known, trees: used.append(known.count()) or known)
+    split = m.stratified_holdout_split(rows)
+    m.train(rows, split, "rf_v1_test", num_trees=2, max_depth=2)
+    assert used == [split.where("split = 'train'").count()]
+
+
+def same_ids(a, b):
+    return a.select("order_id").exceptAll(b.select("order_id")).count() == b.select("order_id").exceptAll(a.select("order_id")).count() == 0
+
+
 def test_backtest_learns_from_earlier_years_only(spark):
     # Made-up orders of three years; express orders are late.
     def mart(flipped=None):
