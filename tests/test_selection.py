@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.selection import bucket, cut_rows, ntile_ends
+from orderlake.session import materialize
 
 
 @pytest.mark.parametrize("values", ["few", "many", "nulls", "large"])
@@ -26,3 +27,9 @@ def test_positions_outside_a_group_are_left_out(spark):
     found = cut_rows(df, ["g"], "v", "id", lambda n: F.array(F.lit(0), n, n + 1)).first()
     assert [(c.value, c.tie) for c in found.cuts] == [(6, 2)]
     assert cut_rows(df.where("false"), ["g"], "v", "id", ntile_ends(5)).count() == 0
+
+
+def test_rows_are_never_broadcast(spark, broadcast_sources):
+    stored = materialize(spark.range(2000).selectExpr("id", "id % 3 AS g", "id * 7 % 11 AS v"))
+    long = stored.select("id", "g", F.explode(F.array("v", "id")).alias("v"))
+    assert set(broadcast_sources(cut_rows(long, ["g"], "v", "id", ntile_ends(5)))) == {"Aggregate"}
