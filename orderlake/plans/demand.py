@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.session import materialize
+
 
 def _candidates() -> dict[str, Column]:
     """Simple forecasts of a product's month from its months before; ``last`` comes first and wins ties."""
@@ -33,13 +35,13 @@ def demand_forecast(mart: DataFrame) -> DataFrame:
         "product_card_id", F.explode(F.sequence("first", ahead, F.expr("INTERVAL 1 MONTH"))).alias("report_month"))
     series = grid.join(sold, ["product_card_id", "report_month"], "left").withColumn("units", F.coalesce("units", F.lit(0)))
     ways = _candidates()
-    tried = series.withColumns(ways).where("last IS NOT NULL").withColumn("past", F.col("report_month") < ahead)
+    tried = materialize(series.withColumns(ways).where("last IS NOT NULL").withColumn("past", F.col("report_month") < ahead), "forecasts")
 
     # One row per month, whatever the number of products.
     errors = tried.groupBy("report_month").agg(*[F.sum(F.abs(F.col(w) - F.col("units"))).alias(w) for w in ways])
     before = Window.orderBy("report_month").rowsBetween(Window.unboundedPreceding, -1)
     so_far = [F.coalesce(F.sum(w).over(before), F.lit(0.0)) for w in ways]
     best = errors.select("report_month", (F.array_position(F.array(*so_far), F.least(*so_far)) - 1).cast("int").alias("best"))
-    return tried.join(best, "report_month").select(
+    return tried.join(F.broadcast(best), "report_month").select(
         "product_card_id", "report_month", F.when(F.col("past"), F.col("units")).alias("actual_units"), F.col("last").cast("long").alias("last_units"),
         F.get(F.array(*ways), F.col("best")).alias("forecast_units"))

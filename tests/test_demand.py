@@ -4,6 +4,7 @@ import pytest
 
 from orderlake import entrypoints as q
 from orderlake.plans.demand import demand_forecast
+from orderlake.session import materialize
 
 SCHEMA = "product_card_id long, report_month date, units_sold long"
 
@@ -36,6 +37,11 @@ def test_nothing_sold_gives_no_forecast(spark):
     assert demand_forecast(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_only_the_choice_per_month_is_broadcast(spark, broadcast_sources):
+    rows = [(p, month(m), p + m) for p in range(50) for m in range(12)]
+    assert broadcast_sources(demand_forecast(materialize(spark.createDataFrame(rows, SCHEMA)))) == ["Aggregate"]
+
+
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
 def test_better_than_repeating_the_last_month(spark, data_root, size):
     row = q.demand_forecast(spark, f"{data_root}/{size}").selectExpr(
