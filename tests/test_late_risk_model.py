@@ -77,6 +77,13 @@ def test_training_rows_are_spread_over_tasks(spark, monkeypatch):
     assert used == [split.where("split = 'train'").count()]
 
 
+def test_parts_stay_small_with_all_trees(spark):
+    # Made-up orders: 60,000 rows of one category each make 12 million numbers with 200 trees.
+    rows = spark.range(0, 60_000, 1, 1).select(F.col("id").alias("order_id"), *[F.lit("same").alias(c) for c in m.CATEGORICAL])
+    sizes = m.spread(rows, 200).groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    assert sizes[0] == 60_000 and sizes[1] < 25_000
+
+
 def same_ids(a, b):
     return a.select("order_id").exceptAll(b.select("order_id")).count() == b.select("order_id").exceptAll(a.select("order_id")).count() == 0
 
