@@ -95,3 +95,37 @@ def test_replaced_tables_are_noticed(spark, small_dir, tmp_path):
     ledger.where("false").coalesce(1).write.parquet(str(tmp_path / "new"))
     shutil.copyfile(next((tmp_path / "new").glob("part-*")), tmp_path / "load_ledger.parquet")
     assert before > 0 and q.stage_batches(spark, str(tmp_path)).count() == 0
+
+
+def test_lines_are_chosen_before_they_are_typed(spark):
+    from orderlake.plans import staging
+
+    rows = [_line(1, "b", "1", 2, order_id="7", customer_id="5", product_card_id="3", order_date="1/2/2016 3:04", sales="2"),
+            _line(2, "b", "2", 1, order_id="7.0", customer_id=" 5", product_card_id="3.0", order_date="1/3/2016 3:04", sales="x"),
+            _line(3, "b", "3", 1, order_id="no number", customer_id=None, product_card_id="", order_date="13/1/2016 3:04"),
+            _line(4, "b", "4", 1, order_id=None, customer_id="x", product_card_id=None), _line(5, "c", "5", 1, order_id="7", customer_id="5", product_card_id="3")]
+    lines = spark.createDataFrame(rows, SCHEMA)
+    typed = staging.typed_lines(lines)
+    for name, stage in (("stg_orders", staging.stage_orders), ("stg_customers", staging.stage_customers), ("stg_products", staging.stage_products)):
+        assert sorted(map(str, stage(typed, staging.chosen_lines(name, lines)).collect())) == sorted(map(str, stage(typed).collect()))
+    plan = staging.stage_orders(typed, staging.chosen_lines("stg_orders", lines))._jdf.queryExecution().executedPlan().toString()
+    assert "gettimestamp" in plan.split("WindowGroupLimit")[0] and "gettimestamp" not in plan.split("WindowGroupLimit", 1)[1]
+
+
+def test_staged_tables_are_built_side_by_side(spark, small_dir, monkeypatch):
+    from threading import Barrier
+
+    from orderlake.plans import layers
+
+    # Every one of the first four tables waits for the others.
+    together, kept = Barrier(4), []
+
+    def keep(df):
+        kept.append(df)
+        if len(kept) <= 4:
+            together.wait(60)
+        return df
+
+    monkeypatch.setattr(layers, "_keep", keep)
+    staged = layers.FeedLayers(spark, small_dir).staged()
+    assert len(kept) == 5 and len(staged) == 5
