@@ -1,8 +1,9 @@
+import hashlib
 import random
 
 import pytest
 
-from orderlake.llm import repeated_text
+from orderlake.llm import queries, repeated_text
 
 
 def plain_removal(texts, length):
@@ -47,3 +48,13 @@ def test_texts_longer_than_a_block(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert repeated_text.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_query_returns_what_remains(spark, tmp_path):
+    # Made-up texts; "é" and "è" share their first byte, which goes with the repeated passage before them.
+    shared = "".join(random.Random(3).choices("abcdefgh", k=500))
+    texts = {1: "own words " + shared, 2: shared + "é", 3: "z" + shared + "è", 4: "nothing repeats", 5: None}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in queries.repeated_passages(spark, str(tmp_path)).collect()}
+    assert {i: r.text for i, r in rows.items()} == {1: "own words ", 2: "\ufffd", 3: "z\ufffd", 4: "nothing repeats", 5: ""}
+    assert rows[2].kept_sha256 == hashlib.sha256("é".encode()[1:]).hexdigest()
