@@ -1,4 +1,5 @@
 import math
+import sys
 from collections import Counter
 
 import numpy as np
@@ -39,6 +40,25 @@ def test_base_score_is_exact(spark, exact_words, monkeypatch):
         assert rows[i].score < 0
 
 
+def scorer():
+    return bloom_lm.Scorer(1e6, np.zeros(0, np.int64), np.zeros(0, np.int64), bloom_lm.SlicedFilter(1, {}))
+
+
+def test_only_ascii_white_space_separates_words():
+    found = scorer()([b"", b" \n", b"  a \x0b\x0c b\r\n", "a\u00a0b\u2003c".encode()])
+    assert found.field("n_tokens").to_pylist() == [1, 1, 3, 2]
+
+
+def test_scoring_takes_no_python_step_for_each_word():
+    steps = []
+    sys.setprofile(lambda frame, event, value: steps.append(event))
+    try:
+        scorer()([" ".join(map(str, range(50_000))).encode()])
+    finally:
+        sys.setprofile(None)
+    assert len(steps) < 5000
+
+
 def test_filter_grows_until_it_holds_every_pair(spark):
     texts = [" ".join(f"w{i * 7919 % 5003}" for i in range(at, at + 50)) for at in range(0, 5000, 50)]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
